@@ -20,6 +20,7 @@ KINDS = ("text", *NUMERIC_KINDS, "empty")
 
 #: The characters that are removed from keys: space, LF, tab and CR. Other white space stays.
 BLANKS = " \n\t\r"
+ANY_WHITE_SPACE = r"\p{IsWhite_Space}"
 
 #: Day zero and the first usable day of each date system. The 1900 system has a leap day that
 #: never was, so its days before March 1900 are ambiguous.

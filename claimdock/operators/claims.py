@@ -28,6 +28,10 @@ COMPLETE_KEY = "sort_array(key)[0] IS NOT NULL"
 NAMED_KEY = ["key[0] AS notificationno", "key[1] AS plate_or_insured"]
 
 
+def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(f"feed = {literal(feed.name)}")
+
+
 def view_columns(feed: Feed) -> dict[str, str]:
     """The SQL expressions that make the view from a feed's own columns."""
     return {

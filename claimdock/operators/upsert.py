@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from claimdock.operators.claims import (
     COMPLETE_KEY,
     SHEET_ROW,
     latest_per_key,
+    of_feed,
     view_columns,
     view_of_tables,
 )
@@ -49,6 +50,10 @@ class Upsert:
         #: The winners that were written, as `Replay.writes` gives them.
         self.writes = materialize(keyed).unionByName(unkeyed)
 
+    @classmethod
+    def into_empty_tables(cls, staged: DataFrame, feeds: Sequence[Feed]) -> Upsert:
+        return cls(staged, {feed: feed.table.empty(staged.sparkSession) for feed in feeds})
+
     def actions(self) -> DataFrame:
         """The winners with the `merge_action` that each took at its turn, and its `rows_written`."""
         action = f"""CASE WHEN inserted THEN '{Action.INSERTED}'
@@ -68,32 +73,38 @@ class Upsert:
         """The stored rows that are overwritten, as they were before."""
         return self._judged(feed).where("_result IS NOT NULL").drop("_step", "_result")
 
-    def table(self, feed: Feed, load_time: datetime) -> DataFrame:
-        """The feed's whole table afterwards, with the trace columns.
+    def written(self, feed: Feed) -> DataFrame:
+        """The inserted and overwritten rows in their final state, without the load time.
 
         Overwriting replaces every value, even with null, except `create_time`.
         """
-        judged, now = self._judged(feed), wall_clock(load_time)
-        kept = judged.where("_result IS NULL").withColumn(
-            "merge_action", F.expr(f"IF(_step IS NULL, '{Action.UNTOUCHED}', '{Action.SKIPPED}')")
-        )
-        updated = judged.where("_result IS NOT NULL").selectExpr(
-            "_result.report_id", "_result.row_idx", "create_time", f"'{Action.UPDATED}' merge_action"
-        )
-        inserted = _of(feed, self.writes.where("new_row")).select(
-            "report_id", "row_idx", now, F.lit(Action.INSERTED)
-        )
-        values = _of(feed, self._staged).selectExpr(
-            "report_id", "row_idx", *(f"`{name}`" for name in feed.types), "mail_sender", "mail_time"
-        )
-        written = updated.union(inserted).join(values, ["report_id", "row_idx"])
-        return feed.traced_table.conform(union_all([kept, written.withColumn("update_time", now)]))
+        source = ["report_id", "row_idx"]
+        updated = self._judged(feed).where("_result IS NOT NULL").select("_result.*", "create_time")
+        inserted = of_feed(self.writes, feed).where("new_row")
+        pointers = [
+            updated.selectExpr(*source, "create_time", f"'{Action.UPDATED}' AS merge_action"),
+            inserted.selectExpr(*source, f"'{Action.INSERTED}' AS merge_action"),
+        ]
+        values = of_feed(self._staged, feed).select(*source, *feed.types, "mail_sender", "mail_time")
+        return union_all(pointers).join(values, source)
+
+    def changes(self, feed: Feed, load_time: datetime) -> DataFrame:
+        """The `written` rows as the table holds them after a load at `load_time`."""
+        now = wall_clock(load_time)
+        stamps = {"create_time": F.coalesce("create_time", now), "update_time": now}
+        return self.written(feed).withColumns(stamps)
+
+    def table(self, feed: Feed, load_time: datetime) -> DataFrame:
+        """The feed's whole table after a load at `load_time`, with the trace columns."""
+        action = f"IF(_step IS NULL, '{Action.UNTOUCHED}', '{Action.SKIPPED}')"
+        kept = self._judged(feed).where("_result IS NULL").withColumn("merge_action", F.expr(action))
+        return feed.traced_table.conform(union_all([kept, self.changes(feed, load_time)]))
 
     def _judged(self, feed: Feed) -> DataFrame:
         """Stored rows with their key's `_step`, and the `_result` that replaces them, if any."""
         view = view_columns(feed)
         held = ", ".join(f"{view.get(name, name)} AS {name}" for name in self._rule.reads)
-        steps = _of(feed, self._replay.summary).selectExpr("key AS _key", "step AS _step")
+        steps = of_feed(self._replay.summary, feed).selectExpr("key AS _key", "step AS _step")
         move = self._replay.move_for(F.expr(f"struct({held})"), F.col("_step"))
         return (
             self._stored[feed]
@@ -101,7 +112,3 @@ class Upsert:
             .withColumn("_result", move["result"])
             .drop("_key")
         )
-
-
-def _of(feed: Feed, rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("feed") == feed.name)

@@ -32,12 +32,12 @@ class Loader:
     def load(self, store: Store, reports: DataFrame, sheet_rows: DataFrame) -> Version:
         """Apply the reports in arrival order and publish the outcome as the next version."""
         draft = store.draft()
-        self.apply(draft, reports, sheet_rows)
+        self.apply(draft, reports, check_reports(reports, sheet_rows, self.feeds))
         return draft.commit()
 
-    def apply(self, draft: Draft, reports: DataFrame, sheet_rows: DataFrame) -> Upsert:
+    def apply(self, draft: Draft, reports: DataFrame, checked: DataFrame) -> Upsert:
         """Write staging, quarantine, the feeds' tables and the counts per report into `draft`."""
-        checked = self.stage(draft, check_reports(reports, sheet_rows, self.feeds))
+        checked = self.stage(draft, checked)
         upsert = self.upsert(draft, accepted(checked))
         draft.append(REPORT_LOADS, load_counts(assign_feeds(reports, self.feeds), checked, upsert))
         return upsert
@@ -63,14 +63,18 @@ class Loader:
         """
         stored = {feed: draft.base.read(feed.traced_table) for feed in self.feeds}
         upsert = Upsert(staged, stored, self.rule)
+        reported = upsert.winners.agg(F.collect_set("feed")).first()[0]
+        due = [f for f in self.feeds if f.name in reported or not draft.base.has(f.table)]
+        self.write_tables(draft, upsert, due)
+        return upsert
+
+    def write_tables(self, draft: Draft, upsert: Upsert, feeds: Sequence[Feed]) -> None:
+        """Replace the tables of `feeds` with what `upsert` makes of them."""
 
         def write(feed: Feed) -> None:
-            if draft.base.has(feed.table) and staged.where(F.col("feed") == feed.name).isEmpty():
-                return
             # Cell text makes a poor folder name: it may be too long or unfit for the file system.
             part = F.md5(F.col(feed.folder_by).cast("string")) if feed.folder_by else None
             written = draft.write(feed.traced_table, upsert.table(feed, self.load_time), part)
             draft.link(feed.table, [written.path])
 
-        concurrently(draft.spark, [partial(write, feed) for feed in self.feeds])
-        return upsert
+        concurrently(draft.spark, [partial(write, feed) for feed in feeds])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -12,8 +12,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
+        self._hadoop_path = _path_class(spark)
         given = self._hadoop_path(path)
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = _file_system(spark, given)
         self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Folder:
@@ -51,5 +52,24 @@ class Folder:
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _hadoop_path(self, path: str):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URI of every file that Spark has listed for a scan, as `path`, without leaving the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("path")
+
+
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """A file's modification time in milliseconds since 1970."""
+    path = _path_class(spark)(spark._jvm.java.net.URI(uri))
+    return _file_system(spark, path).getFileStatus(path).getModificationTime()
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

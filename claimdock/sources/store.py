@@ -76,6 +76,12 @@ class Store:
         """Begin the next version."""
         return Draft(self)
 
+    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Publish a version in which `rows` are the table's contents, and return them as written."""
+        draft = self.draft()
+        draft.replace(table, rows)
+        return draft.commit().read(table)
+
     def adopt(self, paths: Mapping[Table, str]) -> Version:
         """Publish existing Parquet tables where they lie. They are neither copied nor changed."""
         draft = self.draft()
@@ -97,8 +103,8 @@ class Draft:
         self.spark = store.spark
         self.base = store.latest()
         self.notes = dict(self.base.notes)
+        self.folders = dict(self.base.folders)
         self._store = store
-        self._folders = dict(self.base.folders)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents, and return them as written."""
@@ -121,13 +127,13 @@ class Draft:
 
     def link(self, table: Table, folders: Sequence[str], append: bool = False) -> DataFrame:
         """Let written folders be the table's contents or extend them, and return their rows."""
-        earlier = self._folders.get(table.name, ()) if append else ()
-        self._folders[table.name] = [*earlier, *folders]
+        earlier = self.folders.get(table.name, ()) if append else ()
+        self.folders[table.name] = [*earlier, *folders]
         return read_folders(self.spark, table, folders)
 
     def commit(self) -> Version:
         """Publish everything that was linked, in one step."""
-        version = Version(self.spark, self.base.number + 1, dict(self._folders), dict(self.notes))
+        version = Version(self.spark, self.base.number + 1, dict(self.folders), dict(self.notes))
         return self._store.publish(version)
 
 
