@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimdock.functions.money import ratio, total, total_or_zero
 from claimdock.functions.times import month_of
 from claimdock.operators.skew import attach
+from claimdock.runtime import union_all
 
 OFFICE_MONTH = ["report_month", "bmmc"]
 
@@ -15,18 +16,20 @@ OFFICE_MONTH = ["report_month", "bmmc"]
 def monthly_totals(payments: DataFrame) -> DataFrame:
     """Totals by month, office and section (`level` 3), with subtotals up to the grand total (0)."""
     groups = [*OFFICE_MONTH, "sectionname"]
-    return (
+    figures = [
+        F.count("*").alias("payments"),
+        F.count_distinct("notificationno").alias("claims"),
+        total("tr_amount").alias("paid"),
+        total("after_discuss - before_discuss").alias("negotiated_change"),
+    ]
+    by_month = (
         payments.withColumn("report_month", month_of("report_date"))
-        .rollup(*groups)
-        .agg(
-            F.expr(f"{len(groups)} - bit_count(grouping_id()) AS level"),
-            F.count("*").alias("payments"),
-            F.count_distinct("notificationno").alias("claims"),
-            total("tr_amount").alias("paid"),
-            total("after_discuss - before_discuss").alias("negotiated_change"),
-        )
-        .select("level", *groups, "payments", "claims", "paid", "negotiated_change")
+        .groupingSets([groups, groups[:2], groups[:1]], *groups)
+        .agg(F.expr(f"{len(groups)} - bit_count(grouping_id()) AS level"), *figures)
     )
+    # Apart from the grouping sets, which would give no grand total for an empty table.
+    overall = payments.agg(F.lit(0).alias("level"), *figures)
+    return union_all([by_month, overall]).selectExpr("level", "* EXCEPT (level)")
 
 
 def top_recipients(payments: DataFrame, places: int = 10) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from claimdock.feeds import Feed
 from claimdock.functions.money import total
 from claimdock.functions.sql import literal, literals
-from claimdock.functions.times import month_of, months_apart
+from claimdock.functions.times import month_of, months_apart, wall_clock
 from claimdock.operators.claims import (
     ARRIVAL,
     CLAIM,
@@ -53,6 +54,13 @@ def claim_versions(staged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def as_of(versions: DataFrame, time: datetime) -> DataFrame:
+    """The versions that the tables held at `time`, from `claim_versions` or a history table."""
+    moment = wall_clock(time)
+    not_replaced = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
+    return versions.where((F.col("valid_from") <= moment) & not_replaced)
+
+
 def history_table(feed: Feed) -> Table:
     source = {"report_id": "bigint", "row_idx": "bigint", "mail_sender": "string", "mail_time": TIME}
     return Table.of(f"{feed.name}_history", **feed.types, **source, **_VALIDITY)

@@ -8,21 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.codes import Fault
-from claimdock.feeds import AMOUNT, DATE, TEXT, Feed, HasNumber, TextEquals
-from claimdock.feeds.motor import CLAIM_NUMBER_TITLE, TOTAL_ROW_LABEL
+from claimdock.feeds import AMOUNT, DATE, TEXT, Feed, HasNumber, RowFilter, TextEquals
+from claimdock.feeds.motor import TOTAL_ROW_LABEL
 from claimdock.functions import cells
 from claimdock.functions.money import total_or_zero
 from claimdock.functions.sql import first_match, literal, switch
 from claimdock.functions.times import seconds_apart
-from claimdock.operators.accounting import REPORT
+from claimdock.operators.accounting import REPORT, report_feeds
 from claimdock.operators.claims import ARRIVAL, CLAIM, COMPLETE_KEY, SHEET_ROW, view_of_rows
 from claimdock.operators.skew import following, with_running
-from claimdock.operators.validation import (
-    assign_feeds,
-    check_reports,
-    for_each_feed,
-    passing_rows,
-)
+from claimdock.operators.validation import check_reports, for_each_feed, passing_rows
 from claimdock.tables import MONEY_TOTAL
 
 
@@ -45,107 +40,61 @@ def convert_cells(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fee
     )
     return (
         passing_rows(sheet_rows, feeds)
-        .join(_heads(reports, feeds), REPORT)
-        .selectExpr(*SHEET_ROW, "datemode", "posexplode(cells) AS (position, cell)")
+        .join(report_feeds(reports, feeds), REPORT)
+        .withColumn("dates", F.expr(cells.date_system("datemode")))
+        .selectExpr(*SHEET_ROW, "dates", "posexplode(cells) AS (position, cell)")
         .where(f"{text} OR {key} OR {amount} OR {date}")
         .selectExpr(
             "*",
             first_match([(text, cells.as_text("cell")), (key, cells.as_key("cell"))]) + " as_text",
             f"IF({amount}, {cells.as_amount('cell')}, NULL) AS as_amount",
-            f"IF({date}, {cells.as_date('cell')}, NULL) AS as_date",
+            f"IF({date}, {cells.as_date('cell', 'dates')}, NULL) AS as_date",
         )
         .withColumn("error_code", F.expr(f"IF({cells.is_filled('cell')}, {fault}, NULL)"))
-        .drop("feed", "datemode", "cell")
+        .drop("feed", "dates", "cell")
     )
 
 
 def silently_dropped(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Rows that look like data but that their feed's filter drops without any error."""
 
-    def reason(feed: Feed) -> str:
-        test = feed.row_filter
+    def reason(test: RowFilter) -> str:
+        cell = cells.at(test.position)
         has_value = f"exists(cells, cell -> {cells.kind_of('cell')} != 'empty')"
         reasons = [(f"size(cells) <= {test.position} AND {has_value}", "'too_narrow'")]
         if isinstance(test, HasNumber):
-            typed = f"cell_text IS NOT NULL AND {cells.as_amount('tested')} IS NOT NULL"
+            typed = f"{cell}.kind = 'text' AND {cells.as_amount(cell)} IS NOT NULL"
             reasons.append((typed, "'amount_as_text'"))
         if isinstance(test, TextEquals):
-            bare = f"regexp_replace(cell_text, {literal(cells.ANY_WHITE_SPACE)}, '')"
-            nearly = f"NOT ({test.condition()}) AND {bare} = {literal(test.text)}"
-            reasons.append((nearly, "'odd_space'"))
+            bare = f"regexp_replace({cells.text_of(cell)}, {literal(cells.ANY_WHITE_SPACE)}, '')"
+            reasons.append((f"{bare} = {literal(test.text)}", "'odd_space'"))
         return first_match(reasons)
 
-    position = switch("feed", {feed.name: str(feed.row_filter.position) for feed in feeds})
+    dropped = {feed: f"({feed.row_filter.condition()}) IS NOT TRUE" for feed in feeds}
+    tested = switch("feed", {feed.name: cells.at(feed.row_filter.position) for feed in feeds})
+    reasons = switch("feed", {feed.name: reason(feed.row_filter) for feed in feeds})
     return (
-        for_each_feed(sheet_rows, feeds)
-        .withColumn("tested", F.expr(f"get(cells, {position})"))
-        .withColumn("cell_text", F.expr(cells.text_of("tested")))
-        .withColumn("reason", F.expr(switch("feed", {feed.name: reason(feed) for feed in feeds})))
+        for_each_feed(sheet_rows, dropped)
+        .selectExpr(*SHEET_ROW, f"{tested} AS tested", f"{reasons} AS reason")
         .where("reason IS NOT NULL")
         .selectExpr(
             *SHEET_ROW,
             "reason",
-            "cell_text",
+            f"{cells.text_of('tested')} AS cell_text",
             f"IF(reason = 'amount_as_text', {cells.as_amount('tested')}, NULL) AS amount",
         )
-        .join(_heads(reports, feeds), REPORT)
+        .join(report_feeds(reports, feeds), REPORT)
         .select("report_id", "row_idx", "feed", "reason", "cell_text", "amount")
     )
 
 
-def layout_drift(
-    reports: DataFrame,
-    sheet_rows: DataFrame,
-    feeds: Sequence[Feed],
-    landmark: str = CLAIM_NUMBER_TITLE,
-) -> DataFrame:
-    """How each report's column titles compare with those that most reports of its feed have.
-
-    A report's header is its first row that has a cell with the text `landmark`.
-    """
-    titles = f"transform(cells, cell -> nvl({cells.text_of('cell')}, ''))"
-    headers = (
-        sheet_rows.where(F.array_contains("cells.text", landmark))
-        .withColumn("titles", F.expr(titles))
-        .where(F.array_contains("titles", landmark))
-        .groupBy("report_id")
-        .agg(F.expr("min(row_idx) AS header_row"), F.expr("min_by(titles, row_idx) AS titles"))
-    )
-    heads = _heads(reports, feeds)
-    usual = (
-        heads.join(headers, "report_id")
-        .groupBy("feed", "titles")
-        .agg(F.expr("struct(count(*), ~min(report_id)) AS support"))
-        .groupBy("feed")
-        .agg(F.expr("max_by(titles, support) AS usual"))
-    )
-    filled = sheet_rows.selectExpr("report_id", "true AS has_rows").distinct()
-    differs = "array_position(zip_with(titles, usual, (own, common) -> own <=> common), false)"
-    verdict = """CASE WHEN has_rows IS NULL THEN 'no_rows'
-                      WHEN titles IS NULL THEN 'no_header'
-                      WHEN first_difference IS NULL THEN 'same'
-                      WHEN first_difference = size(titles) THEN 'narrower'
-                      WHEN first_difference = size(usual) THEN 'wider'
-                      ELSE 'rearranged' END"""
-    # `usual` has one row per declared feed, so it is safe to broadcast.
-    return (
-        heads.join(filled, "report_id", "left")
-        .join(headers, "report_id", "left")
-        .join(F.broadcast(usual), "feed", "left")
-        .withColumn("first_difference", F.expr(f"int(nullif({differs}, 0) - 1)"))
-        .selectExpr(
-            *REPORT, f"{verdict} verdict", "header_row", "size(titles) width", "first_difference"
-        )
-    )
-
-
 def column_profile(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Kinds, lengths and ranges of the raw cells in each column of each feed.
 
     Cells are first counted per distinct text, so text functions run once per value, not per cell.
     """
     values = (
-        sheet_rows.join(_heads(reports, feeds), "report_id")
+        sheet_rows.join(report_feeds(reports, feeds), "report_id")
         .selectExpr("feed", "posexplode(cells) AS (position, cell)")
         .selectExpr("*", f"{cells.kind_of('cell')} AS kind", f"{cells.text_of('cell')} AS text")
         .groupBy("feed", "position", "kind", "text")
@@ -210,7 +159,3 @@ def reject_recovery(checked: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             seconds_apart(F.col("arrived_at"), F.col("recovery.arrived_at")).alias("wait_seconds"),
         )
     )
-
-
-def _heads(reports: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    return assign_feeds(reports.select(*REPORT), feeds)

@@ -12,9 +12,10 @@ from claimdock.feeds.motor import (
 from claimdock.feeds.rules import (
     NEWEST_MAIL_WINS,
     SENDER_AND_TIME_DIFFER,
+    GreatestWins,
+    Guard,
     UpdateRule,
     all_differ,
-    greatest_wins,
 )
 from claimdock.feeds.spec import AMOUNT, DATE, TEXT, Feed, Field
 
@@ -32,11 +33,12 @@ __all__ = [
     "TOTAL_LOSS_BY_BRANCH",
     "Feed",
     "Field",
+    "GreatestWins",
+    "Guard",
     "HasNumber",
     "RowFilter",
     "TextEndsWith",
     "TextEquals",
     "UpdateRule",
     "all_differ",
-    "greatest_wins",
 ]

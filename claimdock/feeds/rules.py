@@ -12,54 +12,52 @@ from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
-class UpdateRule:
-    """A condition on the held and the incoming row, and a way to shorten long histories.
+class Guard:
+    """Overwrite if a condition on the held and the incoming row is true.
 
-    `reads` names the columns that the rule looks at: `mail_sender`, `mail_time`, `business_date`
-    or `amount`. `allows(held, incoming)` gets two structs of them; a null answer means no.
+    `reads` names the columns that it looks at: `mail_sender`, `mail_time`, `business_date` or
+    `amount`. `allows(held, incoming)` gets two structs of them; a null answer means no.
 
-    `contenders` gets an array of one key's versions in arrival order and keeps the few that
-    matter: whatever row is held, replaying from the first contender that may overwrite it has to
-    end like replaying every version. This is what lets the history of a very frequent key be
-    replayed in parallel. A rule that keeps them all is still exact, but needs memory for a key's
-    whole history.
-
-    `keeps_first_writers` promises more: the contenders include every version that can be the
-    first to overwrite some row. Stored repeats of a key are then counted in a few groups.
+    `first_writers` gets an array of one key's versions in arrival order, and keeps at least those
+    that can be the first to overwrite some row. If these are always few, even the history of a very
+    frequent key is replayed in parallel. By default all are kept, which is just as exact but needs
+    memory for a key's whole history.
     """
 
     reads: tuple[str, ...]
     allows: Callable[[Column, Column], Column]
-    contenders: Callable[[Column], Column]
-    keeps_first_writers: bool = False
+    first_writers: Callable[[Column], Column] = lambda versions: versions
 
 
-def all_differ(*columns: str) -> UpdateRule:
-    """Overwrite only if every one of `columns` differs. A null on either side blocks."""
+@dataclass(frozen=True)
+class GreatestWins:
+    """Overwrite if `column` is strictly greater, or if only the incoming row has a value."""
 
-    def allows(held: Column, incoming: Column) -> Column:
-        return _all(held[column] != incoming[column] for column in columns)
+    column: str
 
-    def contenders(versions: Column) -> Column:
-        complete = F.filter(versions, lambda v: _all(v[column].isNotNull() for column in columns))
-        return _first_writers(complete, columns)
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (self.column,)
 
-    return UpdateRule(columns, allows, contenders, keeps_first_writers=True)
+    def allows(self, held: Column, incoming: Column) -> Column:
+        value = incoming[self.column]
+        return F.coalesce(value > held[self.column], value.isNotNull())
 
 
-def greatest_wins(column: str) -> UpdateRule:
-    """Overwrite if `column` is strictly greater, or if only the incoming row has a value."""
+UpdateRule = Guard | GreatestWins
 
-    def allows(held: Column, incoming: Column) -> Column:
-        return F.coalesce(incoming[column] > held[column], incoming[column].isNotNull())
 
-    def contenders(versions: Column) -> Column:
-        def better(best: Column, version: Column) -> Column:
-            return F.when(allows(best, version), version).otherwise(best)
+def all_differ(*columns: str) -> Guard:
+    """Overwrite only if every one of `columns` differs. A null on either side blocks."""
+
+    def allows(held: Column, incoming: Column) -> Column:
+        return _all(held[column] != incoming[column] for column in columns)
 
-        return F.array(F.aggregate(versions, F.get(versions, 0), better))
+    def first_writers(versions: Column) -> Column:
+        complete = F.filter(versions, lambda v: _all(v[column].isNotNull() for column in columns))
+        return _first_writers(complete, columns)
 
-    return UpdateRule((column,), allows, contenders)
+    return Guard(columns, allows, first_writers)
 
 
 def _first_writers(versions: Column, columns: Sequence[str]) -> Column:
@@ -91,4 +89,4 @@ def _all(conditions: Iterable[Column]) -> Column:
 SENDER_AND_TIME_DIFFER = all_differ("mail_sender", "mail_time")
 
 #: Corrections apply whoever sends them, and late mail cannot overwrite newer data.
-NEWEST_MAIL_WINS = greatest_wins("mail_time")
+NEWEST_MAIL_WINS = GreatestWins("mail_time")

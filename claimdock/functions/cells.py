@@ -9,6 +9,7 @@ layout needs thousands of expression nodes, and as text they reach the JVM in a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -61,67 +62,99 @@ def is_filled(cell: str) -> str:
     return f"({cell}.kind = 'text' AND {cell}.text != '' OR {has_number(cell)})"
 
 
-def as_text(cell: str) -> str:
-    """Text as typed, or a number in its shortest plain form (7, not 7.0). '' gives null."""
+def as_text(cell: str, digits: str | None = None) -> str:
+    """Text as typed, or a number in its shortest plain form (7, not 7.0). '' gives null.
+
+    `digits` is that form of the cell's `num`, if the caller already has it from `plain_numbers`.
+    """
     return f"""CASE WHEN {cell}.kind = 'text' AND {cell}.text != '' THEN {cell}.text
-                    WHEN {has_number(cell)} THEN {_plain_number(f"{cell}.num")} END"""
+                    {_when_numeric(cell, digits)} END"""
 
 
-def as_key(cell: str) -> str:
-    """The cell as text without blanks, or null if nothing is left."""
-    return f"""CASE WHEN {cell}.kind = 'text' AND btrim({cell}.text, {literal(BLANKS)}) != ''
-                    THEN {strip_blanks(f"{cell}.text")}
-                    WHEN {has_number(cell)} THEN {_plain_number(f"{cell}.num")} END"""
+def as_key(cell: str, digits: str | None = None) -> str:
+    """`as_text` without blanks, or null if nothing is left."""
+    return f"""CASE WHEN {cell}.kind = 'text' AND ltrim({literal(BLANKS)}, {cell}.text) != ''
+                    THEN {strip_blanks(f"{cell}.text")} {_when_numeric(cell, digits)} END"""
 
 
 def as_amount(cell: str) -> str:
     """A number or ASCII decimal text, rounded half away from zero to cents.
 
-    Text goes through a double first, so that an absurd exponent never reaches the decimal parser.
+    Text is tried as a double first, since an absurd exponent would stall the decimal parser.
     """
-    size = f"abs(try_cast({cell}.text AS double))"
-    return f"""CASE WHEN {cell}.kind = 'number' THEN try_cast({cell}.num AS {MONEY})
-                    WHEN {cell}.kind = 'text' AND {cell}.text RLIKE {_DECIMAL_TEXT}
-                    THEN try_cast(CASE WHEN {size} < 1e-3 THEN '0'
-                                       WHEN {size} < 1e17 THEN {cell}.text END AS {MONEY}) END"""
+    from_text = f"""CASE WHEN NOT typed RLIKE {_DECIMAL_TEXT} THEN NULL
+                         WHEN abs(double(typed)) < 1e-3 THEN 0
+                         WHEN abs(double(typed)) < 1e17 THEN try_cast(typed AS {MONEY}) END"""
+    return f"""CASE {cell}.kind
+               WHEN 'number' THEN try_cast({cell}.num AS {MONEY})
+               WHEN 'text' THEN transform(array({cell}.text), typed -> {from_text})[0] END"""
 
 
-def as_date(cell: str, datemode: str = "datemode") -> str:
-    """A day number as a timestamp, rounded half to even to seconds.
+def as_date(cell: str, system: str) -> str:
+    """A day number of the given `date_system` as a timestamp, rounded half to even to seconds."""
+    days = f"{cell}.num"
+    seconds = f"floor({days}) * {_DAY}L + bigint(rint({days} % 1d * {_DAY}d))"
+    return f"""CASE WHEN {cell}.kind = 'number' AND {days} >= {system}.start AND {days} < {system}.stop
+                    THEN timestampadd(SECOND, {seconds}, {system}.day_zero) END"""
 
-    `datemode` is 1 for the 1904 date system; any other value means the 1900 system.
-    """
-    return f"""IF({cell}.kind = 'number' AND abs({cell}.num) < 1e7,
-                  IF({datemode} = 1, {_timestamp(f"{cell}.num", *SYSTEM_1904)},
-                                     {_timestamp(f"{cell}.num", *SYSTEM_1900)}), NULL)"""
+
+def date_system(datemode: str) -> str:
+    """The 1904 system if `datemode` is 1, else the 1900 system, as `as_date` needs it."""
+
+    def describe(day_zero: date, first_day: date) -> str:
+        start, stop = (first_day - day_zero).days, (date.max - day_zero).days + 1
+        return f"""named_struct('day_zero', TIMESTAMP_NTZ '{day_zero}',
+            'start', {_first_number_of(start)!r}d, 'stop', {_first_number_of(stop)!r}d)"""
+
+    return f"IF({datemode} = 1, {describe(*SYSTEM_1904)}, {describe(*SYSTEM_1900)})"
+
+
+def plain_numbers(numbers: str) -> str:
+    """An array of doubles in their shortest plain form. It is fastest if all are whole numbers."""
+    whole = f"try_cast({numbers} AS array<bigint>)"
+    small = f"greatest(array_max({numbers}), -array_min({numbers}), 0d) < 1e15"
+    return f"""IF({small} AND CAST({whole} AS array<double>) = {numbers},
+                  CAST({whole} AS array<string>),
+                  transform({numbers}, number -> {_plain_number("number")}))"""
+
+
+def _when_numeric(cell: str, digits: str | None) -> str:
+    digits = digits or _plain_number(f"{cell}.num")
+    return f"WHEN {cell}.kind IN ({literals(NUMERIC_KINDS)}) THEN {digits}"
 
 
-def _timestamp(days: str, day_zero: date, first_day: date) -> str:
-    seconds = f"(floor({days}) * {_DAY} + bigint(rint(({days} - floor({days})) * {_DAY}d)))"
-    start, end = (first_day - day_zero).days * _DAY, ((date.max - day_zero).days + 1) * _DAY
-    return f"""IF({seconds} >= {start}L AND {seconds} < {end}L,
-                  timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '{day_zero}'), NULL)"""
+def _first_number_of(day: int) -> float:
+    """The least day number that falls on `day` once it is rounded to seconds."""
+    number = math.nextafter(day - 0.5 / _DAY, 0)
+    while round(number % 1 * _DAY) < _DAY:
+        number = math.nextafter(number, day)
+    return number
 
 
 def _plain_number(number: str) -> str:
-    """The fewest digits that read back as `number`, written without an exponent.
+    """The fewest digits that read back as a finite `number`, written without an exponent.
 
-    Casting a double to text gives neither, so all but small whole numbers are printed at rising
-    precision until they read back, and the decimal point is then moved by the exponent.
+    Casting a double to text gives neither. So the number is taken apart into whole `digits` and a
+    power of ten, and ever more digits are rounded away for as long as it still reads back.
     """
+    size, is_whole = f"abs({number})", f"{number} = rint({number})"
+    scientific = f"split(replace(format_string('%.16e', {size}), '.'), 'e')"
+    parts = f"""IF({is_whole} AND {size} < 9.2e18,
+        named_struct('digits', bigint({size}), 'power', 0),
+        named_struct('digits', bigint({scientific}[0]), 'power', int({scientific}[1]) - 16))"""
+    nearest, above = (f"(parts.digits + {up}) DIV unit * unit" for up in ("unit DIV 2", "unit - 1"))
+    shorter = f"filter(array({nearest}, {above}), d -> double(d || 'e' || parts.power) = {size})"
     shortest = f"""aggregate(
-        sequence(1, 16), format_string('%.0e', {number}),
-        (sci, places) -> IF(double(sci) = {number}, sci,
-                            format_string(concat('%.', places, 'e'), {number})),
-        sci -> {_without_exponent("sci")})"""
-    return f"""IF(abs({number}) < 1e15 AND {number} = rint({number}),
-                  string(bigint({number})), {shortest})"""
-
-
-def _without_exponent(scientific: str) -> str:
-    exponent = f"int(substring_index({scientific}, 'e', -1))"
-    digits = f"regexp_replace({scientific}, '[-.]|e.*', '')"
-    padded = f"concat(repeat('0', -{exponent}), {digits}, repeat('0', {exponent}))"
-    pointed = f"overlay({padded}, '.', greatest({exponent}, 0) + 2, 0)"
-    sign = f"regexp_extract({scientific}, '^-?', 0)"
-    return f"concat({sign}, rtrim('.', rtrim('0', {pointed})))"
+        array({", ".join(f"{10**places}L" for places in range(1, 17))}), parts.digits,
+        (best, unit) -> coalesce(get({shorter}, 0), best),
+        best -> {_written_out("string(best)", "parts.power")})"""
+    return f"""CASE WHEN {is_whole} AND {size} < 1e15 THEN string(bigint({number}))
+        WHEN {size} < double('Infinity')
+        THEN IF({number} < 0, '-', '') || transform(array({parts}), parts -> {shortest})[0] END"""
+
+
+def _written_out(digits: str, power: str) -> str:
+    """`digits` times ten to the `power`, with no more zeros than it takes."""
+    padded = f"repeat('0', 1 - {power} - length({digits})) || {digits} || repeat('0', {power})"
+    pointed = f"overlay({padded}, '.', greatest(length({digits}) + {power}, 1) + 1, 0)"
+    return f"rtrim('.', rtrim('0', {pointed}))"

@@ -6,8 +6,8 @@ from collections.abc import Iterable, Mapping
 
 
 def literal(text: str) -> str:
-    """`text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\$") + "'"
+    """`text` as a SQL string literal, safe from Spark's `${variable}` substitution too."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def literals(texts: Iterable[str]) -> str:

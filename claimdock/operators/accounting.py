@@ -19,6 +19,11 @@ REPORT = ["report_id", "feed"]
 _ROWS_PER_PASSAGE = 4096
 
 
+def report_feeds(reports: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Just the id of each report, with every feed that reads it."""
+    return assign_feeds(reports.select(*REPORT), feeds)
+
+
 def load_counts(reports: DataFrame, checked: DataFrame, upsert: Upsert) -> DataFrame:
     """`imported`, `failed` and `merged` for each report and feed, with zeros if it has no rows.
 
@@ -46,7 +51,7 @@ def account_for_rows(
     )
     totals = add_up(
         REPORT,
-        assign_feeds(reports.select(*REPORT), feeds).join(sizes, "report_id", "left"),
+        report_feeds(reports, feeds).join(sizes, "report_id", "left"),
         _verdicts(checked),
         upsert.winners.selectExpr(*REPORT, "1 AS winners"),
         writes,

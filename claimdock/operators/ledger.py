@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.codes import Status
-from claimdock.functions.replies import CHINESE, Wording, reply_body, reply_subject
+from claimdock.functions.replies import (
+    CHINESE,
+    LINE_BREAK,
+    Wording,
+    encoded_words,
+    reply_body,
+    reply_subject,
+)
+from claimdock.functions.times import format_mail_date
 
 #: Ledger rows that agree in these columns are copies of each other.
 ATTEMPT = ["message_id", "feed", "run_at"]
@@ -46,3 +54,20 @@ def receipts(ledger: DataFrame, wording: Wording = CHINESE) -> DataFrame:
         reply_subject(wording).alias("subject"),
         reply_body(wording).alias("body"),
     )
+
+
+def reply_messages(outbox: DataFrame, from_address: str) -> DataFrame:
+    """Each outbox row as the `content` of a finished plain-text message, for a mail relay to send."""
+    address = F.regexp_replace("to_address", r"[\r\n<>]", "")
+    headers = {
+        "From": F.lit(from_address),
+        "To": F.format_string(f"%s{LINE_BREAK} <%s>", encoded_words(F.col("to_name")), address),
+        "Subject": encoded_words(F.col("subject")),
+        "Date": format_mail_date(F.col("run_at")),
+        "MIME-Version": F.lit("1.0"),
+        "Content-Type": F.lit("text/plain; charset=utf-8"),
+        "Content-Transfer-Encoding": F.lit("base64"),
+    }
+    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in headers.items())
+    content = F.concat_ws(LINE_BREAK, *lines, F.lit(""), F.base64("body"), F.lit(""))
+    return outbox.select(*ATTEMPT, "to_address", content.cast("binary").alias("content"))

@@ -1,162 +1,228 @@
 """The outcome of applying many reports one after another, computed for all of them at once.
 
-Whether a version of a key overwrites depends on the version that the table holds at that moment,
-so no ranking finds the final row: each key's versions have to be folded in arrival order. The fold
-is made parallel even for a key that occurs in most reports.
-
-A *step* tells what some consecutive versions do to a held row. It is a short list of *moves*,
-each a version with a `result`: the first move whose version may overwrite the row applies, and the
-row ends up as its result. One version is a step with one move. A *run* of steps can be condensed
-into a single step again, because the update rule names the few moves that matter.
-
-So a long history is cut into blocks, the blocks are condensed in parallel, and this is repeated
-until every key has one short run. To learn what each version did, the held rows walk through that
-run, and then in parallel through each block that they changed in.
+A *step* tells what some consecutive versions of a key do to a held row. It is a short list of
+*moves*, each a version with a `result`: the first move whose version may overwrite the row applies,
+and the row ends up as its result. One version is a step with one move.
+
+A replay reduces each key's history to a few steps, and stays parallel even for a key that occurs in
+most reports and fills much of the stored table.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.feeds import UpdateRule
+from claimdock.feeds import GreatestWins, UpdateRule
 from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW
-from claimdock.operators.skew import count_before, with_running
-from claimdock.runtime import materialize
+from claimdock.operators.skew import count_before, max_before, sum_after, sum_before, with_running
+from claimdock.runtime import materialize, union_all
 from claimdock.session import BROADCAST_BYTES, REPLAY_BLOCK
 
+_PLACE = [*ARRIVAL, "row_idx"]
+_ONE_MOVE = "array(struct(stamp.*, stamp AS result))"
+#: Playing a run of fewer steps is cheaper than condensing it first.
+_SHORT_RUN = 8
+#: What a move takes in memory apart from its key and its two copies of the sender.
+_BYTES_PER_MOVE = 256
 
-class Replay:
-    """The fold of `versions`: at most one row per report and complete key, in the claim view."""
-
-    def __init__(self, versions: DataFrame, rule: UpdateRule):
-        self._rule = rule
-        self._stamp = [*ARRIVAL, "row_idx", *rule.reads]
-        self._blocks: list[DataFrame] = []
-        stamp = ", ".join(self._stamp)
-        steps = versions.selectExpr(
-            *CLAIM, *ARRIVAL, f"array(struct({stamp}, struct({stamp}) AS result)) AS step"
-        )
-        self._stamp_type = steps.schema["step"].dataType.elementType["result"].dataType
-        self._runs = self._gather(self._shorten(steps), "condensed")
 
-    @cached_property
-    def summary(self) -> DataFrame:
-        """One `step` per key for its whole history, to be joined with a table of any size.
+def start_replay(versions: DataFrame, rule: UpdateRule) -> Replay:
+    """Replay `versions`: at most one row per report and complete key, in the claim view."""
+    return (RankedReplay if isinstance(rule, GreatestWins) else GuardedReplay)(versions, rule)
 
-        It is broadcast if it measures small, so a small load never shuffles a large table.
-        """
-        summary = self._runs.select(*CLAIM, "step")
-        size = summary.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-        return F.broadcast(summary) if size <= BROADCAST_BYTES.of(summary.sparkSession) else summary
-
-    def move_for(self, held: Column, step: Column) -> Column:
-        """The move of `step` that applies to a held row, if any. A null row takes the first."""
-        return F.get(F.filter(step, lambda move: held.isNull() | self._rule.allows(held, move)), 0)
 
+class Replay(ABC):
+    def __init__(self, versions: DataFrame, rule: UpdateRule):
+        self._rule, self._spark = rule, versions.sparkSession
+        stamped = versions.selectExpr(*CLAIM, f"struct({', '.join([*_PLACE, *rule.reads])}) stamp")
+        self._stamp_type = stamped.schema["stamp"].dataType.simpleString()
+        self._longest, size = _measure(versions)
+        summary = self._summarize(stamped)
+        #: Each key's `history` in a few steps, to be joined with a table of any size. It is
+        #: broadcast if the versions measure small, so a small load never shuffles a large table.
+        self.summary = F.broadcast(summary) if size <= BROADCAST_BYTES.of(self._spark) else summary
+
+    @abstractmethod
+    def _summarize(self, stamped: DataFrame) -> DataFrame:
+        """The `summary`, from the `stamp` of every version."""
+
+    @abstractmethod
     def writes(self, stored: DataFrame) -> DataFrame:
-        """The versions that are written to the rows in `stored`, or that start a new row.
+        """The versions that are written to the rows in `stored`, or to the row of a new key.
 
         `rows_written` counts the rows, `inserted` marks a new key's first version, and `new_row`
         the version that a new key ends with.
         """
-        walkers = self._runs.join(self._walkers(stored), CLAIM, "left").selectExpr(
-            *CLAIM, "run", "condensed", "held", "coalesce(rows, 1) AS rows", "rows IS NULL AS is_new",
-            "step[0].result.report_id AS last_report",
+
+    def held_row(self, columns: Mapping[str, str] | None = None) -> Column:
+        """A stored row as the replay sees it. `columns` has SQL for those under other names."""
+        values = [*["NULL"] * len(_PLACE), *((columns or {}).get(n, n) for n in self._rule.reads)]
+        return F.expr(f"CAST(({', '.join(values)}) AS {self._stamp_type})")
+
+    def outcome(self, held: Column, history: Column) -> Column:
+        """What a `held_row` ends up as: its `report_id` and `row_idx` stay null if it is kept."""
+        return F.aggregate(history, held, self._after)
+
+    def _move_for(self, held: Column, moves: Column) -> Column:
+        """The first of `moves` that applies to a held row. Where there is no row, any does."""
+        return F.get(F.filter(moves, lambda move: held.isNull() | self._rule.allows(held, move)), 0)
+
+    def _after(self, held: Column, step: Column) -> Column:
+        return F.coalesce(self._move_for(held, step)["result"], held)
+
+
+class RankedReplay(Replay):
+    """Where the greatest value wins, only versions that set a new record are ever written."""
+
+    def _summarize(self, stamped: DataFrame) -> DataFrame:
+        value = F.struct(f"stamp.{self._rule.column}")
+        ranked = with_running(stamped, CLAIM, ["stamp"], best=max_before(value))
+        is_record = F.isnull("best") | self._rule.allows(F.col("best"), F.col("stamp"))
+        self._records = materialize(ranked.where(is_record))
+        last = self._records.groupBy(*CLAIM).agg(F.max("stamp").alias("stamp"))
+        return materialize(last.selectExpr(*CLAIM, f"array({_ONE_MOVE}) AS history"))
+
+    def writes(self, stored: DataFrame) -> DataFrame:
+        """A record overwrites the stored rows with a lower value, which a running sum counts."""
+        held = (
+            stored.join(self.summary, CLAIM, "left_semi")
+            .selectExpr(*CLAIM, f"{self._rule.column} AS value", "true AS is_stored")
+            .groupBy(*CLAIM, "value", "is_stored")
+            .count()
+        )
+        records = self._records.selectExpr("*", f"stamp.{self._rule.column} value", "false is_stored")
+        ladder = with_running(
+            union_all([records, held]),
+            CLAIM,
+            ["value", "is_stored"],
+            below=sum_before(F.col("count")),
+            above=sum_after(F.col("count")),
+            rungs_left=sum_after(F.lit(1)),
+        )
+        return ladder.where("NOT is_stored AND (below > 0 OR above = 0)").selectExpr(
+            "feed",
+            "stamp.report_id",
+            "stamp.row_idx",
+            "greatest(below, 1) AS rows_written",
+            "below = 0 AND best IS NULL AS inserted",
+            "below = 0 AND rungs_left = 0 AS new_row",
         )
-        changes = self._walk(walkers)
-        if self._blocks:
+
+
+class GuardedReplay(Replay):
+    """Under a guard the next write depends on the last one, so versions are folded in order.
+
+    A *run* of steps can be condensed into one step, because the guard names the few moves that
+    matter. So a long history is cut into blocks, these are condensed in parallel, and that is
+    repeated until every key has one run of at most a block. To learn what each version did, held
+    rows walk through that run, and then in parallel through each block that changed them.
+    """
+
+    def _summarize(self, stamped: DataFrame) -> DataFrame:
+        block = REPLAY_BLOCK.of(self._spark)
+        if block < 2:
+            raise ValueError(f"{REPLAY_BLOCK.key} must be at least 2")
+        steps, self._levels = self._shorten(stamped.selectExpr("*", f"{_ONE_MOVE} AS step"), block)
+        gist = F.when(F.size("run") >= min(_SHORT_RUN, block), F.array(self._condensed_run))
+        self._runs = materialize(_gather(steps, "condensed").withColumn("gist", gist))
+        return self._runs.selectExpr(*CLAIM, "nvl(gist, run) AS history")
+
+    def writes(self, stored: DataFrame) -> DataFrame:
+        walkers = self._runs.join(self._walkers(stored), CLAIM, "left")
+        changes = self._walk(walkers, "IF(rows IS NULL, trail[size(run)].report_id, NULL) ends_at")
+        if self._levels:
             inside = changes.where("condensed")
-            for blocks in reversed(self._blocks):
+            for blocks in reversed(self._levels):
                 runs = blocks.selectExpr(*CLAIM, "step[0].report_id AS step_id", "run")
-                inside = self._walk(inside.join(runs, [*CLAIM, "step_id"]))
+                inside = self._walk(inside.join(runs, [*CLAIM, "step_id"]), "ends_at")
             changes = changes.where("NOT condensed").unionByName(inside)
         return (
             changes.selectExpr("*", "result.report_id", "result.row_idx")
             .groupBy("key", *SHEET_ROW)
             .agg(
-                F.expr("sum(rows) AS rows_written"),
+                F.expr("sum(nvl(rows, 1)) AS rows_written"),
                 F.expr("any(held IS NULL) AS inserted"),
-                F.expr("any(is_new AND report_id = last_report) AS new_row"),
+                F.expr("any(report_id <=> ends_at) AS new_row"),
             )
             .drop("key")
         )
 
-    def _shorten(self, steps: DataFrame) -> DataFrame:
-        """Condense the histories that are longer than a block until they no longer are."""
-        block = REPLAY_BLOCK.of(steps.sparkSession)
-        if block < 2:
-            raise ValueError(f"{REPLAY_BLOCK.key} must be at least 2")
-        long_keys = steps.groupBy(*CLAIM).count().where(F.col("count") > block)
-        longest = long_keys.agg(F.max("count")).first()[0]
-        if longest is None:
-            return steps.withColumn("condensed", F.lit(False))
-        long_keys = materialize(long_keys)
+    def _shorten(self, steps: DataFrame, block: int) -> tuple[DataFrame, list[DataFrame]]:
+        """The steps with no history longer than a block, and the levels of blocks that took."""
+        levels: list[DataFrame] = []
+        if self._longest <= block:
+            return steps.withColumn("condensed", F.lit(False)), levels
+        long_keys = materialize(steps.groupBy(*CLAIM).count().where(F.col("count") > block))
         short = steps.join(long_keys, CLAIM, "left_anti")
         long = steps.join(long_keys, CLAIM, "left_semi")
-        long = with_running(long, CLAIM, ARRIVAL, place=count_before())
-        while longest > block:
-            long = self._gather(long.withColumn("place", F.expr(f"place DIV {block}")), "place")
-            self._blocks.append(long)
-            longest = -(-longest // block)
-        return short.selectExpr(*CLAIM, "step", "false AS condensed").unionByName(
-            long.selectExpr(*CLAIM, "step", "true AS condensed")
-        )
-
-    def _gather(self, steps: DataFrame, part: str) -> DataFrame:
-        """Each key's `run` per `part`, at most a block long, and the one `step` that equals it."""
-        runs = steps.groupBy(*CLAIM, part).agg(F.expr("sort_array(collect_list(step)) AS run"))
-        return materialize(runs.withColumn("step", self._condensed_run))
+        long = with_running(long, CLAIM, ["stamp"], place=count_before())
+        while self._longest > block ** (len(levels) + 1):
+            blocks = _gather(long.withColumn("place", F.expr(f"place DIV {block}")), "place")
+            long = materialize(blocks.withColumn("step", self._condensed_run))
+            levels.append(long)
+        short = short.selectExpr(*CLAIM, "step", "false AS condensed")
+        return short.unionByName(long.selectExpr(*CLAIM, "step", "true AS condensed")), levels
 
     @cached_property
     def _condensed_run(self) -> Column:
+        """The one step that does the same as `run`."""
         run = F.col("run")
 
         def played_out(move: Column) -> Column:
             later = F.filter(run, lambda step: step[0] > move)
-            result = F.aggregate(later, move["result"], self._after)
-            return F.struct(*(move[name].alias(name) for name in self._stamp), result.alias("result"))
+            return move.withField("result", self.outcome(move["result"], later))
 
-        moves = F.array_union(F.slice(run[0], 1, 1), self._rule.contenders(F.flatten(run)))
-        return F.when(F.size(run) == 1, run[0]).otherwise(
-            F.transform(F.sort_array(moves), played_out)
-        )
-
-    def _after(self, held: Column, step: Column) -> Column:
-        return F.coalesce(self.move_for(held, step)["result"], held)
+        moves = F.array_union(F.slice(run[0], 1, 1), self._rule.first_writers(F.flatten(run)))
+        return F.transform(F.sort_array(moves), played_out)
 
     def _walkers(self, stored: DataFrame) -> DataFrame:
-        """One `held` row for each group of a key's stored `rows` that share their fate."""
-        blank = ", ".join(f"NULL AS {name}" for name in (*ARRIVAL, "row_idx"))
-        held = F.expr(f"struct({blank}, {', '.join(self._rule.reads)})")
-        entry = self.move_for(F.col("held"), F.col("step"))["report_id"]
-        alike = F.lit(self._rule.keeps_first_writers) | F.expr(
-            "entry IS NULL OR entry = step[0].report_id"
-        )
+        """One `held` row for each group of a key's stored `rows` that share their fate.
+
+        Rows do if the same version is the first to overwrite them, or if none does.
+        """
         return (
-            stored.select(*CLAIM, held.cast(self._stamp_type.simpleString()).alias("held"))
+            stored.select(*CLAIM, self.held_row().alias("held"))
             .join(self.summary, CLAIM)
-            .withColumn("entry", entry)
-            .groupBy(*CLAIM, "entry", F.when(~alike, F.col("held")).alias("apart"))
+            .withColumn("entry", self._move_for(F.col("held"), F.flatten("history"))["report_id"])
+            .groupBy(*CLAIM, "entry")
             .agg(F.expr("min(held) AS held"), F.expr("count(*) AS rows"))
         )
 
-    def _walk(self, walkers: DataFrame) -> DataFrame:
+    def _walk(self, walkers: DataFrame, carried: str) -> DataFrame:
         """One row per step of `run` that changes the row: `held` before it, `result` after it."""
-        carried = [*CLAIM, "condensed", "rows", "is_new", "last_report"]
         changes = """inline(transform(run, (step, n) -> struct(
             step[0].report_id AS step_id, trail[n] AS held, trail[n + 1] AS result)))"""
         return (
             walkers.withColumn("trail", self._trail)
-            .selectExpr(*carried, changes)
+            .selectExpr(*CLAIM, "condensed", "rows", "run", "trail", carried)
+            .selectExpr("* EXCEPT (run, trail)", changes)
             .where("held.report_id IS DISTINCT FROM result.report_id")
         )
 
     @cached_property
     def _trail(self) -> Column:
+        """The `held` row, followed by what it is after each step of `run`."""
+
         def extend(trail: Column, step: Column) -> Column:
             return F.concat(trail, F.array(self._after(F.element_at(trail, -1), step)))
 
         return F.aggregate("run", F.array("held"), extend)
+
+
+def _gather(steps: DataFrame, part: str) -> DataFrame:
+    """Each key's steps per `part` as a `run`. Callers see to it that these are at most a block."""
+    return steps.groupBy(*CLAIM, part).agg(F.expr("sort_array(collect_list(step)) AS run"))
+
+
+def _measure(versions: DataFrame) -> tuple[int, int]:
+    """The length of the longest history, and the bytes that all versions take as moves."""
+    size = "octet_length(array_join(key, '')) + 2 * octet_length(nvl(mail_sender, ''))"
+    histories = versions.groupBy(*CLAIM).agg(
+        F.expr("count(*) AS length"), F.expr(f"sum({size} + {_BYTES_PER_MOVE}) AS size")
+    )
+    return histories.selectExpr("nvl(max(length), 0)", "nvl(sum(size), 0)").first()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,14 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
+def sum_after(value: Column) -> Running:
+    return replace(sum_before(value), looks_ahead=True)
+
+
+def max_before(value: Column) -> Running:
+    return Running(value, F.max, F.greatest)
+
+
 def count_before() -> Running:
     """The row's number within its group, counted from 0."""
     return sum_before(F.lit(1))
@@ -47,7 +55,7 @@ def first_before(order: Sequence[str], *columns: str) -> Running:
 
 def previous(order: Sequence[str], *columns: str) -> Running:
     """`order` and `columns` of the row before, as a struct."""
-    return Running(F.struct(*order, *columns), F.max, F.greatest)
+    return max_before(F.struct(*order, *columns))
 
 
 def following(order: Sequence[str], where: Column | None = None) -> Running:

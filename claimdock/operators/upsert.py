@@ -19,9 +19,11 @@ from claimdock.operators.claims import (
     view_columns,
     view_of_tables,
 )
-from claimdock.operators.replay import Replay
+from claimdock.operators.replay import start_replay
 from claimdock.runtime import materialize, union_all
 
+_OVERWRITTEN = "(_outcome.report_id IS NOT NULL)"
+
 
 class Upsert:
     """What the accepted rows in `staged` do to the feeds' `stored` tables.
@@ -39,10 +41,11 @@ class Upsert:
         stored: Mapping[Feed, DataFrame],
         rule: UpdateRule = SENDER_AND_TIME_DIFFER,
     ):
-        self._staged, self._stored, self._rule = staged, stored, rule
+        self._staged, self._stored = staged, stored
+        self._judgements: dict[Feed, DataFrame] = {}
         #: Each report's winning row per key, as `latest_per_key` gives it.
         self.winners = materialize(latest_per_key(staged, list(stored)))
-        self._replay = Replay(self.winners.where(COMPLETE_KEY), rule)
+        self._replay = start_replay(self.winners.where(COMPLETE_KEY), rule)
         keyed = self._replay.writes(view_of_tables(stored, "mail_sender", "mail_time"))
         unkeyed = self.winners.where(f"NOT ({COMPLETE_KEY})").selectExpr(
             *SHEET_ROW, "1L AS rows_written", "true AS inserted", "true AS new_row"
@@ -71,7 +74,7 @@ class Upsert:
 
     def overwritten(self, feed: Feed) -> DataFrame:
         """The stored rows that are overwritten, as they were before."""
-        return self._judged(feed).where("_result IS NOT NULL").drop("_step", "_result")
+        return self._judged(feed).where(_OVERWRITTEN).drop("_key", "_history", "_outcome")
 
     def written(self, feed: Feed) -> DataFrame:
         """The inserted and overwritten rows in their final state, without the load time.
@@ -79,7 +82,7 @@ class Upsert:
         Overwriting replaces every value, even with null, except `create_time`.
         """
         source = ["report_id", "row_idx"]
-        updated = self._judged(feed).where("_result IS NOT NULL").select("_result.*", "create_time")
+        updated = self._judged(feed).where(_OVERWRITTEN).select("_outcome.*", "create_time")
         inserted = of_feed(self.writes, feed).where("new_row")
         pointers = [
             updated.selectExpr(*source, "create_time", f"'{Action.UPDATED}' AS merge_action"),
@@ -96,19 +99,16 @@ class Upsert:
 
     def table(self, feed: Feed, load_time: datetime) -> DataFrame:
         """The feed's whole table after a load at `load_time`, with the trace columns."""
-        action = f"IF(_step IS NULL, '{Action.UNTOUCHED}', '{Action.SKIPPED}')"
-        kept = self._judged(feed).where("_result IS NULL").withColumn("merge_action", F.expr(action))
+        action = f"IF(_history IS NULL, '{Action.UNTOUCHED}', '{Action.SKIPPED}')"
+        kept = self._judged(feed).where(f"NOT {_OVERWRITTEN}").withColumn("merge_action", F.expr(action))
         return feed.traced_table.conform(union_all([kept, self.changes(feed, load_time)]))
 
     def _judged(self, feed: Feed) -> DataFrame:
-        """Stored rows with their key's `_step`, and the `_result` that replaces them, if any."""
-        view = view_columns(feed)
-        held = ", ".join(f"{view.get(name, name)} AS {name}" for name in self._rule.reads)
-        steps = of_feed(self._replay.summary, feed).selectExpr("key AS _key", "step AS _step")
-        move = self._replay.move_for(F.expr(f"struct({held})"), F.col("_step"))
-        return (
-            self._stored[feed]
-            .join(steps, F.expr(f"{view['key']} = _key"), "left")
-            .withColumn("_result", move["result"])
-            .drop("_key")
-        )
+        """Stored rows with their key's `_history` in this upsert, if any, and their `_outcome`."""
+        if feed not in self._judgements:
+            view, replay = view_columns(feed), self._replay
+            histories = of_feed(replay.summary, feed).selectExpr("key _key", "history _history")
+            rows = self._stored[feed].join(histories, F.expr(f"{view['key']} = _key"), "left")
+            outcome = replay.outcome(replay.held_row(view), F.col("_history"))
+            self._judgements[feed] = rows.withColumn("_outcome", outcome)
+        return self._judgements[feed]

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.codes import Fault
-from claimdock.feeds import AMOUNT, DATE, Feed, Field
+from claimdock.feeds import AMOUNT, DATE, TEXT, Feed, Field
 from claimdock.functions import cells
-from claimdock.functions.sql import first_match, literal, literals, switch
+from claimdock.functions.sql import literal, switch
 from claimdock.functions.times import wall_clock
 from claimdock.session import BROADCAST_BYTES
 
 _BYTES_PER_BROADCAST_ID = 32
+_CHECK_STRUCTS = "array<struct<code:string,name:string,position:int,complaint:string,filled:boolean>>"
 
 
 class _Check(NamedTuple):
-    """One way in which a row can fail. `broken` sees the cells and the converted fields."""
+    """One way in which a field can fail."""
 
-    broken: str
+    field: Field
     code: str
     complaint: str
-    field: Field
+    #: A cheap SQL test on the converted field that holds whenever the check is broken.
+    suspect: str
+    #: Whether the cell also has to be filled, or blank, for the check to be broken.
+    filled: bool | None = None
+
+    def as_struct(self) -> str:
+        name, filled = self.field.name, "NULL" if self.filled is None else self.filled
+        return f"('{self.code}', '{name}', {self.field.position}, '{self.complaint}', {filled})"
 
 
 def check_reports(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -45,42 +54,38 @@ def check_rows(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     has no such field) and the verdict: `error_code`, `column_name`, `error_message`,
     `failing_columns` and `label`, which are null in accepted rows. Other columns are kept.
     """
-    conversions = [
-        switch("feed", {feed: conversion(field) for feed, field in by_feed.items()}) + f" `{name}`"
-        for name, by_feed in _fields_by_name(feeds).items()
-    ]
-    broken = switch("feed", {feed.name: _broken_checks(feed) for feed in feeds})
-    verdict = switch("feed", {feed.name: _verdict(feed) for feed in feeds})
+    fields = (f"{switch('feed', sql)} AS `{name}`" for name, sql in _conversions(feeds).items())
     # Spark does not push filters below a generator. Without `inline`, a filter on the verdict
     # would be pushed to the scan and convert every cell a second time.
+    verdict = f"inline(array({_verdict(feeds)}))"
     return (
         passing_rows(sheet_rows, feeds)
-        .selectExpr("*", *conversions)
-        .selectExpr("*", f"{broken} AS _broken")
-        .selectExpr("* EXCEPT (cells, datemode, _broken)", f"inline(array({verdict}))")
+        .selectExpr("*", f"{_per_feed(feeds, _numbers_in_text_fields)} AS _numbers")
+        .selectExpr(
+            "* EXCEPT (datemode, _numbers)",
+            f"{cells.plain_numbers('_numbers')} AS _digits",
+            f"{cells.date_system('datemode')} AS _dates",
+        )
+        .selectExpr("* EXCEPT (_digits, _dates)", *fields)
+        .selectExpr("*", f"{_per_feed(feeds, _suspects)} AS _suspects")
+        .selectExpr("* EXCEPT (cells, _suspects)", verdict)
     )
 
 
 def passing_rows(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each sheet row once for every `feed` whose filter it passes."""
-    filters = {feed.name: feed.row_filter.condition() for feed in feeds}
-    return for_each_feed(sheet_rows, feeds).where(switch("feed", filters))
+    return for_each_feed(sheet_rows, {feed: feed.row_filter.condition() for feed in feeds})
 
 
-def for_each_feed(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each row once per `feed`, to be judged before a join tells which one is its own."""
-    return rows.selectExpr("*", f"explode(array({literals(feed.name for feed in feeds)})) AS feed")
+def for_each_feed(rows: DataFrame, conditions: Mapping[Feed, str]) -> DataFrame:
+    """Each row once for every feed whose SQL condition it meets, with that feed's name as `feed`."""
+    names = ", ".join(f"IF({test}, {literal(feed.name)}, '')" for feed, test in conditions.items())
+    return rows.withColumn("feed", F.expr(f"explode(array_remove(array({names}), ''))"))
 
 
 def assign_feeds(reports: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Each report once for every feed that reads it, with that feed's name as `feed`."""
-    readers: dict[str, list[str]] = {}
-    for feed in feeds:
-        readers.setdefault(feed.reads or feed.name, []).append(feed.name)
-    names = switch("feed", {source: f"array({literals(to)})" for source, to in readers.items()})
-    return reports.where(f"feed IN ({literals(readers)})").withColumn(
-        "feed", F.explode(F.expr(names))
-    )
+    return for_each_feed(reports, {f: f"feed = {literal(f.reads or f.name)}" for f in feeds})
 
 
 def rows_of(reports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -107,79 +112,89 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def with_load_time(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Stamp rows as created and updated at `load_time`, which is one value for a whole run."""
-    stamp: Column = wall_clock(load_time)
+    stamp = wall_clock(load_time)
     return rows.withColumns({"create_time": stamp, "update_time": stamp})
 
 
-def conversion(field: Field, cell: str | None = None) -> str:
-    """The SQL expression that reads the field's own cell, or else `cell`, as the field's type."""
-    as_text = cells.as_key if field.strip else cells.as_text
-    convert = {AMOUNT: cells.as_amount, DATE: cells.as_date}.get(field.type, as_text)
-    return convert(cell or cells.at(field.position))
+def _conversions(feeds: Sequence[Feed]) -> dict[str, dict[str, str]]:
+    """The SQL that fills each field, by its name and feed.
 
-
-def _fields_by_name(feeds: Sequence[Feed]) -> dict[str, dict[str, Field]]:
+    What is the same for many cells of a row, the date system and the spelling of numbers, is worked
+    out beforehand. That halves the size of the plan, which Spark walks many times.
+    """
     if len({feed.name for feed in feeds}) < len(feeds):
         raise ValueError("feeds that are loaded together need different names")
-    found: dict[str, dict[str, Field]] = {}
+    types, conversions = {}, defaultdict(dict)
     for feed in feeds:
+        digits = {field: f"_digits[{n}]" for n, field in enumerate(_text_fields(feed))}
         for field in feed.fields:
-            found.setdefault(field.name, {})[feed.name] = field
-    for name, by_feed in found.items():
-        if len({field.type for field in by_feed.values()}) > 1:
-            raise ValueError(f"feeds that are loaded together must agree on the type of {name}")
-    return found
+            if types.setdefault(field.name, field.type) != field.type:
+                raise ValueError(f"feeds that are loaded together disagree on {field.name}'s type")
+            cell = cells.at(field.position)
+            if field.type == TEXT:
+                sql = (cells.as_key if field.strip else cells.as_text)(cell, digits[field])
+            else:
+                sql = cells.as_date(cell, "_dates") if field.type == DATE else cells.as_amount(cell)
+            conversions[field.name][feed.name] = sql
+    return conversions
+
+
+def _text_fields(feed: Feed) -> list[Field]:
+    return [field for field in feed.fields if field.type == TEXT]
+
+
+def _numbers_in_text_fields(feed: Feed) -> str:
+    numbers = ", ".join(f"{cells.at(field.position)}.num" for field in _text_fields(feed))
+    return f"CAST(array({numbers}) AS array<double>)"
 
 
 def _checks(feed: Feed) -> Iterator[_Check]:
     """The feed's checks from left to right. At most one check of a field can be broken."""
     for field in sorted(feed.fields, key=lambda field: field.position):
         missing = f"`{field.name}` IS NULL"
-        unreadable = f"{missing} AND {cells.is_filled(cells.at(field.position))} IS TRUE"
+        unread = f"{missing} AND {cells.at(field.position)}.kind != 'empty'"
         if field.type == DATE:
-            broken = missing if field.required else unreadable
-            yield _Check(broken, Fault.BAD_DATE, "needs a date", field)
-            continue
+            yield _Check(field, Fault.BAD_DATE, "not a date", unread, filled=True)
         if field.type == AMOUNT:
-            yield _Check(unreadable, Fault.BAD_NUMBER, "needs an amount", field)
-            missing = f"{missing} AND NOT ({unreadable})"
+            yield _Check(field, Fault.BAD_NUMBER, "not an amount", unread, filled=True)
         if field.required:
-            yield _Check(missing, Fault.MISSING_REQUIRED, "is required", field)
+            code = Fault.BAD_DATE if field.type == DATE else Fault.MISSING_REQUIRED
+            yield _Check(field, code, "blank", missing, None if field.type == TEXT else False)
         if field.max_length is not None:
             too_long = f"length(`{field.name}`) > {field.max_length}"
-            yield _Check(too_long, Fault.TOO_LONG, f"takes {field.max_length} characters", field)
-
-
-def _broken_checks(feed: Feed) -> str:
-    """The numbers of the checks that a row breaks, counted from 1."""
-    flags = (f"IF({check.broken}, {n}, 0)" for n, check in enumerate(_checks(feed), 1))
-    return f"array_remove(array({', '.join(flags)}), 0)"
-
-
-def _verdict(feed: Feed) -> str:
-    checks = list(_checks(feed))
-
-    def of_first_broken(values: str) -> str:
-        return f"element_at(array({values}), _broken[0])"
-
-    def verdict(code: str, column: str, message: str, failing: str) -> str:
-        return f"""named_struct(
-            'error_code', {code}, 'column_name', {column}, 'error_message', {message},
-            'failing_columns', {failing}, 'label', {cells.as_key(cells.at(feed.label_position))})"""
-
-    cell = f"get(cells, {of_first_broken(', '.join(str(c.field.position) for c in checks))})"
-    complaints = literals(f"{c.field.name} {c.complaint} but holds " for c in checks)
-    content = f"coalesce(concat('\"', {cell}.text, '\"'), {cell}.kind || ' ' || {cell}.num, 'nothing')"
-    short_row = verdict(
-        literal(Fault.SHORT_ROW),
-        "string(NULL)",
-        f"format_string('the row has %d cells but needs {feed.width}', size(cells))",
-        "int(NULL)",
-    )
-    bad_cell = verdict(
-        of_first_broken(literals(check.code for check in checks)),
-        of_first_broken(literals(check.field.name for check in checks)),
-        f"concat({of_first_broken(complaints)}, {content})",
-        "size(_broken)",
-    )
-    return first_match([(f"size(cells) < {feed.width}", short_row), ("size(_broken) > 0", bad_cell)])
+            yield _Check(field, Fault.TOO_LONG, f"over {field.max_length} characters", too_long)
+
+
+def _suspects(feed: Feed) -> str:
+    """The numbers of the checks that a row may be breaking; for most rows there are none."""
+    flags = ", ".join(f"IF({check.suspect}, {n}, -1)" for n, check in enumerate(_checks(feed)))
+    return f"array_remove(array({flags}), -1)"
+
+
+def _check_list(feed: Feed) -> str:
+    return f"CAST(array({', '.join(c.as_struct() for c in _checks(feed))}) AS {_CHECK_STRUCTS})"
+
+
+def _verdict(feeds: Sequence[Feed]) -> str:
+    """The struct that says why a row is rejected, or null if it is accepted."""
+    width = _per_feed(feeds, lambda feed: str(feed.width))
+    short = f"size(cells) < {width}"
+    is_filled = f"({cells.is_filled('get(cells, check.position)')} IS TRUE)"
+    broken = f"""filter(transform(_suspects, n -> ({_per_feed(feeds, _check_list)})[n]),
+                        check -> (check.filled = {is_filled}) IS NOT FALSE)"""
+    cell = "get(cells, broken[0].position)"
+    content = f"coalesce({cell}.text, concat({cell}.kind, ' ', {cell}.num))"
+    label_cell = _per_feed(feeds, lambda feed: cells.at(feed.label_position))
+    details = f"""named_struct(
+        'error_code', IF({short}, '{Fault.SHORT_ROW}', broken[0].code),
+        'column_name', IF({short}, NULL, broken[0].name),
+        'error_message', IF({short}, format_string('only %d of %d cells', size(cells), {width}),
+                            concat_ws(': ', broken[0].name, broken[0].complaint, {content})),
+        'failing_columns', IF({short}, NULL, size(broken)),
+        'label', transform(array({label_cell}), cell -> {cells.as_key("cell")})[0])"""
+    return f"""IF({short} OR size(_suspects) > 0, transform(
+        array({broken}), broken -> IF({short} OR size(broken) > 0, {details}, NULL))[0], NULL)"""
+
+
+def _per_feed(feeds: Sequence[Feed], sql_for: Callable[[Feed], str]) -> str:
+    return switch("feed", {feed.name: sql_for(feed) for feed in feeds})

@@ -1,7 +1,7 @@
 """The DuckDB statements in `sql/`, which say what the queries return without using their code.
 
 They expect each input table as a view of the same name. A file may start with a line like
-`-- steps: checked_rows winners` to have those files of `sql/steps/` as its WITH clause.
+`-- steps: raw_cells typed_cells` to have those files of `sql/steps/` as its WITH clause.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ _FOLDER = Path(__file__).parent / "sql"
 _STEPS = "-- steps:"
 
 
-def names() -> list[str]:
-    return sorted(file.stem for file in _FOLDER.glob("*.sql"))
+def statements(folder: Path = _FOLDER) -> dict[str, str]:
+    """The complete statement of each file in `folder`, by the name of its query."""
+    return {file.stem: _with_steps(file.read_text("utf-8")) for file in sorted(folder.glob("*.sql"))}
 
 
-def statement(name: str) -> str:
-    sql = (_FOLDER / f"{name}.sql").read_text("utf-8")
+def _with_steps(sql: str) -> str:
     if not sql.startswith(_STEPS):
         return sql
     steps, body = sql.removeprefix(_STEPS).split("\n", 1)

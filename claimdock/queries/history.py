@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from claimdock.analytics import history
 from claimdock.feeds import BRIEF_FEEDS, CLAIM_FEEDS, Feed
 from claimdock.operators.claims import view_of_tables
 from claimdock.operators.upsert import Upsert
-from claimdock.queries.common import LOAD_TIME, MAIL_STAMP, accepted_rows, with_named_key
+from claimdock.queries.common import CLAIM_ROW, LOAD_TIME, MAIL_STAMP, accepted_rows, with_named_key
 from claimdock.runtime import concurrently, materialize
 from claimdock.sources.dataset import Dataset
 
@@ -33,6 +34,14 @@ def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_named_key(view_of_tables(dict(zip(CLAIM_FEEDS, tables)), *more), *_SOURCE)
 
 
+def claims_as_of(
+    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """The rows with a complete key as they stood at `time`, to restate a closed period."""
+    rows = history.as_of(_versions(spark, data_dir), time)
+    return rows.selectExpr(*_SOURCE, *CLAIM_ROW, "version_no", "valid_to IS NOT NULL revised_since")
+
+
 def claim_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each overwrite filled, changed or erased, with old and new values."""
     staged = materialize(accepted_rows(spark, data_dir, CLAIM_FEEDS))

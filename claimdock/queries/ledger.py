@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.analytics import senders
 from claimdock.feeds import CLAIM_FEEDS
-from claimdock.operators.ledger import pending_with_attempts, receipts
+from claimdock.operators.ledger import pending_with_attempts, receipts, reply_messages
 from claimdock.queries.common import LOAD_TIME
 from claimdock.sources.dataset import Dataset
 from claimdock.tables import ALLOWLIST, LEDGER, MAILBOX, OUTBOX, REPORTS
@@ -28,6 +28,13 @@ def build_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.new_store().save(OUTBOX, receipts(data.read(LEDGER).distinct()))
 
 
+def compose_reply_messages(
+    spark: SparkSession, data_dir: str, from_address: str = "intake@claims.example"
+) -> DataFrame:
+    """The replies that the ledger calls for, as MIME messages that are ready to send."""
+    return reply_messages(receipts(Dataset(spark, data_dir).read(LEDGER).distinct()), from_address)
+
+
 def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sender's messages and rows load cleanly."""
     data = Dataset(spark, data_dir)

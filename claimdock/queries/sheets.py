@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdock.analytics import profiles, sheets
+from claimdock.analytics import layouts, profiles, sheets
 from claimdock.feeds import BRIEF_FEEDS, CLAIM_FEEDS, EX_GRATIA, TOTAL_LOSS, Feed
 from claimdock.operators import claims
 from claimdock.operators.accounting import error_digests
@@ -72,7 +72,15 @@ def silently_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report's columns are the usual ones of its feed."""
-    return sheets.layout_drift(*Dataset(spark, data_dir).archive(), CLAIM_FEEDS)
+    return layouts.drift(*Dataset(spark, data_dir).archive(), CLAIM_FEEDS)
+
+
+def realign_drifted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims in sheets with rearranged columns, read by column title instead of position."""
+    reports, sheet_rows = Dataset(spark, data_dir).archive()
+    checked = check_reports(reports, layouts.realign(reports, sheet_rows, CLAIM_FEEDS), BRIEF_FEEDS)
+    rows = claims.view_of_rows(checked, BRIEF_FEEDS, "error_code")
+    return rows.selectExpr("report_id", "row_idx", *CLAIM_ROW, "error_code")
 
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,5 @@
+-- steps: raw_cells typed_cells checked_rows winners no_stored_rows actions versions
+SELECT report_id, row_idx, feed, notificationno, plate_or_insured, business_date, amount,
+       version_no, valid_to IS NOT NULL AS revised_since
+FROM versions
+WHERE arrived_at <= TIMESTAMP '2024-07-01' AND (valid_to <= TIMESTAMP '2024-07-01') IS NOT TRUE

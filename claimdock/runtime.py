@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger inputs are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

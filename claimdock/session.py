@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 SQL_SETTINGS = {
     # Split a hot join key even where a later grouping could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # HotSpot never compiles longer methods, so wide projections are faster in split methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Mail and cells cost much work per stored byte, and message files are small.
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The ledger monitors never expire their state, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

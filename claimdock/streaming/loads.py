@@ -15,13 +15,13 @@ from claimdock.analytics.goodwill import office_entries, office_totals
 from claimdock.codes import Fault
 from claimdock.feeds import BRIEF_FEEDS, EX_GRATIA
 from claimdock.functions.replies import CHINESE, Wording
-from claimdock.operators.accounting import REPORT, add_up
+from claimdock.operators.accounting import REPORT, add_up, report_feeds
 from claimdock.operators.claims import view_of_rows
 from claimdock.operators.upsert import Upsert
-from claimdock.operators.validation import accepted, assign_feeds, check_reports, rows_of
+from claimdock.operators.validation import accepted, check_reports, rows_of
 from claimdock.plans.ingest import apply_mail
 from claimdock.plans.load import Loader
-from claimdock.runtime import materialize, spread, union_all
+from claimdock.runtime import materialize, union_all
 from claimdock.sources.store import Draft, Store, Version, part_folders
 from claimdock.streaming.runner import catch_up
 from claimdock.tables import LEDGER, MONEY_TOTAL, REPORT_LOADS, TIME, Table
@@ -62,7 +62,8 @@ def ingest_mail_stream(
     """
 
     def ingest(draft: Draft, batch: DataFrame) -> None:
-        unseen = spread(batch).join(draft.base.read(STREAMED_MAIL), "message_id", "left_anti")
+        unseen = batch.join(draft.base.read(STREAMED_MAIL), "message_id", "left_anti")
+        unseen = unseen.dropDuplicates(["message_id"])
         draft.append(STREAMED_MAIL, apply_mail(draft, unseen, allowlist, loader, wording))
 
     return catch_up(mail, store, "mail", ingest)
@@ -124,7 +125,7 @@ def validate_row_stream(
             "int(error_code IS NULL) AS imported",
             *(f"int(error_code = '{fault}') AS {fault}" for fault in _COUNTED_FAULTS),
         )
-        heads = assign_feeds(reports.select(*REPORT), loader.feeds)
+        heads = report_feeds(reports, loader.feeds)
         draft.append(ROW_TALLIES, add_up(REPORT, arrived.join(heads, "report_id"), verdicts))
 
     return catch_up(sheet_rows, store, "sheet-rows", validate)

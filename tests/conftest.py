@@ -7,7 +7,6 @@ import pytest
 from claimdock.session import build_session
 from claimdock.sources.store import Store
 from tests.support.awkward import write_awkward_tables
-from tests.support.compare import TINY_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +25,6 @@ def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request, spark):
-    """The sample tables as they are, then the awkward ones under tiny limits in a foreign zone."""
-    hostile = {**TINY_LIMITS, "spark.sql.session.timeZone": "America/New_York"}
-    with settings(spark, hostile if request.param == "awkward" else {}):
-        yield request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

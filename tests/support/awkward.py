@@ -89,6 +89,8 @@ def _reports(dice: Random) -> list[dict]:
         if reports and dice.random() < 0.3:
             original = dice.choice(reports)
             name, lines = original["feed"], original["lines"][dice.randrange(3) :]
+        if report_id % 11 == 0:
+            lines = [[*line[1:], *line[:1]] for line in lines]
         reports.append(
             build.report(
                 report_id,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdock.session import BROADCAST_BYTES, LINKS_IN_MEMORY, MAX_GROUP_ROWS, REPLAY_BLOCK
+from claimdock.session import BROADCAST_BYTES, LINKS_IN_MEMORY, MAX_GROUP_ROWS, REPLAY_BLOCK, tune
 
 #: Under these limits a few dozen rows take the paths that are meant for huge groups.
 TINY_LIMITS = {
@@ -21,6 +22,7 @@ TINY_LIMITS = {
     LINKS_IN_MEMORY.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
+HOSTILE = {**TINY_LIMITS, "spark.sql.session.timeZone": "America/New_York"}
 
 #: Columns of free wording, which are compared only by whether they say something.
 _WORDED = ("error", "error_message")
@@ -31,8 +33,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [_comparable(row) for row in result.withColumns(worded).collect()]
 
 
-def assert_same_rows(result: DataFrame, *answers: Iterable) -> None:
-    found = Counter(rows_of(result))
+def assert_same_rows(result: DataFrame | list[tuple], *answers: Iterable) -> None:
+    found = Counter(result if isinstance(result, list) else rows_of(result))
     for number, answer in enumerate(answers):
         wanted = Counter(map(_comparable, answer))
         surplus, missing = list(found - wanted), list(wanted - found)
@@ -49,19 +51,30 @@ def run_in_duckdb(sql: str, folder: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of its own, so that `settings` do not leak into other tests."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return tune(session)
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def running_ahead(session: SparkSession, folder: str, queries: Mapping) -> Iterator[dict]:
+    """Futures of the queries' rows. On small tables one query leaves most cores idle."""
+
+    def run(query):
+        return rows_of(query(session, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, query) for name, query in queries.items()}
+        pool.shutdown(cancel_futures=True)
+
+
+def selected(request, test) -> list[str]:
+    """The `name` parameters with which `test` is going to run for the current fixture value."""
+    cases = (item.callspec.params for item in request.session.items if item.function is test)
+    return [case["name"] for case in cases if case[request.fixturename] == request.param]
 
 
 def _comparable(value):

@@ -334,7 +334,9 @@ class Sheets(Tables):
             if found:
                 yield *source(row), layout.feed, *found
 
-    def layout_drift(self):
+    def headers(self):
+        """Each report with its header's row and titles, if it has one, and the usual titles."""
+
         def header(report):
             for row in report["rows"]:
                 titles = tuple(c["text"] if kind(c) == "text" else "" for c in row["cells"])
@@ -345,18 +347,27 @@ class Sheets(Tables):
         for feed in KEYWORDS:
             reports = sorted(self.reports_of(feed), key=itemgetter("report_id"))
             votes = Counter(titles for _, titles in map(header, reports) if titles)
-            for report in reports:
-                row_idx, titles = header(report)
-                if titles is None:
-                    verdict = "no_header" if report["rows"] else "no_rows"
-                    yield report["report_id"], feed, verdict, None, None, None
-                    continue
-                usual = votes.most_common(1)[0][0]
+            yield from ((r, *header(r), max(votes, key=votes.get, default=None)) for r in reports)
+
+    def layout_drift(self):
+        for report, row_idx, titles, usual in self.headers():
+            first, verdict = None, "no_header" if report["rows"] else "no_rows"
+            if titles:
                 pairs = enumerate(zip_longest(titles, usual))
                 first = next((n for n, (own, common) in pairs if own != common), None)
                 verdicts = {None: "same", len(titles): "narrower", len(usual): "wider"}
                 verdict = verdicts.get(first, "rearranged")
-                yield report["report_id"], feed, verdict, row_idx, len(titles), first
+            yield report["report_id"], report["feed"], verdict, row_idx, titles and len(titles), first
+
+    def realign_drifted_reports(self):
+        for report, _, titles, usual in self.headers():
+            if titles and titles[: len(usual)] != usual:
+                if all(titles.count(title) == usual.count(title) == 1 for title in usual):
+                    layout, places = self.layouts[report["feed"]], list(map(titles.index, usual))
+                    rows = [{**r, "cells": [cell_at(r, n) for n in places]} for r in report["rows"]]
+                    for row in layout.check_all({**report, "rows": rows}):
+                        fault = row["faults"][0][0] if row["faults"] else None
+                        yield *source(row), *layout.brief(row), fault
 
     def sheet_column_profile(self):
         columns = defaultdict(list)
@@ -547,6 +558,11 @@ class Loads(Sheets):
             for n, row in enumerate(versions):
                 yield *source(row), *layout.brief(row), *stamp(row), n + 1, times[n], times[n + 1]
 
+    def claims_as_of(self):
+        for layout, versions in self.histories():
+            if known := [row for row in versions if row["arrived_at"] <= datetime(2024, 7, 1)]:
+                yield *source(known[-1]), *layout.brief(known[-1]), len(known), known != versions
+
     def claim_field_changes(self):
         for layout, versions in self.histories():
             for old, new in pairwise(versions):
