@@ -89,7 +89,7 @@ def field_changes(versions: DataFrame, staged: DataFrame, feeds: Sequence[Feed])
             values.toDF("feed", "old_report", "old_row", "old_values"),
             ["feed", "old_report", "old_row"],
         )
-        .selectExpr("*", "posexplode(new_values) AS (position, new_value)")
+        .selectExpr("*", "posexplode_outer(new_values) AS (position, new_value)")
         .withColumn("old_value", F.expr("old_values[position]"))
         .where("old_value IS DISTINCT FROM new_value")
         .selectExpr(

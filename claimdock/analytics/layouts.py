@@ -38,7 +38,7 @@ def drift(
         _headers(reports, sheet_rows, feeds, landmark)
         .join(filled, "report_id", "left")
         .withColumn("first_difference", F.expr(f"int(nullif({differs}, 0) - 1)"))
-        .selectExpr(*REPORT, verdict, "header_row", "size(titles) AS width", "first_difference")
+        .selectExpr(*REPORT, verdict, "header_row", "array_size(titles) AS width", "first_difference")
     )
 
 

@@ -79,7 +79,7 @@ def frequent_key_values(
     rows: DataFrame, feeds: Sequence[Feed], share: Fraction = Fraction(1, 500)
 ) -> DataFrame:
     """The values that fill at least `share` of a feed's rows in one key column, counted exactly."""
-    values = rows.selectExpr("feed", "posexplode(key) AS (part, key_value)")
+    values = rows.selectExpr("feed", "posexplode_outer(key) AS (part, key_value)")
     counts = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("occurrences")))
     sizes = counts.where("part = 0").groupBy("feed").agg(F.sum("occurrences").alias("feed_rows"))
     names = switch("feed", {feed.name: f"array({literals(feed.keys)})[part]" for feed in feeds})

@@ -39,14 +39,14 @@ def ingest(options: argparse.Namespace) -> None:
     """Load the pending mail of an inbox into a store."""
     spark = build_session(options.master)
     store, allowlist = Store(spark, options.store), read_folders(spark, ALLOWLIST, [options.allowlist])
-    job = (allowlist, store, Loader(options.load_time, rule=RULES[options.rule]))
-    folder, table, wording = options.mail_folder, options.mail_table, WORDINGS[options.replies]
+    folder, table, load_time = options.mail_folder, options.mail_table, options.load_time
+    rule, wording = RULES[options.rule], WORDINGS[options.replies]
     if options.new_only:
         mail = stream_mail_folder(spark, folder) if folder else stream_table(spark, MAILBOX, table)
-        version = ingest_mail_stream(mail, *job, wording)
+        version = ingest_mail_stream(mail, allowlist, store, Loader(load_time, rule=rule), wording)
     else:
         inbox = folder or read_folders(spark, MAILBOX, [table])
-        version, outcomes = ingest_mailbox(inbox, *job, wording)
+        version, outcomes = ingest_mailbox(inbox, allowlist, store, load_time, rule=rule, wording=wording)
         outcomes.groupBy("feed", "status").count().orderBy("feed", "status").show()
     print(f"{options.store} is at version {version.number}")
 

@@ -86,6 +86,7 @@ class Feed:
             "latest_by must be a date field": types.get(self.latest_by) != DATE,
             "amount must be an amount field": self.amount and types.get(self.amount) != AMOUNT,
             "folder_by must be a key": self.folder_by and self.folder_by not in self.keys,
+            "folder_by must be text": self.folder_by and types.get(self.folder_by) != TEXT,
         }
         if found := [problem for problem, present in problems.items() if present]:
             raise ValueError(f"feed {self.name!r}: {'; '.join(found)}")
@@ -113,6 +114,11 @@ class Feed:
         source = {"report_id": "bigint", "row_idx": "bigint"}
         return Table.of(f"{self.name}_staging", **source, **self.types, **AUDIT_COLUMNS)
 
+    @property
+    def quarantine_table(self) -> Table:
+        """The quarantine table together with this feed's key columns, as far as they were readable."""
+        return Table(QUARANTINE.name, (*QUARANTINE.columns, *((k, self.types[k]) for k in self.keys)))
+
     def strict(self, max_length: int) -> Feed:
         """This feed with its keys required and all its text limited in length."""
         limited = (

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from claimdock.functions.sql import literal, literals
 from claimdock.tables import MONEY
@@ -38,8 +39,8 @@ def at(position: int) -> str:
 
 
 def strip_blanks(text: str) -> str:
-    """`text` without any of `BLANKS`, wherever they stand."""
-    return f"translate({text}, {literal(BLANKS)}, '')"
+    """`text` without any of `BLANKS`. Unlike `translate`, `replace` need not decode the text."""
+    return reduce(lambda sql, blank: f"replace({sql}, {literal(blank)})", BLANKS, text)
 
 
 def text_of(cell: str) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from claimdock.operators.accounting import load_counts
 from claimdock.operators.upsert import Upsert
 from claimdock.operators.validation import accepted, assign_feeds, check_reports, with_load_time
 from claimdock.runtime import concurrently
+from claimdock.sources.files import Folder
 from claimdock.sources.store import Draft, Store, Version, part_folders, read_folders
 from claimdock.tables import QUARANTINE, REPORT_LOADS, Table
 
@@ -72,9 +74,18 @@ class Loader:
         """Replace the tables of `feeds` with what `upsert` makes of them."""
 
         def write(feed: Feed) -> None:
-            # Cell text makes a poor folder name: it may be too long or unfit for the file system.
-            part = F.md5(F.col(feed.folder_by).cast("string")) if feed.folder_by else None
-            written = draft.write(feed.traced_table, upsert.table(feed, self.load_time), part)
-            draft.link(feed.table, [written.path])
+            rows, part = upsert.table(feed, self.load_time), None
+            if feed.folder_by:
+                # Cell text makes a poor folder name: it may be too long or unfit for a file system.
+                part = F.concat(F.lit(f"{feed.folder_by}-"), F.sha2(feed.folder_by, 256))
+                rows = rows.hint("rebalance", feed.folder_by)
+            draft.link(feed.table, [draft.write(feed.traced_table, rows, part).path])
 
         concurrently(draft.spark, [partial(write, feed) for feed in feeds])
+
+
+def read_own_folder(version: Version, feed: Feed, value: str) -> DataFrame:
+    """The table of one value of the feed's `folder_by`, such as one branch, and nothing else."""
+    (root,) = version.folders[feed.table.name]
+    part = f"{feed.folder_by}-{sha256(value.encode()).hexdigest()}"
+    return read_folders(version.spark, feed.table, part_folders(Folder(version.spark, root), part))

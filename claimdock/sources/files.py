@@ -12,9 +12,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop_path = _path_class(spark)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(path)
-        self._fs = _file_system(spark, given)
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Folder:
@@ -59,17 +59,3 @@ def listed_files(scan: DataFrame) -> DataFrame:
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("path")
-
-
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """A file's modification time in milliseconds since 1970."""
-    path = _path_class(spark)(spark._jvm.java.net.URI(uri))
-    return _file_system(spark, path).getFileStatus(path).getModificationTime()
-
-
-def _path_class(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-
-
-def _file_system(spark: SparkSession, path):
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

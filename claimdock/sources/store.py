@@ -20,6 +20,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from claimdock.runtime import union_all
 from claimdock.sources.files import Folder
 from claimdock.tables import Table
 
@@ -108,14 +109,17 @@ class Draft:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents, and return them as written."""
-        return self.link(table, [self.write(table, rows).path])
+        return self._put(table, rows, append=False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as written."""
-        return self.link(table, [self.write(table, rows).path], append=True)
+        return self._put(table, rows, append=True)
 
     def write(self, table: Table, rows: DataFrame, part: Column | None = None) -> Folder:
-        """Write `rows` to a new folder, with a subfolder for each value of `part` if given."""
+        """Write `rows` to a new folder, with a subfolder for each value of `part` if given.
+
+        The folder belongs to no table until it is linked.
+        """
         run = f"{self.base.number + 1}-{uuid.uuid4().hex}"
         folder = self._store.root / f"tables/{table.name}/{run}"
         rows = table.conform(rows)
@@ -125,17 +129,21 @@ class Draft:
             rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder.path)
         return folder
 
-    def link(self, table: Table, folders: Sequence[str], append: bool = False) -> DataFrame:
-        """Let written folders be the table's contents or extend them, and return their rows."""
+    def link(self, table: Table, folders: Sequence[str], append: bool = False) -> None:
+        """Let written folders be the table's contents, or extend them."""
         earlier = self.folders.get(table.name, ()) if append else ()
         self.folders[table.name] = [*earlier, *folders]
-        return read_folders(self.spark, table, folders)
 
     def commit(self) -> Version:
         """Publish everything that was linked, in one step."""
         version = Version(self.spark, self.base.number + 1, dict(self.folders), dict(self.notes))
         return self._store.publish(version)
 
+    def _put(self, table: Table, rows: DataFrame, append: bool) -> DataFrame:
+        folders = [self.write(table, rows).path]
+        self.link(table, folders, append)
+        return read_folders(self.spark, table, folders)
+
 
 def part_folders(written: Folder, part: str) -> list[str]:
     """The subfolder in which `Draft.write` put one part, or nothing if the part had no rows."""
@@ -144,9 +152,11 @@ def part_folders(written: Folder, part: str) -> list[str]:
 
 
 def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
+    """The first folder may be partitioned, as adopted tables can be, so it is read by itself."""
     if not folders:
         return table.empty(spark)
-    return spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+    scans = (spark.read.schema(table.schema).parquet(*part) for part in (folders[:1], folders[1:]) if part)
+    return union_all(scan if scan.columns == table.names else scan.select(*table.names) for scan in scans)
 
 
 def _file_name(number: int) -> str:

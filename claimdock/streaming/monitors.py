@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,10 @@ FAILURE_SLOTS = Table("failure_slots", (*FAILURE_EPISODES.columns, ("slot", "big
 
 def watch_daily_outcomes(ledger: DataFrame, store: Store) -> Version:
     """Keep `DAILY_OUTCOMES` current. It has a few rows per day, so each batch writes it whole."""
-    sums = (F.sum(F.zeroifnull(name)).alias(name) for name in ("imported", "failed", "merged"))
+    counts = ("imported", "failed", "merged")
+    sums = (F.sum(F.zeroifnull(name)).alias(name) for name in counts)
     days = (
-        ledger.dropDuplicates(ATTEMPT)
+        _without_repeats(ledger, "status", *counts)
         .groupBy(day_of("run_at").alias("run_date"), "feed", "status")
         .agg(F.count("*").alias("attempts"), *sums)
     )
@@ -57,9 +60,9 @@ def watch_failure_episodes(
     """
     seconds = int(gap.total_seconds())
     slot = F.expr(f"bigint(run_at - TIMESTAMP_NTZ '0001-01-01') DIV {seconds} AS slot")
+    failed = ledger.where(f"mail_sender IS NOT NULL AND NOT {IS_LOADED}")
     slots = (
-        ledger.where(f"mail_sender IS NOT NULL AND NOT {IS_LOADED}")
-        .dropDuplicates(ATTEMPT)
+        _without_repeats(failed, "mail_sender")
         .groupBy(F.lower("mail_sender").alias("sender"), slot)
         .agg(
             F.min("run_at").alias("started_at"),
@@ -85,3 +88,19 @@ def watch_failure_episodes(
         draft.replace(FAILURE_EPISODES, episodes.where(F.col("failures") >= min_failures))
 
     return catch_up(slots, store, "failure-episodes", publish, output_mode="update")
+
+
+def _without_repeats(ledger: DataFrame, *columns: str) -> DataFrame:
+    """Each attempt once, across all batches.
+
+    A stream's `dropDuplicates` sends every copy of a row to one task, so copies are thinned out
+    where they are read.
+    """
+    attempts = ledger.select(*ATTEMPT, *columns)
+    return attempts.mapInArrow(_distinct_within_batches, attempts.schema).dropDuplicates(ATTEMPT)
+
+
+def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

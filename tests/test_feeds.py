@@ -3,9 +3,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from claimdock.feeds import (
@@ -20,7 +18,7 @@ from claimdock.feeds import (
     TextEquals,
 )
 from claimdock.operators.validation import check_reports
-from claimdock.plans.load import Loader
+from claimdock.plans.load import Loader, read_own_folder
 from claimdock.tables import QUARANTINE, REPORT_LOADS
 from tests.support.builders import archive, payment, report, vehicle
 from tests.support.compare import assert_same_rows
@@ -80,16 +78,18 @@ def test_a_new_feed_needs_nothing_but_its_declaration(spark, store):
 
 
 def test_several_feeds_can_read_one_report_and_branches_get_their_own_folders(spark, store):
-    lines = [vehicle(), vehicle(ck_branch="../远" * 200 + "分公司", ask_price_no="other")]
+    far = "../远" * 200 + "分公司"
+    lines = [vehicle(), vehicle(ck_branch=far, ask_price_no="other"), vehicle(ck_branch=far, claim_date="x")]
     loader = Loader(LOAD_TIME, [TOTAL_LOSS, TOTAL_LOSS_BY_BRANCH, SALVAGE_INQUIRY])
     version = loader.load(store, *archive(spark, report(1, lines, feed="total_loss")))
     assert_same_rows(
         version.read(REPORT_LOADS).select("feed", "merged"),
         [("total_loss", 1), ("branch_total_loss", 2), ("salvage_inquiry", 2)],
     )
-    (root,) = version.folders[TOTAL_LOSS_BY_BRANCH.table.name]
-    folders = [path for path in Path(root.removeprefix("file:")).iterdir() if path.is_dir()]
-    assert [pq.read_table(folder).num_rows for folder in folders] == [1, 1]
+    for branch in ("深圳分公司", far):
+        assert_same_rows(read_own_folder(version, TOTAL_LOSS_BY_BRANCH, branch).select("branch"), [(branch,)])
+    rejects = version.read(TOTAL_LOSS_BY_BRANCH.quarantine_table)
+    assert_same_rows(rejects.select("feed", "branch"), [("branch_total_loss", far)])
 
 
 def test_staging_is_replaced_while_quarantine_and_counts_grow(spark, store):
