@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.operators.skew import attach
-from claimdock.runtime import materialize, union_all
+from claimdock.runtime import spill, union_all
 from claimdock.session import LINKS_IN_MEMORY
 
 
@@ -29,7 +29,7 @@ def roots(parents: DataFrame) -> DataFrame:
             "depth + nvl(further, 0) AS depth",
             "nvl(above_arrived, true) AS arrived",
         )
-        jumped = materialize(jumped)
+        jumped = spill(jumped)
         arrived.append(jumped.where("arrived"))
         moving = jumped.where("NOT arrived")
         if moving.isEmpty():
@@ -46,10 +46,10 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS least")
     join_up = partial(_join_up, limit=LINKS_IN_MEMORY.of(links.sparkSession))
     while True:
-        edges = materialize(edges.hint("rebalance", "least").mapInArrow(join_up, edges.schema))
+        edges = spill(edges.hint("rebalance", "least").mapInArrow(join_up, edges.schema))
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(spill(_large_star(edges)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

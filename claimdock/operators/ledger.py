@@ -15,6 +15,7 @@ from claimdock.functions.replies import (
     reply_subject,
 )
 from claimdock.functions.times import format_mail_date
+from claimdock.runtime import BYTES_PER_ID, broadcast_if_small, materialize
 
 #: Ledger rows that agree in these columns are copies of each other.
 ATTEMPT = ["message_id", "feed", "run_at"]
@@ -26,9 +27,17 @@ ANSWERED = (Status.LOADED, Status.OPEN_FAILED, Status.EMPTY_SHEET)
 
 
 def pending(mail: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The messages that were never loaded. One load, for any feed, settles a message for good."""
-    loaded = ledger.where(IS_LOADED).select("message_id").distinct()
-    return mail.join(loaded, "message_id", "left_anti")
+    """The messages that were never loaded. One load, for any feed, settles a message for good.
+
+    The ledger meets only the ids. Usually either few messages are pending or few are settled, and
+    that side is then broadcast, so the bytes of the mail stay where they are.
+    """
+    loaded = ledger.where(IS_LOADED).selectExpr("message_id", "true AS loaded").distinct()
+    ids = materialize(mail.select("message_id").join(loaded, "message_id", "left"))
+    settled, due = ids.selectExpr("count(loaded)", "count_if(loaded IS NULL)").first()
+    side, how = ("loaded", "left_anti") if settled < due else ("loaded IS NULL", "left_semi")
+    fewer = broadcast_if_small(ids.where(side), min(settled, due) * BYTES_PER_ID)
+    return mail.join(fewer, "message_id", how)
 
 
 def pending_with_attempts(mail: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from claimdock.feeds import GreatestWins, UpdateRule
 from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW
 from claimdock.operators.skew import count_before, max_before, sum_after, sum_before, with_running
-from claimdock.runtime import materialize, union_all
-from claimdock.session import BROADCAST_BYTES, REPLAY_BLOCK
+from claimdock.runtime import broadcast_if_small, materialize, union_all
+from claimdock.session import REPLAY_BLOCK
 
 _PLACE = [*ARRIVAL, "row_idx"]
 _ONE_MOVE = "array(struct(stamp.*, stamp AS result))"
@@ -37,15 +37,16 @@ def start_replay(versions: DataFrame, rule: UpdateRule) -> Replay:
 
 
 class Replay(ABC):
+    """What the versions of every key do to the rows that a table may hold for it."""
+
     def __init__(self, versions: DataFrame, rule: UpdateRule):
         self._rule, self._spark = rule, versions.sparkSession
         stamped = versions.selectExpr(*CLAIM, f"struct({', '.join([*_PLACE, *rule.reads])}) stamp")
         self._stamp_type = stamped.schema["stamp"].dataType.simpleString()
         self._longest, size = _measure(versions)
-        summary = self._summarize(stamped)
         #: Each key's `history` in a few steps, to be joined with a table of any size. It is
         #: broadcast if the versions measure small, so a small load never shuffles a large table.
-        self.summary = F.broadcast(summary) if size <= BROADCAST_BYTES.of(self._spark) else summary
+        self.summary = broadcast_if_small(self._summarize(stamped), size)
 
     @abstractmethod
     def _summarize(self, stamped: DataFrame) -> DataFrame:

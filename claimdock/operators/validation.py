@@ -15,9 +15,9 @@ from claimdock.feeds import AMOUNT, DATE, TEXT, Feed, Field
 from claimdock.functions import cells
 from claimdock.functions.sql import literal, switch
 from claimdock.functions.times import wall_clock
+from claimdock.runtime import BYTES_PER_ID
 from claimdock.session import BROADCAST_BYTES
 
-_BYTES_PER_BROADCAST_ID = 32
 _CHECK_STRUCTS = "array<struct<code:string,name:string,position:int,complaint:string,filled:boolean>>"
 
 
@@ -97,7 +97,7 @@ def rows_of(reports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     ids = reports.select("report_id")
     count, low, high = ids.agg(F.count("*"), F.min("report_id"), F.max("report_id")).first()
     in_range = sheet_rows.where(F.col("report_id").between(low, high))
-    if count * _BYTES_PER_BROADCAST_ID > BROADCAST_BYTES.of(reports.sparkSession):
+    if count * BYTES_PER_ID > BROADCAST_BYTES.of(reports.sparkSession):
         return in_range
     return in_range.join(F.broadcast(ids), "report_id", "left_semi")
 

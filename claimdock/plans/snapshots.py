@@ -13,7 +13,7 @@ from claimdock.functions.times import quarter_of
 from claimdock.operators.claims import view_columns
 from claimdock.operators.validation import assign_feeds, check_reports
 from claimdock.plans.load import Loader
-from claimdock.runtime import new_folder, union_all
+from claimdock.runtime import spill, union_all
 from claimdock.sources.store import Store
 
 
@@ -27,9 +27,7 @@ def publish_by_quarter(
     """
     quarter = quarter_of("arrived_at").cast("string").alias("arrival_quarter")
     checked = check_reports(reports, sheet_rows, loader.feeds).select("*", quarter)
-    folder = new_folder(store.spark, "quarters")
-    checked.write.partitionBy("arrival_quarter").parquet(folder)
-    checked = store.spark.read.schema(checked.schema).parquet(folder)
+    checked = spill(checked, "arrival_quarter")
 
     published = store.latest().notes.get("quarter", "")
     due = assign_feeds(reports, loader.feeds).where(quarter > published)

@@ -11,6 +11,12 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimdock.session import BROADCAST_BYTES
+
+#: What one id takes in a broadcast hash table.
+BYTES_PER_ID = 32
 
 T = TypeVar("T")
 
@@ -40,12 +46,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spill(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which can be pruned and has a measured size.
+
+    Loops need this: a checkpoint keeps the optimizer's size estimate, which squares with every
+    self-join until the planner stalls on the arithmetic.
+    """
+    folder = new_folder(rows.sparkSession, "spill")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger inputs are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark `rows` for broadcast if their measured size allows it; else a join will shuffle them."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimdock.feeds import EX_GRATIA
+from claimdock.operators.ledger import pending
 from claimdock.operators.skew import with_group_size
 from claimdock.operators.upsert import Upsert
 from claimdock.operators.validation import accepted, check_reports, rows_of
 from claimdock.queries.catalog import QUERIES
 from claimdock.session import BROADCAST_BYTES
 from claimdock.sources.dataset import Dataset
-from tests.support.builders import archive, payment, report
+from claimdock.tables import LEDGER, MAILBOX
+from tests.support.builders import archive, frame, mailbox, payment, report
 from tests.support.compare import session_with
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -80,6 +82,15 @@ def test_a_batch_of_reports_narrows_the_scan_of_their_rows(spark, sample_dir, pl
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_id", text)
 
 
+@pytest.mark.parametrize("loaded", [1, 9])
+def test_finding_the_pending_mail_does_not_shuffle_its_bytes(spark, plan, loaded):
+    spark = session_with(spark, NO_AUTOMATIC_BROADCAST)
+    ledger = frame(spark, LEDGER, ({"message_id": n, "status": "loaded"} for n in range(-5, loaded + 1)))
+    result = pending(frame(spark, MAILBOX, mailbox(*[b""] * 10)), ledger)
+    assert sorted(row.message_id for row in result.collect()) == list(range(loaded + 1, 11))
+    assert "content" not in shuffled_columns(plan(result))
+
+
 @pytest.mark.parametrize("name", ["pending_messages", "unresolved_mail"])
 def test_ledger_queries_do_not_read_the_messages_bytes(spark, sample_dir, plan, name):
     assert "content" not in plan(QUERIES[name](spark, sample_dir))
