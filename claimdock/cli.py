@@ -56,6 +56,11 @@ def adopt(options: argparse.Namespace) -> None:
     Store(build_session(options.master), options.store).adopt({TABLES[options.table]: options.path})
 
 
+def compact(options: argparse.Namespace) -> None:
+    """Rewrite a table that many runs have added to into few files."""
+    Store(build_session(options.master), options.store).compact(TABLES[options.table])
+
+
 def read(options: argparse.Namespace) -> None:
     """Show or export a table of a store."""
     store = Store(build_session(options.master), options.store)
@@ -85,12 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimdock")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (ingest, adopt, read, query, queries):
+    for command in (ingest, adopt, compact, read, query, queries):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for command in (ingest, adopt, read):
+    for command in (ingest, adopt, compact, read):
         commands[command].add_argument("--store", required=True, help="the store's root folder")
-    for command in (adopt, read):
+    for command in (adopt, compact, read):
         commands[command].add_argument("table", choices=TABLES)
     for command in (read, query):
         commands[command].add_argument("--output", help="a new folder for all rows, as Parquet")

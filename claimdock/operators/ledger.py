@@ -25,19 +25,23 @@ IS_LOADED = f"status = '{Status.LOADED}'"
 #: The outcomes that a sender is told about.
 ANSWERED = (Status.LOADED, Status.OPEN_FAILED, Status.EMPTY_SHEET)
 
+_FEW_PER_CORE = 2000
+
 
 def pending(mail: DataFrame, ledger: DataFrame) -> DataFrame:
     """The messages that were never loaded. One load, for any feed, settles a message for good.
 
     The ledger meets only the ids. Usually either few messages are pending or few are settled, and
-    that side is then broadcast, so the bytes of the mail stay where they are.
+    that side is then broadcast, so the bytes of a large mailbox stay where they are. A few pending
+    messages tend to sit in the same files, and are dealt out to all cores.
     """
     loaded = ledger.where(IS_LOADED).selectExpr("message_id", "true AS loaded").distinct()
     ids = materialize(mail.select("message_id").join(loaded, "message_id", "left"))
     settled, due = ids.selectExpr("count(loaded)", "count_if(loaded IS NULL)").first()
     side, how = ("loaded", "left_anti") if settled < due else ("loaded IS NULL", "left_semi")
     fewer = broadcast_if_small(ids.where(side), min(settled, due) * BYTES_PER_ID)
-    return mail.join(fewer, "message_id", how)
+    found, cores = mail.join(fewer, "message_id", how), mail.sparkSession.sparkContext.defaultParallelism
+    return found.repartition(cores, "message_id") if due <= cores * _FEW_PER_CORE else found
 
 
 def pending_with_attempts(mail: DataFrame, ledger: DataFrame) -> DataFrame:

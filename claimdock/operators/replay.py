@@ -1,18 +1,13 @@
 """The outcome of applying many reports one after another, computed for all of them at once.
 
-A *step* tells what some consecutive versions of a key do to a held row. It is a short list of
-*moves*, each a version with a `result`: the first move whose version may overwrite the row applies,
-and the row ends up as its result. One version is a step with one move.
-
-A replay reduces each key's history to a few steps, and stays parallel even for a key that occurs in
-most reports and fills much of the stored table.
+A replay reduces each key's history to a few of the steps that the `steps` module describes. It stays
+parallel even for a key that occurs in most reports and fills much of the stored table.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +15,11 @@ from pyspark.sql import functions as F
 from claimdock.feeds import GreatestWins, UpdateRule
 from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW
 from claimdock.operators.skew import count_before, max_before, sum_after, sum_before, with_running
+from claimdock.operators.steps import ONE_MOVE, condensed_run, entry, trail
 from claimdock.runtime import broadcast_if_small, materialize, union_all
 from claimdock.session import REPLAY_BLOCK
 
 _PLACE = [*ARRIVAL, "row_idx"]
-_ONE_MOVE = "array(struct(stamp.*, stamp AS result))"
 #: Playing a run of fewer steps is cheaper than condensing it first.
 _SHORT_RUN = 8
 #: What a move takes in memory apart from its key and its two copies of the sender.
@@ -65,17 +60,6 @@ class Replay(ABC):
         values = [*["NULL"] * len(_PLACE), *((columns or {}).get(n, n) for n in self._rule.reads)]
         return F.expr(f"CAST(({', '.join(values)}) AS {self._stamp_type})")
 
-    def outcome(self, held: Column, history: Column) -> Column:
-        """What a `held_row` ends up as: its `report_id` and `row_idx` stay null if it is kept."""
-        return F.aggregate(history, held, self._after)
-
-    def _move_for(self, held: Column, moves: Column) -> Column:
-        """The first of `moves` that applies to a held row. Where there is no row, any does."""
-        return F.get(F.filter(moves, lambda move: held.isNull() | self._rule.allows(held, move)), 0)
-
-    def _after(self, held: Column, step: Column) -> Column:
-        return F.coalesce(self._move_for(held, step)["result"], held)
-
 
 class RankedReplay(Replay):
     """Where the greatest value wins, only versions that set a new record are ever written."""
@@ -86,7 +70,7 @@ class RankedReplay(Replay):
         is_record = F.isnull("best") | self._rule.allows(F.col("best"), F.col("stamp"))
         self._records = materialize(ranked.where(is_record))
         last = self._records.groupBy(*CLAIM).agg(F.max("stamp").alias("stamp"))
-        return materialize(last.selectExpr(*CLAIM, f"array({_ONE_MOVE}) AS history"))
+        return materialize(last.selectExpr(*CLAIM, f"array({ONE_MOVE}) AS history"))
 
     def writes(self, stored: DataFrame) -> DataFrame:
         """A record overwrites the stored rows with a lower value, which a running sum counts."""
@@ -118,9 +102,8 @@ class RankedReplay(Replay):
 class GuardedReplay(Replay):
     """Under a guard the next write depends on the last one, so versions are folded in order.
 
-    A *run* of steps can be condensed into one step, because the guard names the few moves that
-    matter. So a long history is cut into blocks, these are condensed in parallel, and that is
-    repeated until every key has one run of at most a block. To learn what each version did, held
+    A long history is cut into blocks, these are condensed into one step each, in parallel, and that
+    is repeated until every key has one run of at most a block. To learn what each version did, held
     rows walk through that run, and then in parallel through each block that changed them.
     """
 
@@ -128,8 +111,8 @@ class GuardedReplay(Replay):
         block = REPLAY_BLOCK.of(self._spark)
         if block < 2:
             raise ValueError(f"{REPLAY_BLOCK.key} must be at least 2")
-        steps, self._levels = self._shorten(stamped.selectExpr("*", f"{_ONE_MOVE} AS step"), block)
-        gist = F.when(F.size("run") >= min(_SHORT_RUN, block), F.array(self._condensed_run))
+        steps, self._levels = self._shorten(stamped.selectExpr("*", f"{ONE_MOVE} AS step"), block)
+        gist = F.when(F.size("run") >= min(_SHORT_RUN, block), F.array(condensed_run(self._rule)))
         self._runs = materialize(_gather(steps, "condensed").withColumn("gist", gist))
         return self._runs.selectExpr(*CLAIM, "nvl(gist, run) AS history")
 
@@ -164,23 +147,11 @@ class GuardedReplay(Replay):
         long = with_running(long, CLAIM, ["stamp"], place=count_before())
         while self._longest > block ** (len(levels) + 1):
             blocks = _gather(long.withColumn("place", F.expr(f"place DIV {block}")), "place")
-            long = materialize(blocks.withColumn("step", self._condensed_run))
+            long = materialize(blocks.withColumn("step", condensed_run(self._rule)))
             levels.append(long)
         short = short.selectExpr(*CLAIM, "step", "false AS condensed")
         return short.unionByName(long.selectExpr(*CLAIM, "step", "true AS condensed")), levels
 
-    @cached_property
-    def _condensed_run(self) -> Column:
-        """The one step that does the same as `run`."""
-        run = F.col("run")
-
-        def played_out(move: Column) -> Column:
-            later = F.filter(run, lambda step: step[0] > move)
-            return move.withField("result", self.outcome(move["result"], later))
-
-        moves = F.array_union(F.slice(run[0], 1, 1), self._rule.first_writers(F.flatten(run)))
-        return F.transform(F.sort_array(moves), played_out)
-
     def _walkers(self, stored: DataFrame) -> DataFrame:
         """One `held` row for each group of a key's stored `rows` that share their fate.
 
@@ -189,7 +160,7 @@ class GuardedReplay(Replay):
         return (
             stored.select(*CLAIM, self.held_row().alias("held"))
             .join(self.summary, CLAIM)
-            .withColumn("entry", self._move_for(F.col("held"), F.flatten("history"))["report_id"])
+            .withColumn("entry", entry(self._rule))
             .groupBy(*CLAIM, "entry")
             .agg(F.expr("min(held) AS held"), F.expr("count(*) AS rows"))
         )
@@ -199,21 +170,12 @@ class GuardedReplay(Replay):
         changes = """inline(transform(run, (step, n) -> struct(
             step[0].report_id AS step_id, trail[n] AS held, trail[n + 1] AS result)))"""
         return (
-            walkers.withColumn("trail", self._trail)
+            walkers.withColumn("trail", trail(self._rule))
             .selectExpr(*CLAIM, "condensed", "rows", "run", "trail", carried)
             .selectExpr("* EXCEPT (run, trail)", changes)
             .where("held.report_id IS DISTINCT FROM result.report_id")
         )
 
-    @cached_property
-    def _trail(self) -> Column:
-        """The `held` row, followed by what it is after each step of `run`."""
-
-        def extend(trail: Column, step: Column) -> Column:
-            return F.concat(trail, F.array(self._after(F.element_at(trail, -1), step)))
-
-        return F.aggregate("run", F.array("held"), extend)
-
 
 def _gather(steps: DataFrame, part: str) -> DataFrame:
     """Each key's steps per `part` as a `run`. Callers see to it that these are at most a block."""

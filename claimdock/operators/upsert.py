@@ -20,6 +20,7 @@ from claimdock.operators.claims import (
     view_of_tables,
 )
 from claimdock.operators.replay import start_replay
+from claimdock.operators.steps import outcome
 from claimdock.runtime import materialize, union_all
 
 _OVERWRITTEN = "(_outcome.report_id IS NOT NULL)"
@@ -41,7 +42,7 @@ class Upsert:
         stored: Mapping[Feed, DataFrame],
         rule: UpdateRule = SENDER_AND_TIME_DIFFER,
     ):
-        self._staged, self._stored = staged, stored
+        self._staged, self._stored, self._rule = staged, stored, rule
         self._judgements: dict[Feed, DataFrame] = {}
         #: Each report's winning row per key, as `latest_per_key` gives it.
         self.winners = materialize(latest_per_key(staged, list(stored)))
@@ -109,6 +110,6 @@ class Upsert:
             view, replay = view_columns(feed), self._replay
             histories = of_feed(replay.summary, feed).selectExpr("key _key", "history _history")
             rows = self._stored[feed].join(histories, F.expr(f"{view['key']} = _key"), "left")
-            outcome = replay.outcome(replay.held_row(view), F.col("_history"))
-            self._judgements[feed] = rows.withColumn("_outcome", outcome)
+            result = outcome(self._rule, replay.held_row(view), F.col("_history"))
+            self._judgements[feed] = rows.withColumn("_outcome", result)
         return self._judgements[feed]

@@ -40,8 +40,10 @@ class Loader:
     def apply(self, draft: Draft, reports: DataFrame, checked: DataFrame) -> Upsert:
         """Write staging, quarantine, the feeds' tables and the counts per report into `draft`."""
         checked = self.stage(draft, checked)
-        upsert = self.upsert(draft, accepted(checked))
-        draft.append(REPORT_LOADS, load_counts(assign_feeds(reports, self.feeds), checked, upsert))
+        upsert = self.decide(draft.base, accepted(checked))
+        counts = load_counts(assign_feeds(reports, self.feeds), checked, upsert)
+        writes = [partial(self.write_tables, draft, upsert), partial(draft.append, REPORT_LOADS, counts)]
+        concurrently(draft.spark, writes)
         return upsert
 
     def stage(self, draft: Draft, checked: DataFrame, append: bool = False) -> DataFrame:
@@ -58,20 +60,15 @@ class Loader:
         draft.link(QUARANTINE, part_folders(written, _REJECTED), append=True)
         return read_folders(draft.spark, rows, [written.path])
 
-    def upsert(self, draft: Draft, staged: DataFrame) -> Upsert:
-        """Apply accepted rows to the tables that `draft` started from, and write the new tables.
+    def decide(self, version: Version, staged: DataFrame) -> Upsert:
+        """Work out what accepted rows do to the tables of `version`, without writing them."""
+        return Upsert(staged, {feed: version.read(feed.traced_table) for feed in self.feeds}, self.rule)
 
-        A table that receives no row is carried over instead of being written again.
-        """
-        stored = {feed: draft.base.read(feed.traced_table) for feed in self.feeds}
-        upsert = Upsert(staged, stored, self.rule)
-        reported = upsert.winners.agg(F.collect_set("feed")).first()[0]
-        due = [f for f in self.feeds if f.name in reported or not draft.base.has(f.table)]
-        self.write_tables(draft, upsert, due)
-        return upsert
+    def write_tables(self, draft: Draft, upsert: Upsert, even_unreported: bool = False) -> None:
+        """Replace the feeds' tables with what `upsert` makes of them.
 
-    def write_tables(self, draft: Draft, upsert: Upsert, feeds: Sequence[Feed]) -> None:
-        """Replace the tables of `feeds` with what `upsert` makes of them."""
+        An existing table for which no row was reported is carried over, unless `even_unreported`.
+        """
 
         def write(feed: Feed) -> None:
             rows, part = upsert.table(feed, self.load_time), None
@@ -81,7 +78,10 @@ class Loader:
                 rows = rows.hint("rebalance", feed.folder_by)
             draft.link(feed.table, [draft.write(feed.traced_table, rows, part).path])
 
-        concurrently(draft.spark, [partial(write, feed) for feed in feeds])
+        reported = upsert.winners.agg(F.collect_set("feed")).first()[0]
+        idle = [f for f in self.feeds if f.name not in reported and draft.base.has(f.table)]
+        due = (feed for feed in self.feeds if even_unreported or feed not in idle)
+        concurrently(draft.spark, [partial(write, feed) for feed in due])
 
 
 def read_own_folder(version: Version, feed: Feed, value: str) -> DataFrame:

@@ -43,7 +43,7 @@ def back_out_senders(
         store.spark, [partial(Upsert, rows, empty, loader.rule) for rows in (staged, listed)]
     )
     draft = store.draft()
-    loader.write_tables(draft, new, loader.feeds)
+    loader.write_tables(draft, new, even_unreported=True)
     draft.commit()
 
     def rows_of(upsert: Upsert, side: str) -> DataFrame:

@@ -83,6 +83,10 @@ class Store:
         draft.replace(table, rows)
         return draft.commit().read(table)
 
+    def compact(self, table: Table) -> None:
+        """Publish a table that has grown by a folder per run, such as the ledger, in few files."""
+        self.save(table, self.latest().read(table).hint("rebalance"))
+
     def adopt(self, paths: Mapping[Table, str]) -> Version:
         """Publish existing Parquet tables where they lie. They are neither copied nor changed."""
         draft = self.draft()

@@ -15,8 +15,7 @@ from claimdock.operators.validation import accepted, check_reports, rows_of
 from claimdock.queries.catalog import QUERIES
 from claimdock.session import BROADCAST_BYTES
 from claimdock.sources.dataset import Dataset
-from claimdock.tables import LEDGER, MAILBOX
-from tests.support.builders import archive, frame, mailbox, payment, report
+from tests.support.builders import archive, payment, report
 from tests.support.compare import session_with
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -82,13 +81,16 @@ def test_a_batch_of_reports_narrows_the_scan_of_their_rows(spark, sample_dir, pl
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_id", text)
 
 
-@pytest.mark.parametrize("loaded", [1, 9])
-def test_finding_the_pending_mail_does_not_shuffle_its_bytes(spark, plan, loaded):
+@pytest.mark.parametrize(("share_loaded", "dealt_out"), [(0.1, False), (0.7, False), (0.99, True)])
+def test_mail_is_shuffled_only_if_little_of_it_is_pending(spark, plan, share_loaded, dealt_out):
     spark = session_with(spark, NO_AUTOMATIC_BROADCAST)
-    ledger = frame(spark, LEDGER, ({"message_id": n, "status": "loaded"} for n in range(-5, loaded + 1)))
-    result = pending(frame(spark, MAILBOX, mailbox(*[b""] * 10)), ledger)
-    assert sorted(row.message_id for row in result.collect()) == list(range(loaded + 1, 11))
-    assert "content" not in shuffled_columns(plan(result))
+    size = 10_000 * spark.sparkContext.defaultParallelism
+    loaded = int(size * share_loaded)
+    ledger = spark.range(-5, loaded).selectExpr("id AS message_id", "'loaded' AS status")
+    result = pending(spark.range(size).selectExpr("id AS message_id", "string(id) AS content"), ledger)
+    assert result.selectExpr("min(message_id)", "count(*)").first() == (loaded, size - loaded)
+    text = plan(result)
+    assert "SortMergeJoin" not in text and ("content" in shuffled_columns(text)) == dealt_out
 
 
 @pytest.mark.parametrize("name", ["pending_messages", "unresolved_mail"])
