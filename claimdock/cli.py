@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[command].set_defaults(command=command)
     for command in (ingest, adopt, compact, read):
         commands[command].add_argument("--store", required=True, help="the store's root folder")
-    for command in (adopt, compact, read):
+    for command in (adopt, read):
         commands[command].add_argument("table", choices=TABLES)
     for command in (read, query):
         commands[command].add_argument("--output", help="a new folder for all rows, as Parquet")
@@ -111,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--new-only", action="store_true", help="read only mail that arrived since the last run")
 
     commands[adopt].add_argument("path")
+    commands[compact].add_argument("table", choices=[LEDGER.name, OUTBOX.name])
     commands[read].add_argument("--version", type=int, help="by default the newest")
     commands[query].add_argument("name", choices=QUERIES, metavar="name")
     commands[query].add_argument("--data", required=True, help="a folder of <table>.parquet")

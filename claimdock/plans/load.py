@@ -32,11 +32,17 @@ class Loader:
     rule: UpdateRule = SENDER_AND_TIME_DIFFER
 
     def load(self, store: Store, reports: DataFrame, sheet_rows: DataFrame) -> Version:
-        """Apply the reports in arrival order and publish the outcome as the next version."""
+        """Apply the `unloaded` reports in arrival order, and publish the outcome as one version."""
         draft = store.draft()
+        reports = self.unloaded(draft.base, reports)
         self.apply(draft, reports, check_reports(reports, sheet_rows, self.feeds))
         return draft.commit()
 
+    def unloaded(self, version: Version, reports: DataFrame) -> DataFrame:
+        """The reports that `version` has not had yet. Loading one twice would repeat its blank keys."""
+        loads = version.read(REPORT_LOADS).where(F.col("feed").isin([feed.name for feed in self.feeds]))
+        return reports.join(loads, "report_id", "left_anti")
+
     def apply(self, draft: Draft, reports: DataFrame, checked: DataFrame) -> Upsert:
         """Write staging, quarantine, the feeds' tables and the counts per report into `draft`."""
         checked = self.stage(draft, checked)

@@ -21,7 +21,8 @@ from claimdock.sources.store import Store, Version
 def load_next_reports(
     store: Store, loader: Loader, reports: DataFrame, sheet_rows: DataFrame
 ) -> Version:
-    """Load, for each feed, only the first of `reports` that has an accepted row."""
+    """Load, for each feed, only the first report that is still due and has an accepted row."""
+    reports = loader.unloaded(store.latest(), reports)
     usable = accepted(check_reports(reports, sheet_rows, [feed.brief() for feed in loader.feeds]))
     first = usable.groupBy("feed").agg(F.min(F.struct(*ARRIVAL))["report_id"].alias("report_id"))
     is_next = F.col("report_id").isin([row.report_id for row in first.take(len(loader.feeds))])

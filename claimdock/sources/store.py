@@ -25,6 +25,8 @@ from claimdock.sources.files import Folder
 from claimdock.tables import Table
 
 _PART = "_part"
+#: Stands for the root in the lists, so that a store can be copied or moved.
+_INSIDE = "./"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ class Store:
 
     def version(self, number: int) -> Version:
         listing = json.loads(self._versions.read_text(_file_name(number)))
-        return Version(self.spark, number, listing["folders"], listing["notes"])
+        folders = _rebased(listing["folders"], _INSIDE, f"{self.root.path}/")
+        return Version(self.spark, number, folders, listing["notes"])
 
     def latest(self) -> Version:
         """The newest complete version; in a new store, one without tables."""
@@ -96,7 +99,8 @@ class Store:
 
     def publish(self, version: Version) -> Version:
         """Make `version` visible; raises `FileExistsError` if another run took its number."""
-        listing = json.dumps({"folders": version.folders, "notes": version.notes}, indent=1)
+        folders = _rebased(version.folders, f"{self.root.path}/", _INSIDE)
+        listing = json.dumps({"folders": folders, "notes": version.notes}, indent=1)
         self._versions.create_text(_file_name(version.number), listing)
         return version
 
@@ -163,5 +167,12 @@ def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> D
     return union_all(scan if scan.columns == table.names else scan.select(*table.names) for scan in scans)
 
 
+def _rebased(folders: Mapping[str, Sequence[str]], old: str, new: str) -> dict[str, list[str]]:
+    return {
+        table: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+        for table, paths in folders.items()
+    }
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -24,7 +24,7 @@ from claimdock.plans.load import Loader
 from claimdock.runtime import materialize, union_all
 from claimdock.sources.store import Draft, Store, Version, part_folders
 from claimdock.streaming.runner import catch_up
-from claimdock.tables import LEDGER, MONEY_TOTAL, REPORT_LOADS, TIME, Table
+from claimdock.tables import LEDGER, MONEY_TOTAL, TIME, Table
 
 #: The ledger rows that the mail stream added.
 STREAMED_MAIL = Table("streamed_mail", LEDGER.columns)
@@ -82,9 +82,7 @@ def load_report_stream(
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        loaded = draft.base.read(REPORT_LOADS)
-        loaded = loaded.where(F.col("feed").isin([feed.name for feed in loader.feeds]))
-        fresh = materialize(batch.distinct().join(loaded, "report_id", "left_anti"))
+        fresh = materialize(loader.unloaded(draft.base, batch.distinct()))
         checked = check_reports(fresh, rows_of(fresh, sheet_rows), loader.feeds)
         upsert = loader.apply(draft, fresh, checked)
         if derive:

@@ -92,10 +92,11 @@ def test_several_feeds_can_read_one_report_and_branches_get_their_own_folders(sp
     assert_same_rows(rejects.select("feed", "branch"), [("branch_total_loss", far)])
 
 
-def test_staging_is_replaced_while_quarantine_and_counts_grow(spark, store):
+def test_a_second_load_skips_known_reports_and_replaces_only_staging(spark, store):
     loader = Loader(LOAD_TIME, [EX_GRATIA])
-    loader.load(store, *archive(spark, report(1, [payment("C1"), payment("C1"), payment(amount=True)])))
-    version = loader.load(store, *archive(spark, report(2, [payment("C2")]), report(3, [])))
+    first = report(1, [payment("C1"), payment("C1"), payment(amount=True)])
+    loader.load(store, *archive(spark, first))
+    version = loader.load(store, *archive(spark, first, report(2, [payment("C2")]), report(3, [])))
     assert_same_rows(version.read(EX_GRATIA.staging_table).select("notificationno"), [("C2",)])
     assert_same_rows(version.read(QUARANTINE).select("report_id", "row_idx"), [(1, 2)])
     assert_same_rows(version.read(REPORT_LOADS).drop("feed"), [(1, 2, 1, 1), (2, 1, 0, 1), (3, 0, 0, 0)])
