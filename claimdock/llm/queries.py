@@ -99,7 +99,7 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest document that a chain of near copies leads to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

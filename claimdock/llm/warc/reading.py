@@ -53,7 +53,7 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     `payload_digest` and `status`. Besides the statuses of `reassemble`, there are "bad_chunking", which
     has no payload, and "digest_mismatch". The payload of a revisit is left to `resolve_revisits`.
     """
-    is_http = F.expr("header['content-type'] ILIKE 'application/http%'")
+    is_http = F.expr("header['content-type'] RLIKE '^(?i)application/http'")
     body = map_blocks(F.when(is_http, F.col("block")), _payloads, "binary")
     captures = reassemble(read_records(spark, path)).selectExpr("*", "header['warc-type'] AS record_type")
     captures = captures.withColumn("payload", F.when(is_http, body).otherwise(F.col("block")))
