@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from claimdock.models.share import ShareModel
 
 
-def _plausible(number: str, highest: int) -> str:
-    """`number` if it lies between 0 and `highest`. Typing errors then count as unknown."""
-    return f"IF({number} >= 0 AND {number} <= {highest}, {number}, NULL)"
+def _damped(number: str) -> str:
+    """About `number` near 0 and its logarithm beyond, so that a typing error cannot outweigh all else."""
+    return f"signum({number}) * log1p(abs({number}))"
 
 
 def _share(part: str, whole: str) -> str:
-    return _plausible(f"try_divide(double({part}), double({whole}))", 3)
+    return _damped(f"try_divide(double({part}), double({whole}))")
 
 
 SALVAGE_FLOOR = ShareModel(
@@ -27,13 +27,12 @@ SALVAGE_FLOOR = ShareModel(
         "accident": "accident_type",
         "usage": "veh_usage",
         "make": "split_part(veh_brand_model, ' ', 1)",
+        "model": "veh_brand_model",
     },
     numbers={
         "repair": _share("nvl(repair_cost, normal_repair_cost)", "veh_acc_value"),
         "value_left": _share("veh_acc_value", "veh_value_new"),
-        "decades_old": _plausible(
-            "datediff(date(notificationtime), date(veh_first_registration_date)) / 3652.5", 5
-        ),
+        "age": _damped("datediff(date(notificationtime), date(veh_first_registration_date)) / 3652.5"),
     },
     default_share=0.3,
 )

@@ -14,10 +14,10 @@ from claimdock.functions.sql import literal
 from claimdock.functions.text import terms
 from claimdock.runtime import materialize
 
-#: Only the most frequent categories and terms get a weight, which bounds the model's size.
-_VOCABULARY = 1000
-#: Shares are kept within e^-15 and e^15, so that no input can make a prediction overflow.
-_LOG_SHARE_BOUND = 15
+#: Every category and term is hashed to one of this many weights, which bounds the model's size.
+_WEIGHTS = 1 << 20
+#: Beyond e to this power, or its inverse, a double could not hold the share of every amount.
+_LOG_SHARE_BOUND = 650
 
 
 @dataclass(frozen=True)
@@ -38,27 +38,26 @@ class ShareModel:
     default_share: float = 1.0
 
     def fit(self, rows: DataFrame) -> PipelineModel:
-        """Learn from the rows whose amounts are both positive.
-
-        The normal equations are summed in one distributed pass, whatever the number of rows.
-        """
+        """Learn from all rows whose amounts are both positive."""
         describe = SQLTransformer(statement=f"SELECT *, {self._inputs()} FROM __THIS__")
         numbers = [f"_{name}" for name in self.numbers]
         examples = describe.transform(rows.where(f"{self.target} > 0 AND {self.base} > 0"))
         label = f"ln({self.target}) - ln({self.base}) AS label"
         examples = materialize(examples.selectExpr("_tokens", *numbers, label))
-        if examples.isEmpty():
+        count, spread = examples.selectExpr("count(*)", "stddev_pop(label)").first()
+        if not count:
             return PipelineModel([self._amount(f"ln({self.default_share})", "*")])
 
+        # This penalty weighs like one example, so a rare category counts as much in a large table.
         regression = LinearRegression(
             featuresCol="_features",
             predictionCol="_log_share",
-            solver="normal",
-            regParam=1e-3,
+            solver="l-bfgs",
+            regParam=spread / count,
             standardization=False,
         )
         stages = [
-            CountVectorizer(inputCol="_tokens", outputCol="_seen", vocabSize=_VOCABULARY),
+            CountVectorizer(inputCol="_tokens", outputCol="_seen", vocabSize=_WEIGHTS),
             VectorAssembler(inputCols=["_seen", *numbers], outputCol="_features"),
             regression,
         ]
@@ -73,7 +72,8 @@ class ShareModel:
         ]
         arrays = [f"array({', '.join(tokens)})", *([terms(self.text)] if self.text else [])]
         numbers = (f"nvl(double({sql}), 0) AS _{name}" for name, sql in self.numbers.items())
-        return ", ".join([f"concat({', '.join(arrays)}) AS _tokens", *numbers])
+        hashed = f"transform(concat({', '.join(arrays)}), token -> string(pmod(xxhash64(token), {_WEIGHTS})))"
+        return ", ".join([f"{hashed} AS _tokens", *numbers])
 
     def _amount(self, log_share: str, kept: str) -> SQLTransformer:
         share = f"exp(greatest(least({log_share}, {_LOG_SHARE_BOUND}), -{_LOG_SHARE_BOUND}))"

@@ -16,6 +16,7 @@ from claimdock.feeds import EX_GRATIA, TOTAL_LOSS
 from claimdock.models.claims import GOODWILL_AMOUNT
 from claimdock.queries import claims, sheets
 from claimdock.queries.claims import SCORED_FROM
+from claimdock.sources.dataset import Dataset
 from tests.support.builders import frame, write_table
 from tests.support.compare import assert_same_rows
 from tests.support.expected import expected_for, month
@@ -111,6 +112,18 @@ def test_a_model_copes_with_next_to_nothing_to_learn_from(spark, examples, expec
     assert scored.first().expected_amount == pytest.approx(expected)
 
 
+def test_a_rare_office_is_learned_among_thousands_of_commoner_terms(spark):
+    def case(number, office, paid):
+        reason = "".join(chr(0x4E00 + number % 100 * 60 + n) for n in range(60))
+        return {"before_discuss": 1000, "tr_amount": paid, "bmmc": office, "discuss_reson": reason}
+
+    cases = [case(n, "usual", 100) for n in range(2000)] + [case(n, "rare", 500) for n in range(15)]
+    model = GOODWILL_AMOUNT.fit(frame(spark, EX_GRATIA.table, cases))
+    scored = model.transform(frame(spark, EX_GRATIA.table, [case(50, "usual", 1), case(50, "rare", 1)]))
+    expected = dict(scored.select("bmmc", "expected_amount").collect())
+    assert expected == pytest.approx({"usual": 100, "rare": 500}, rel=0.1)
+
+
 def test_reasons_fall_into_known_and_discovered_themes(spark):
     reasons = ["客户投诉", "客户投诉", "投诉后调解", "调解后投诉", "投诉" + "。" * 9000 + "诉前调解"]
     reasons += ["拖车费", "夜间拖车", "Towing fee", "late TOWING", "其它", " 　", None]
@@ -124,6 +137,14 @@ def test_reasons_fall_into_known_and_discovered_themes(spark):
     )
 
 
+def test_themes_are_discovered_in_the_sample_without_any_keywords(spark, sample_dir):
+    found = themes.reason_themes(Dataset(spark, sample_dir).read(EX_GRATIA.table), themes={}).collect()
+    discovered = [row for row in found if row.theme.startswith("other: ")]
+    assert all(row.theme.removeprefix("other: ") in row.typical_reason for row in discovered)
+    sizes = [row.payments for row in discovered]
+    assert len(sizes) > 3 and sum(sizes) > 0.8 * sum(row.payments for row in found)
+
+
 def test_themes_account_for_all_the_money(spark, sample_dir):
     payments = expected_for(sample_dir).stored("ex_gratia")
     found = claims.ex_gratia_reason_themes(spark, sample_dir).collect()
