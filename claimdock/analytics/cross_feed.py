@@ -65,11 +65,14 @@ def split_keys(tables: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def _folded(column: str) -> Column:
-    normalized = F.arrow_udf(_compatibility_form, "string")(column)
+    """NFKC leaves ASCII and the common Chinese characters alone, so only other keys go to Python."""
+    unusual = F.when(F.col(column).rlike(r"[^\x00-\x7F\u4E00-\u9FFF]"), F.col(column))
+    normalized = F.coalesce(F.arrow_udf(_compatibility_form, "string")(unusual), column)
     return F.upper(F.regexp_replace(normalized, ANY_WHITE_SPACE, ""))
 
 
 def _compatibility_form(texts: pa.Array) -> pa.Array:
-    """Unicode NFKC, which Spark has no function for."""
-    forms = [text and unicodedata.normalize("NFKC", text) for text in texts.to_pylist()]
-    return pa.array(forms, pa.string())
+    """Unicode NFKC, which Spark has no function for, worked out once per distinct text."""
+    coded = texts.dictionary_encode()
+    forms = [unicodedata.normalize("NFKC", text) for text in coded.dictionary.to_pylist()]
+    return pa.array(forms, pa.string()).take(coded.indices)

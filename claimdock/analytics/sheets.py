@@ -18,6 +18,7 @@ from claimdock.operators.accounting import REPORT, report_feeds
 from claimdock.operators.claims import ARRIVAL, CLAIM, COMPLETE_KEY, SHEET_ROW, view_of_rows
 from claimdock.operators.skew import following, with_running
 from claimdock.operators.validation import check_reports, for_each_feed, passing_rows
+from claimdock.runtime import broadcast_if_few
 from claimdock.tables import MONEY_TOTAL
 
 
@@ -40,7 +41,7 @@ def convert_cells(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fee
     )
     return (
         passing_rows(sheet_rows, feeds)
-        .join(report_feeds(reports, feeds), REPORT)
+        .join(broadcast_if_few(report_feeds(reports, feeds)), REPORT)
         .withColumn("dates", F.expr(cells.date_system("datemode")))
         .selectExpr(*SHEET_ROW, "dates", "posexplode(cells) AS (position, cell)")
         .where(f"{text} OR {key} OR {amount} OR {date}")
@@ -94,7 +95,7 @@ def column_profile(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fe
     Cells are first counted per distinct text, so text functions run once per value, not per cell.
     """
     values = (
-        sheet_rows.join(report_feeds(reports, feeds), "report_id")
+        sheet_rows.join(broadcast_if_few(report_feeds(reports, feeds)), "report_id")
         .selectExpr("feed", "posexplode(cells) AS (position, cell)")
         .selectExpr("*", f"{cells.kind_of('cell')} AS kind", f"{cells.text_of('cell')} AS text")
         .groupBy("feed", "position", "kind", "text")

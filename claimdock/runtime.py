@@ -68,6 +68,11 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
+def broadcast_if_few(rows: DataFrame, bytes_per_row: int = 4 * BYTES_PER_ID) -> DataFrame:
+    """`broadcast_if_small` for narrow rows that are cheap to count."""
+    return broadcast_if_small(rows, rows.count() * bytes_per_row)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
