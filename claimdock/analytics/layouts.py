@@ -47,21 +47,25 @@ def realign(
     sheet_rows: DataFrame,
     feeds: Sequence[Feed],
     landmark: str = CLAIM_NUMBER_TITLE,
-) -> DataFrame:
-    """The sheet rows of rearranged reports, with their cells moved to the usual positions.
+) -> tuple[DataFrame, DataFrame]:
+    """A `verdict` on each report that `drift` finds rearranged, and the sheet rows of those "realigned".
 
-    Only reports that have each usual title exactly once are repaired; nothing is guessed.
+    Their cells are moved to the usual positions. Nothing is guessed, so a report with a "missing_title"
+    or a "repeated_title" among the usual ones is not repaired.
     """
-    unambiguous = """size(array_distinct(usual)) = size(usual)
-        AND forall(usual, title -> size(array_remove(titles, title)) = size(titles) - 1)"""
-    moves = (
+    verdict = """CASE WHEN size(array_except(usual, titles)) > 0 THEN 'missing_title'
+        WHEN size(filter(titles, title -> array_contains(usual, title))) > size(array_distinct(usual))
+          OR size(array_distinct(usual)) < size(usual) THEN 'repeated_title'
+        ELSE 'realigned' END AS verdict"""
+    rearranged = materialize(
         _headers(reports, sheet_rows, feeds, landmark)
-        .where(f"slice(titles, 1, size(usual)) != usual AND {unambiguous}")
-        .selectExpr("report_id", "transform(usual, t -> int(array_position(titles, t))) AS places")
+        .where("slice(titles, 1, size(usual)) != slice(usual, 1, size(titles))")
+        .selectExpr(*REPORT, verdict, "transform(usual, t -> int(array_position(titles, t))) AS places")
     )
+    moves = rearranged.where("verdict = 'realigned'").select("report_id", "places")
+    rows = rows_of(moves, sheet_rows, row_bytes="64 + 4 * size(places)")
     moved = F.expr("transform(places, place -> try_element_at(cells, place))")
-    rows = rows_of(moves, sheet_rows).join(moves, "report_id")
-    return rows.withColumn("cells", moved).drop("places")
+    return rearranged.drop("places"), rows.withColumn("cells", moved).drop("places")
 
 
 def _headers(

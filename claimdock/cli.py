@@ -4,30 +4,33 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.feeds import CLAIM_FEEDS, NEWEST_MAIL_WINS, SENDER_AND_TIME_DIFFER
 from claimdock.functions.replies import CHINESE, ENGLISH
+from claimdock.plans import archive
+from claimdock.plans.archive import INBOX, MAIL_ARCHIVE
+from claimdock.plans.delivery import deliver_mailbox
 from claimdock.plans.ingest import ingest_mailbox
 from claimdock.plans.load import Loader
 from claimdock.queries.catalog import QUERIES
 from claimdock.session import build_session
-from claimdock.sources.mail_folder import stream_mail_folder
+from claimdock.sources.database import ClaimTables, Database
 from claimdock.sources.store import Store, read_folders
 from claimdock.streaming.loads import ingest_mail_stream
 from claimdock.streaming.runner import stream_table
-from claimdock.tables import ALLOWLIST, LEDGER, MAILBOX, OUTBOX, QUARANTINE
+from claimdock.tables import ALLOWLIST, ERROR_PARTS, LEDGER, MAILBOX, OUTBOX, QUARANTINE, REFUSED_FILES
 
 RULES = {"sender-and-time-differ": SENDER_AND_TIME_DIFFER, "newest-mail-wins": NEWEST_MAIL_WINS}
 WORDINGS = {"zh": CHINESE, "en": ENGLISH}
-TABLES = {
-    table.name: table
-    for feed in CLAIM_FEEDS
-    for table in (feed.table, feed.staging_table, LEDGER, OUTBOX, QUARANTINE)
-}
+_SHARED = (LEDGER, OUTBOX, QUARANTINE, ERROR_PARTS, REFUSED_FILES, INBOX, MAIL_ARCHIVE)
+TABLES = {table.name: table for feed in CLAIM_FEEDS for table in (feed.table, feed.staging_table, *_SHARED)}
+GROWING_TABLES = {table.name: table for table in (LEDGER, OUTBOX, *(f.traced_table for f in CLAIM_FEEDS))}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,16 +42,45 @@ def ingest(options: argparse.Namespace) -> None:
     """Load the pending mail of an inbox into a store."""
     spark = build_session(options.master)
     store, allowlist = Store(spark, options.store), read_folders(spark, ALLOWLIST, [options.allowlist])
-    folder, table, load_time = options.mail_folder, options.mail_table, options.load_time
-    rule, wording = RULES[options.rule], WORDINGS[options.replies]
+    load_time, rule, wording = options.load_time, RULES[options.rule], WORDINGS[options.replies]
     if options.new_only:
-        mail = stream_mail_folder(spark, folder) if folder else stream_table(spark, MAILBOX, table)
-        version = ingest_mail_stream(mail, allowlist, store, Loader(load_time, rule=rule), wording)
+        inbox = options.mail_folder or stream_table(spark, MAILBOX, options.mail_table)
+        version = ingest_mail_stream(inbox, allowlist, store, Loader(load_time, rule=rule), wording)
     else:
-        inbox = folder or read_folders(spark, MAILBOX, [table])
+        inbox = _inbox(spark, options)
         version, outcomes = ingest_mailbox(inbox, allowlist, store, load_time, rule=rule, wording=wording)
-        outcomes.groupBy("feed", "status").count().orderBy("feed", "status").show()
+        _summarize(outcomes)
     print(f"{options.store} is at version {version.number}")
+    _warn_of_refused_files(store)
+
+
+def deliver(options: argparse.Namespace) -> None:
+    """Load the pending mail of an inbox into the claim tables of a database."""
+    spark = build_session(options.master)
+    store, allowlist = Store(spark, options.store), read_folders(spark, ALLOWLIST, [options.allowlist])
+    settings = json.loads(options.database_settings.read_text()) if options.database_settings else {}
+    names = {feed: getattr(options, f"{feed.name}_table") for feed in CLAIM_FEEDS}
+    tables = ClaimTables(spark, Database(options.database, **settings), names)
+    choices = options.load_time, RULES[options.rule], WORDINGS[options.replies]
+    _summarize(deliver_mailbox(_inbox(spark, options), allowlist, tables, store, *choices).outcomes)
+    _warn_of_refused_files(store)
+
+
+def receive(options: argparse.Namespace) -> None:
+    """Add new mail to a store's own inbox."""
+    store = Store(build_session(options.master), options.store)
+    archive.receive(store, _inbox(store.spark, options))
+    _warn_of_refused_files(store)
+
+
+def drain(options: argparse.Namespace) -> None:
+    """Load a store's own inbox, and move what is loaded to its archive."""
+    spark = build_session(options.master)
+    store, allowlist = Store(spark, options.store), read_folders(spark, ALLOWLIST, [options.allowlist])
+    choices = {"rule": RULES[options.rule], "wording": WORDINGS[options.replies]}
+    run = ingest_mailbox(store.latest().read(INBOX), allowlist, store, options.load_time, **choices)
+    archive.archive_loaded(store, options.load_time)
+    _summarize(run.outcomes)
 
 
 def adopt(options: argparse.Namespace) -> None:
@@ -58,7 +90,7 @@ def adopt(options: argparse.Namespace) -> None:
 
 def compact(options: argparse.Namespace) -> None:
     """Rewrite a table that many runs have added to into few files."""
-    Store(build_session(options.master), options.store).compact(TABLES[options.table])
+    Store(build_session(options.master), options.store).compact(GROWING_TABLES[options.table])
 
 
 def read(options: argparse.Namespace) -> None:
@@ -79,6 +111,19 @@ def queries(options: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _inbox(spark: SparkSession, options: argparse.Namespace) -> DataFrame | str:
+    return options.mail_folder or read_folders(spark, MAILBOX, [options.mail_table])
+
+
+def _summarize(outcomes: DataFrame) -> None:
+    outcomes.groupBy("feed", "status").count().orderBy("feed", "status").show()
+
+
+def _warn_of_refused_files(store: Store) -> None:
+    if count := store.latest().read(REFUSED_FILES).count():
+        print(f"{count} files were not taken as messages; read the table {REFUSED_FILES.name}")
+
+
 def _hand_over(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -90,28 +135,36 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimdock")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for command in (ingest, adopt, compact, read, query, queries):
+    for command in (ingest, deliver, receive, drain, adopt, compact, read, query, queries):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
-    for command in (ingest, adopt, compact, read):
+    for command in (ingest, deliver, receive, drain, adopt, compact, read):
         commands[command].add_argument("--store", required=True, help="the store's root folder")
     for command in (adopt, read):
         commands[command].add_argument("table", choices=TABLES)
     for command in (read, query):
         commands[command].add_argument("--output", help="a new folder for all rows, as Parquet")
 
-    inbox = commands[ingest].add_mutually_exclusive_group(required=True)
-    inbox.add_argument("--mail-folder", help="a folder tree of <message_id>.eml files")
-    inbox.add_argument("--mail-table", help="a Parquet table of raw messages")
-    option = commands[ingest].add_argument
-    option("--allowlist", required=True, help="a Parquet table of sender_key and reply_to")
-    option("--load-time", type=datetime.fromisoformat, default=datetime.now().replace(microsecond=0))
-    option("--rule", choices=RULES, default="sender-and-time-differ")
-    option("--replies", choices=WORDINGS, default="zh", help="the language of the replies")
-    option("--new-only", action="store_true", help="read only mail that arrived since the last run")
-
+    for command in (ingest, deliver, receive):
+        inbox = commands[command].add_mutually_exclusive_group(required=True)
+        inbox.add_argument("--mail-folder", help="a folder tree of <message_id>.eml files")
+        inbox.add_argument("--mail-table", help="a Parquet table of raw messages")
+    for command in (ingest, deliver, drain):
+        option = commands[command].add_argument
+        option("--allowlist", required=True, help="a Parquet table of sender_key and reply_to")
+        option("--load-time", type=datetime.fromisoformat, default=datetime.now().replace(microsecond=0))
+        option("--rule", choices=RULES, default="sender-and-time-differ")
+        option("--replies", choices=WORDINGS, default="zh", help="the language of the replies")
+
+    option = commands[deliver].add_argument
+    option("--database", required=True, help="a JDBC URL that all executors can reach")
+    option("--database-settings", type=Path, help="a JSON file with further fields of `Database`")
+    for feed in CLAIM_FEEDS:
+        option(f"--{feed.name.replace('_', '-')}-table", default=feed.table.name)
+
+    commands[ingest].add_argument("--new-only", action="store_true", help="do not retry earlier mail")
     commands[adopt].add_argument("path")
-    commands[compact].add_argument("table", choices=[LEDGER.name, OUTBOX.name])
+    commands[compact].add_argument("table", choices=GROWING_TABLES)
     commands[read].add_argument("--version", type=int, help="by default the newest")
     commands[query].add_argument("name", choices=QUERIES, metavar="name")
     commands[query].add_argument("--data", required=True, help="a folder of <table>.parquet")

@@ -15,6 +15,13 @@ class Status:
     LOADED = "loaded"
 
 
+class Refusal:
+    """Why a file of the inbox is not taken as a message."""
+
+    BAD_NAME = "bad_name"
+    REPEATED_ID = "repeated_id"
+
+
 class Fault:
     """Why a sheet row was rejected."""
 

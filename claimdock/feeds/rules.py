@@ -20,13 +20,12 @@ class Guard:
 
     `first_writers` gets an array of one key's versions in arrival order, and keeps at least those
     that can be the first to overwrite some row. If these are always few, even the history of a very
-    frequent key is replayed in parallel. By default all are kept, which is just as exact but needs
-    memory for a key's whole history.
+    frequent key is replayed in parallel. Without it, a history is walked one block after the other.
     """
 
     reads: tuple[str, ...]
     allows: Callable[[Column, Column], Column]
-    first_writers: Callable[[Column], Column] = lambda versions: versions
+    first_writers: Callable[[Column], Column] | None = None
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ AUDIT_COLUMNS = {
     "mail_time": TIME,
 }
 
-#: The sheet row that a table row holds, and what the last load that rewrote the table did to it.
+#: The sheet row that a table row holds, and what the load that stored the row did with it.
 TRACE_COLUMNS = {"report_id": "bigint", "row_idx": "bigint", "merge_action": "string"}
 
 _RESERVED = {*AUDIT_COLUMNS, *TRACE_COLUMNS, *QUARANTINE.names, *REPORTS.names, *SHEET_ROWS.names}
@@ -38,6 +38,8 @@ class Field:
     required: bool = False
     #: Reject rows whose text has more code points. Text is never cut.
     max_length: int | None = None
+    #: Also read amounts with commas between their digits, and dates typed as yyyy-MM-dd.
+    lenient: bool = False
 
     def __post_init__(self) -> None:
         if not _NAME.fullmatch(self.name) or self.name in _RESERVED:
@@ -75,6 +77,8 @@ class Feed:
     folder_by: str | None = None
     #: Rows need this many cells even if the fields take fewer.
     min_width: int = 0
+    #: Take the cells that a short row lacks as empty, instead of rejecting the row.
+    pads_short_rows: bool = False
 
     def __post_init__(self) -> None:
         types = self.types
@@ -100,6 +104,17 @@ class Feed:
         """How many cells a row needs. Further cells are ignored."""
         return max(self.min_width, *(field.position + 1 for field in self.fields))
 
+    @property
+    def reach(self) -> int:
+        """How many cells of a row its filter and its fields can look at."""
+        return max(self.width, self.row_filter.position + 1, self.label_position + 1)
+
+    @property
+    def deciding_columns(self) -> list[str]:
+        """The key and all that an update rule may read. Stored rows that agree in these share their fate."""
+        names = (*self.keys, self.latest_by, self.amount, "mail_sender", "mail_time")
+        return list(dict.fromkeys(filter(None, names)))
+
     @property
     def table(self) -> Table:
         return Table.of(f"{self.name}_claims", **self.types, **AUDIT_COLUMNS)
@@ -127,6 +142,11 @@ class Feed:
         )
         return replace(self, fields=tuple(limited))
 
+    def relaxed(self) -> Feed:
+        """This feed with lenient amounts and dates, and with short rows padded."""
+        fields = tuple(replace(field, lenient=field.type != TEXT) for field in self.fields)
+        return replace(self, fields=fields, pads_short_rows=True)
+
     def with_required_keys(self) -> Feed:
         """This feed, rejecting the rows with a blank key instead of inserting them."""
         fields = (replace(f, required=True) if f.name in self.keys else f for f in self.fields)

@@ -15,6 +15,10 @@ _ADJACENT_WORDS = re.compile(rf"({_WORD}(?:[ \t]*{_WORD})*)")
 _UNDECODABLE = (LookupError, ValueError, MessageError)
 
 
+class UnreadableMessage(Exception):
+    """The parts of a message cannot be told apart, for instance because they are nested too deeply."""
+
+
 class _UnfoldedHeaders(Compat32):
     """Hands out header values unfolded and trimmed, with their 8-bit bytes intact."""
 
@@ -31,8 +35,8 @@ def leaves(content: bytes) -> list[Message]:
     try:
         message = BytesParser(policy=_UnfoldedHeaders()).parsebytes(content)
         return [part for part in message.walk() if not part.is_multipart()]
-    except (RecursionError, TypeError, *_UNDECODABLE):
-        return []
+    except (RecursionError, TypeError, *_UNDECODABLE) as cause:
+        raise UnreadableMessage from cause
 
 
 def header_text(value: str | None, first_piece: bool = False) -> str | None:

@@ -43,32 +43,46 @@ def read_headers(heads: pa.Array) -> pa.Array:
 
 
 def attachment_rows(content: bytes) -> Iterator[tuple[tuple, int]]:
-    """One (file_name, payload), with nulls if nothing is attached."""
-    yield mime.first_attachment(content), 1
+    """One (file_name, payload), with nulls if no attachment can be found."""
+    try:
+        yield mime.first_attachment(content), 1
+    except mime.UnreadableMessage:
+        yield (None, None), 1
 
 
-def sheet_rows(content: bytes) -> Iterator[tuple[tuple, int]]:
-    """(file_name, status, row_idx, datemode, cells) for each sheet row, or one that says why not."""
-    name, payload = mime.first_attachment(content)
+def sheet_rows(content: bytes, reach: int | None = None) -> Iterator[tuple[tuple, int]]:
+    """(file_name, status, row_idx, datemode, cells) for each sheet row, or one that says why not.
+
+    With a `reach`, rows end after that many cells, and blank rows are left out unless they are the first.
+    """
+    try:
+        name, payload = mime.first_attachment(content)
+    except mime.UnreadableMessage:
+        yield (None, Status.OPEN_FAILED, None, None, None), 1
+        return
     if payload is None:
         yield (name, Status.NO_ATTACHMENT, None, None, None), 1
     elif (sheet := xlsx.first_sheet(payload)) is None:
         yield (name, Status.OPEN_FAILED, None, None, None), 1
-    elif not sheet.rows:
+    elif not sheet.height:
         yield (name, Status.EMPTY_SHEET, None, None, None), 1
     else:
-        width = sheet.width
-        for row_idx in range(sheet.height):
-            cells = [_EMPTY_CELL] * width
-            for position, cell in sheet.rows.get(row_idx, {}).items():
-                cells[position] = cell
+        width, expected = min(sheet.width, reach or sheet.width), 0
+        for row_idx, filled in sheet.rows:
+            for blank_idx in range(expected, min(row_idx, 1) if reach else row_idx):
+                yield (name, Status.OPENED, blank_idx, sheet.datemode, [_EMPTY_CELL] * width), width
+            cells = [filled.get(position, _EMPTY_CELL) for position in range(width)]
             yield (name, Status.OPENED, row_idx, sheet.datemode, cells), width
+            expected = row_idx + 1
 
 
 def passed_over_workbooks(content: bytes) -> Iterator[tuple[tuple, int]]:
     """(leaf_no, named, file_name, row_count) for each workbook but the first attachment."""
-    attachment_seen = False
-    for leaf_no, part in enumerate(mime.leaves(content)):
+    try:
+        leaves, attachment_seen = mime.leaves(content), False
+    except mime.UnreadableMessage:
+        return
+    for leaf_no, part in enumerate(leaves):
         name = mime.parameter(part, "name")
         named = name is not None
         if named and not attachment_seen:

@@ -31,6 +31,7 @@ SYSTEM_1904 = (date(1904, 1, 1), date(1904, 1, 2))
 
 _DAY = 86_400
 _DECIMAL_TEXT = literal(r"\A *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z")
+_DATE_TEXT = literal(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
 
 def at(position: int) -> str:
@@ -99,6 +100,20 @@ def as_date(cell: str, system: str) -> str:
                     THEN timestampadd(SECOND, {seconds}, {system}.day_zero) END"""
 
 
+def without_digit_commas(cell: str) -> str:
+    """The cell with the commas between the digits of its text left out, as in 1,234.50."""
+    text = f"regexp_replace({cell}.text, '(?<=[0-9]),(?=[0-9])', '')"
+    return f"named_struct('kind', {cell}.kind, 'num', {cell}.num, 'text', {text})"
+
+
+def as_typed_date(cell: str, system: str) -> str:
+    """Midnight of a day typed as yyyy-MM-dd, if it exists and the given `date_system` can number it."""
+    midnight = f"try_cast({cell}.text AS timestamp_ntz)"
+    return f"""CASE WHEN {text_of(cell)} RLIKE {_DATE_TEXT}
+                    AND timestampdiff(DAY, {system}.day_zero, {midnight}) >= {system}.start
+                    THEN {midnight} END"""
+
+
 def date_system(datemode: str) -> str:
     """The 1904 system if `datemode` is 1, else the 1900 system, as `as_date` needs it."""
 

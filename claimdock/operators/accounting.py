@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.feeds import Feed
@@ -16,7 +16,7 @@ from claimdock.runtime import union_all
 
 REPORT = ["report_id", "feed"]
 
-_ROWS_PER_PASSAGE = 4096
+_ROWS_PER_PART = 4096
 
 
 def report_feeds(reports: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -70,26 +70,16 @@ def account_for_rows(
     ).withColumn("summary", load_summary())
 
 
-def error_digests(rejects: DataFrame) -> DataFrame:
-    """Per report, `errors`: the label and the error code of each rejected row, in sheet order.
+def error_parts(rejects: DataFrame) -> DataFrame:
+    """The `ERROR_PARTS` of rejected rows: label and error code of each, for a bounded stretch of a sheet."""
+    line = f"concat(nvl(label, ''), {literal(LINE_BREAK)}, error_code) AS errors"
+    stretches = rejects.selectExpr(*REPORT, "row_idx", line, f"row_idx DIV {_ROWS_PER_PART} AS part")
+    return stretches.groupBy(*REPORT, "part").agg(F.count("*").alias("failed"), _lines_by("row_idx"))
 
-    The text of a report is one value, so its parts have to meet. Passages of neighbouring rows
-    are put together in parallel first, and only those finished texts are collected.
-    """
-    line_break = literal(LINE_BREAK)
-    joined = F.expr(
-        f"array_join(sort_array(collect_list(struct(place, errors))).errors, {line_break}) errors"
-    )
-    return (
-        rejects.selectExpr(
-            *REPORT, "row_idx AS place", f"concat(nvl(label, ''), {line_break}, error_code) errors"
-        )
-        .groupBy(*REPORT, F.expr(f"place DIV {_ROWS_PER_PASSAGE} AS passage"))
-        .agg(F.count("*").alias("failed"), joined)
-        .withColumnRenamed("passage", "place")
-        .groupBy(*REPORT)
-        .agg(F.sum("failed").alias("failed"), joined)
-    )
+
+def joined_errors(parts: DataFrame) -> DataFrame:
+    """Per report, the `errors` of all its parts as one text, for the places that hold just one."""
+    return parts.groupBy(*REPORT).agg(F.sum("failed").alias("failed"), _lines_by("part"))
 
 
 def add_up(keys: Sequence[str], *contributions: DataFrame) -> DataFrame:
@@ -99,6 +89,11 @@ def add_up(keys: Sequence[str], *contributions: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, sums))
 
 
+def _lines_by(order: str) -> Column:
+    texts = F.sort_array(F.collect_list(F.struct(order, "errors"))).errors
+    return F.array_join(texts, LINE_BREAK).alias("errors")
+
+
 def _verdicts(checked: DataFrame) -> DataFrame:
     return checked.selectExpr(
         *REPORT, "int(error_code IS NULL) AS imported", "int(error_code IS NOT NULL) AS failed"

@@ -59,17 +59,18 @@ def view_of_tables(tables: Mapping[Feed, DataFrame], *more: str) -> DataFrame:
     )
 
 
-def latest_per_key(staged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def latest_per_key(staged: DataFrame, feeds: Sequence[Feed], *more: str) -> DataFrame:
     """The view of each report's winning row per key, and the number of `candidates` it beat.
 
     A blank business date beats every date, otherwise the latest wins, and ties go to the topmost
     row. Null keys group together. This is an aggregation rather than a window, so a key that fills
     a huge report is reduced before the shuffle.
     """
-    rank = "struct(business_date IS NULL AS undated, business_date, ~row_idx AS height, amount)"
+    carried = ", ".join(["business_date", "amount", *more])
+    rank = f"struct(business_date IS NULL, business_date, ~row_idx AS height, struct({carried}) AS row)"
     return (
-        view_of_rows(staged, feeds)
+        view_of_rows(staged, feeds, *more)
         .groupBy("report_id", *CLAIM, "arrived_at", "mail_sender", "mail_time")
         .agg(F.expr(f"max({rank}) AS best"), F.expr("count(*) AS candidates"))
-        .selectExpr("* EXCEPT (best)", "~best.height AS row_idx", "best.business_date", "best.amount")
+        .selectExpr("* EXCEPT (best)", "~best.height AS row_idx", "best.row.*")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,21 +27,39 @@ IS_LOADED = f"status = '{Status.LOADED}'"
 ANSWERED = (Status.LOADED, Status.OPEN_FAILED, Status.EMPTY_SHEET)
 
 _FEW_PER_CORE = 2000
+#: Files with pending mail up to which the scan of a mailbox table is limited to them by name.
+_FEW_FILES = 10_000
 
 
 def pending(mail: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The messages that were never loaded. One load, for any feed, settles a message for good.
+    """The messages that were never loaded. One load, for any feed, settles a message for good."""
+    return unsettled(mail, ledger.where(IS_LOADED))
 
-    The ledger meets only the ids. Usually either few messages are pending or few are settled, and
-    that side is then broadcast, so the bytes of a large mailbox stay where they are. A few pending
-    messages tend to sit in the same files, and are dealt out to all cores.
+
+def unsettled(mail: DataFrame, settled: DataFrame) -> DataFrame:
+    """The messages whose id is not in `settled`. An id names one message, so a repeat of it is left out.
+
+    This is decided on the ids alone, and files that hold only settled mail are not read any further.
+    Usually either few messages are pending or few are settled, and that side is then broadcast, so the
+    bytes of a large mailbox stay where they are. A few pending messages are dealt out to all cores.
     """
-    loaded = ledger.where(IS_LOADED).selectExpr("message_id", "true AS loaded").distinct()
-    ids = materialize(mail.select("message_id").join(loaded, "message_id", "left"))
-    settled, due = ids.selectExpr("count(loaded)", "count_if(loaded IS NULL)").first()
-    side, how = ("loaded", "left_anti") if settled < due else ("loaded IS NULL", "left_semi")
-    fewer = broadcast_if_small(ids.where(side), min(settled, due) * BYTES_PER_ID)
-    found, cores = mail.join(fewer, "message_id", how), mail.sparkSession.sparkContext.defaultParallelism
+    file, known = _source_file(mail), settled.selectExpr("message_id", "true AS done").distinct()
+    ids = mail.groupBy("message_id").agg(F.count("*").alias("copies"), F.min(F.expr(file)).alias("file"))
+    ids = materialize(ids.join(known, "message_id", "left"))
+    done, due, repeated, files = ids.selectExpr(
+        "count(done)",
+        "count_if(done IS NULL)",
+        "any(done IS NULL AND copies > 1)",
+        f"slice(collect_set(IF(done, NULL, file)), 1, {_FEW_FILES + 1})",
+    ).first()
+    if done and not repeated and len(files) <= _FEW_FILES:
+        mail = mail.where(f"{file} IN ({', '.join(map(str, files)) or 'NULL'})")
+    side, how = ("done", "left_anti") if done < due else ("done IS NULL", "left_semi")
+    found = mail.join(broadcast_if_small(ids.where(side), min(done, due) * BYTES_PER_ID), "message_id", how)
+    if repeated:
+        first = F.min(F.struct(*found.drop("message_id").columns)).alias("first")
+        found = found.groupBy("message_id").agg(first).select("message_id", "first.*")
+    cores = mail.sparkSession.sparkContext.defaultParallelism
     return found.repartition(cores, "message_id") if due <= cores * _FEW_PER_CORE else found
 
 
@@ -84,3 +103,12 @@ def reply_messages(outbox: DataFrame, from_address: str) -> DataFrame:
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in headers.items())
     content = F.concat_ws(LINE_BREAK, *lines, F.lit(""), F.base64("body"), F.lit(""))
     return outbox.select(*ATTEMPT, "to_address", content.cast("binary").alias("content"))
+
+
+def _source_file(mail: DataFrame) -> str:
+    """SQL for a number that names each row's file. It is 0 for all if `mail` is not a scan of files."""
+    try:
+        mail.metadataColumn("_metadata")
+    except AnalysisException:
+        return "0"
+    return "xxhash64(_metadata.file_path)"

@@ -6,6 +6,7 @@ Every function takes a table with the raw bytes in `content` and keeps its other
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,14 +87,17 @@ def extract_attachments(mail: DataFrame) -> DataFrame:
     return _expand(mail, tasks.attachment_rows, "file_name string, payload binary")
 
 
-def read_workbooks(mail: DataFrame) -> DataFrame:
+def read_workbooks(mail: DataFrame, reach: int | None = None) -> DataFrame:
     """Replace `content` with the rows of the attachment's first sheet.
 
     A message whose `sheet_status` is not 'ok' gets a single row without cells. Attachments are cut
     out and opened in the same task, so their bytes are never shuffled or stored.
+
+    A load looks at no blank row and at no cell beyond its feeds' `reach`. If that is given, neither is
+    produced, so that one cell in a far corner does not turn into billions of empty ones.
     """
     added = f"file_name string, sheet_status string, row_idx bigint, datemode int, cells {CELLS}"
-    return _expand(mail, tasks.sheet_rows, added)
+    return _expand(mail, partial(tasks.sheet_rows, reach=reach), added)
 
 
 def passed_over_workbooks(mail: DataFrame) -> DataFrame:

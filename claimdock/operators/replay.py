@@ -12,23 +12,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdock.feeds import GreatestWins, UpdateRule
-from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW
-from claimdock.operators.skew import count_before, max_before, sum_after, sum_before, with_running
-from claimdock.operators.steps import ONE_MOVE, condensed_run, entry, trail
-from claimdock.runtime import broadcast_if_small, materialize, union_all
+from claimdock.feeds import Feed, GreatestWins, UpdateRule
+from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW, of_feed, view_columns
+from claimdock.operators.skew import attach, count_before, max_before, sum_after, sum_before, with_running
+from claimdock.operators.steps import ONE_MOVE, condensed_run, entry, outcome, trail
+from claimdock.runtime import broadcast_if_small, materialize, new_folder, spill, union_all
 from claimdock.session import REPLAY_BLOCK
 
 _PLACE = [*ARRIVAL, "row_idx"]
 #: Playing a run of fewer steps is cheaper than condensing it first.
 _SHORT_RUN = 8
+#: Blocks that a sequential replay takes in one pass over its keys, each pass being a Spark job.
+_BLOCKS_PER_PASS = 4
 #: What a move takes in memory apart from its key and its two copies of the sender.
 _BYTES_PER_MOVE = 256
 
 
 def start_replay(versions: DataFrame, rule: UpdateRule) -> Replay:
     """Replay `versions`: at most one row per report and complete key, in the claim view."""
-    return (RankedReplay if isinstance(rule, GreatestWins) else GuardedReplay)(versions, rule)
+    if isinstance(rule, GreatestWins):
+        return RankedReplay(versions, rule)
+    return (GuardedReplay if rule.first_writers else SequentialReplay)(versions, rule)
 
 
 class Replay(ABC):
@@ -38,10 +42,10 @@ class Replay(ABC):
         self._rule, self._spark = rule, versions.sparkSession
         stamped = versions.selectExpr(*CLAIM, f"struct({', '.join([*_PLACE, *rule.reads])}) stamp")
         self._stamp_type = stamped.schema["stamp"].dataType.simpleString()
-        self._longest, size = _measure(versions)
-        #: Each key's `history` in a few steps, to be joined with a table of any size. It is
-        #: broadcast if the versions measure small, so a small load never shuffles a large table.
-        self.summary = broadcast_if_small(self._summarize(stamped), size)
+        self._longest, self._size = _measure(versions)
+        #: Each key, with its `history` in a few steps where the rule allows that. It is broadcast if
+        #: the versions measure small, so a small load never shuffles a large table.
+        self.summary = broadcast_if_small(self._summarize(stamped), self._size)
 
     @abstractmethod
     def _summarize(self, stamped: DataFrame) -> DataFrame:
@@ -55,6 +59,15 @@ class Replay(ABC):
         the version that a new key ends with.
         """
 
+    def judge(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """Stored rows that `writes` has seen, with their `_outcome` and whether they were `_reported`."""
+        view = view_columns(feed)
+        histories = of_feed(self.summary, feed).selectExpr("key AS _key", "history AS _history")
+        result = outcome(self._rule, self.held_row(view), F.col("_history"))
+        joined = rows.join(histories, F.expr(f"{view['key']} = _key"), "left")
+        judged = joined.withColumns({"_reported": F.isnotnull("_key"), "_outcome": result})
+        return judged.drop("_key", "_history")
+
     def held_row(self, columns: Mapping[str, str] | None = None) -> Column:
         """A stored row as the replay sees it. `columns` has SQL for those under other names."""
         values = [*["NULL"] * len(_PLACE), *((columns or {}).get(n, n) for n in self._rule.reads)]
@@ -177,6 +190,72 @@ class GuardedReplay(Replay):
         )
 
 
+class SequentialReplay(Replay):
+    """Under an arbitrary guard no run can be condensed, so a history is walked block after block.
+
+    Only the held rows are carried from one block to the next, and those that have become equal are
+    walked as one. Memory is that of a block, and time grows in step with the longest history.
+    """
+
+    def _summarize(self, stamped: DataFrame) -> DataFrame:
+        self._block = _BLOCKS_PER_PASS * REPLAY_BLOCK.of(self._spark)
+        placed = with_running(stamped, CLAIM, ["stamp"], place=count_before(), later=sum_after(F.lit(1)))
+        runs = placed.groupBy(*CLAIM, F.expr(f"place DIV {self._block} AS block")).agg(
+            F.expr(f"sort_array(collect_list({ONE_MOVE})) AS run"), F.expr("min(later) = 0 AS finished")
+        )
+        self._runs = spill(runs, "block")
+        return self._runs.where("block = 0").select(*CLAIM)
+
+    def writes(self, stored: DataFrame) -> DataFrame:
+        starts = stored.select(*CLAIM, self.held_row().alias("start")).join(self.summary, CLAIM, "left_semi")
+        starts = starts.groupBy(*CLAIM, "start").count()
+        walkers = self._runs.where("block = 0").join(starts, CLAIM, "left")
+        walkers = spill(walkers.selectExpr(*CLAIM, "start", "start AS held", "nvl(count, 1) AS rows"))
+        folder = new_folder(self._spark, "replay")
+
+        def kept(rows: DataFrame, name: str, block: int) -> DataFrame:
+            rows.write.parquet(path := f"{folder}/{name}/block={block}")
+            return self._spark.read.schema(rows.schema).parquet(path)
+
+        for block in range(max(1, -(-self._longest // self._block))):
+            walks = kept(self._walk(walkers, block), "walks", block)
+            moved = attach(walkers, walks.drop("rows"), [*CLAIM, "held"])
+            moved = moved.selectExpr(*CLAIM, "start", "result AS held", "rows", "finished")
+            moved = kept(moved, "moves", block)
+            walkers = moved.where("NOT finished").drop("finished")
+
+        walks = self._spark.read.schema(walks.schema).parquet(f"{folder}/walks")
+        self._ends = self._spark.read.schema(moved.schema).parquet(f"{folder}/moves").where("finished")
+        written = walks.selectExpr("feed", "held", "rows", "posexplode(written) AS (turn, version)")
+        last = self._ends.where("start IS NULL").selectExpr("feed", "held AS version", "true AS new_row")
+        return (
+            union_all([written, last])
+            .groupBy("feed", "version.report_id", "version.row_idx")
+            .agg(
+                F.expr("sum(rows) AS rows_written"),
+                F.expr("any(held IS NULL AND turn = 0) AS inserted"),
+                F.expr("any(new_row IS TRUE) AS new_row"),
+            )
+        )
+
+    def judge(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        view = view_columns(feed)
+        ends = of_feed(self._ends, feed).selectExpr("key AS _key", "start AS _start", "held AS _outcome")
+        same = F.expr(f"{view['key']} = _key") & (self.held_row(view) == F.col("_start"))
+        judged = rows.join(ends, same, "left").withColumn("_reported", F.isnotnull("_key"))
+        return judged.drop("_key", "_start")
+
+    def _walk(self, walkers: DataFrame, block: int) -> DataFrame:
+        """For each distinct `held` row, the versions of one block that are `written`, and its `result`."""
+        states = walkers.groupBy(*CLAIM, "held").agg(F.sum("rows").alias("rows"))
+        runs = broadcast_if_small(self._runs.where(F.col("block") == block), self._size)
+        written = "filter(trail, (row, n) -> n > 0 AND NOT row.report_id <=> get(trail, n - 1).report_id)"
+        walked = states.join(runs, CLAIM).withColumn("trail", trail(self._rule))
+        return walked.selectExpr(
+            *CLAIM, "held", "rows", "finished", f"{written} AS written", "element_at(trail, -1) AS result"
+        )
+
+
 def _gather(steps: DataFrame, part: str) -> DataFrame:
     """Each key's steps per `part` as a `run`. Callers see to it that these are at most a block."""
     return steps.groupBy(*CLAIM, part).agg(F.expr("sort_array(collect_list(step)) AS run"))

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.operators.skew import attach, count_before, with_group_size, with_running
 from claimdock.runtime import materialize
 
+#: The size of a set and 128 bits of hash, by which equal sets are recognised.
+SET_FINGERPRINT = ["size", "low_bits", "high_bits"]
+
 _COPIES_PER_TILE = 256
 
 
@@ -34,19 +37,19 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     return _for_all_copies(_similar(compared, threshold).unionByName(equal), sets)
 
 
+def set_fingerprint(member: str) -> list[Column]:
+    """The aggregates that give the `SET_FINGERPRINT` of a group's distinct values of `member`."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2))
+    return [column.alias(name) for name, column in zip(SET_FINGERPRINT, (F.count("*"), *hashes))]
+
+
 def _with_originals(members: DataFrame, min_size: int) -> DataFrame:
     """Each set's `size`, the least id of the sets equal to it, and how many `copies` there are."""
-    fingerprint = ["size", "low_bits", "high_bits"]
-    sets = members.groupBy("set_id").agg(
-        F.expr("count(*) AS size"),
-        F.expr("bit_xor(xxhash64(1, member)) AS low_bits"),
-        F.expr("bit_xor(xxhash64(2, member)) AS high_bits"),
-    )
-    sets = sets.where(F.col("size") >= min_size)
-    groups = sets.groupBy(*fingerprint).agg(
+    sets = members.groupBy("set_id").agg(*set_fingerprint("member")).where(F.col("size") >= min_size)
+    groups = sets.groupBy(*SET_FINGERPRINT).agg(
         F.expr("min(set_id) AS original"), F.expr("count(*) AS copies")
     )
-    return attach(sets, groups, fingerprint).select("set_id", "size", "original", "copies")
+    return attach(sets, groups, SET_FINGERPRINT).select("set_id", "size", "original", "copies")
 
 
 def _similar(members: DataFrame, threshold: Fraction) -> DataFrame:

@@ -11,16 +11,8 @@ from pyspark.sql import functions as F
 from claimdock.codes import Action
 from claimdock.feeds import SENDER_AND_TIME_DIFFER, Feed, UpdateRule
 from claimdock.functions.times import wall_clock
-from claimdock.operators.claims import (
-    COMPLETE_KEY,
-    SHEET_ROW,
-    latest_per_key,
-    of_feed,
-    view_columns,
-    view_of_tables,
-)
+from claimdock.operators.claims import COMPLETE_KEY, SHEET_ROW, latest_per_key, of_feed, view_of_tables
 from claimdock.operators.replay import start_replay
-from claimdock.operators.steps import outcome
 from claimdock.runtime import materialize, union_all
 
 _OVERWRITTEN = "(_outcome.report_id IS NOT NULL)"
@@ -75,18 +67,25 @@ class Upsert:
 
     def overwritten(self, feed: Feed) -> DataFrame:
         """The stored rows that are overwritten, as they were before."""
-        return self._judged(feed).where(_OVERWRITTEN).drop("_key", "_history", "_outcome")
+        return self._judged(feed).where(_OVERWRITTEN).drop("_reported", "_outcome")
+
+    def with_last_writer(self, feed: Feed, stored: DataFrame, name: str) -> DataFrame:
+        """Add to stored rows the (report_id, row_idx) that they hold in the end, or null if they stay."""
+        writer = F.expr(f"IF({_OVERWRITTEN}, struct(_outcome.report_id, _outcome.row_idx), NULL)")
+        return self._replay.judge(stored, feed).withColumn(name, writer).drop("_reported", "_outcome")
 
     def written(self, feed: Feed) -> DataFrame:
         """The inserted and overwritten rows in their final state, without the load time.
 
-        Overwriting replaces every value, even with null, except `create_time`.
+        Overwriting replaces every value, even with null, except `create_time`. `was` has the feed's
+        `deciding_columns` as they were before, and is null in an inserted row.
         """
         source = ["report_id", "row_idx"]
-        updated = self._judged(feed).where(_OVERWRITTEN).select("_outcome.*", "create_time")
+        was = F.struct(*feed.deciding_columns).alias("was")
+        updated = self._judged(feed).where(_OVERWRITTEN).select("_outcome.*", "create_time", was)
         inserted = of_feed(self.writes, feed).where("new_row")
         pointers = [
-            updated.selectExpr(*source, "create_time", f"'{Action.UPDATED}' AS merge_action"),
+            updated.selectExpr(*source, "create_time", "was", f"'{Action.UPDATED}' AS merge_action"),
             inserted.selectExpr(*source, f"'{Action.INSERTED}' AS merge_action"),
         ]
         values = of_feed(self._staged, feed).select(*source, *feed.types, "mail_sender", "mail_time")
@@ -100,16 +99,11 @@ class Upsert:
 
     def table(self, feed: Feed, load_time: datetime) -> DataFrame:
         """The feed's whole table after a load at `load_time`, with the trace columns."""
-        action = f"IF(_history IS NULL, '{Action.UNTOUCHED}', '{Action.SKIPPED}')"
+        action = f"IF(_reported, '{Action.SKIPPED}', '{Action.UNTOUCHED}')"
         kept = self._judged(feed).where(f"NOT {_OVERWRITTEN}").withColumn("merge_action", F.expr(action))
         return feed.traced_table.conform(union_all([kept, self.changes(feed, load_time)]))
 
     def _judged(self, feed: Feed) -> DataFrame:
-        """Stored rows with their key's `_history` in this upsert, if any, and their `_outcome`."""
         if feed not in self._judgements:
-            view, replay = view_columns(feed), self._replay
-            histories = of_feed(replay.summary, feed).selectExpr("key _key", "history _history")
-            rows = self._stored[feed].join(histories, F.expr(f"{view['key']} = _key"), "left")
-            result = outcome(self._rule, replay.held_row(view), F.col("_history"))
-            self._judgements[feed] = rows.withColumn("_outcome", result)
+            self._judgements[feed] = self._replay.judge(self._stored[feed], feed)
         return self._judgements[feed]

@@ -15,9 +15,10 @@ from claimdock.feeds import AMOUNT, DATE, TEXT, Feed, Field
 from claimdock.functions import cells
 from claimdock.functions.sql import literal, switch
 from claimdock.functions.times import wall_clock
-from claimdock.runtime import BYTES_PER_ID
+from claimdock.runtime import BYTES_PER_ID, broadcast_if_small
 from claimdock.session import BROADCAST_BYTES
 
+_HEAD = ["report_id", "feed", "arrived_at", "mail_sender", "mail_time"]
 _CHECK_STRUCTS = "array<struct<code:string,name:string,position:int,complaint:string,filled:boolean>>"
 
 
@@ -43,8 +44,20 @@ def check_reports(reports: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Fee
     Rows are typed before they meet their report, so raw cells are never shuffled, and filtered
     rows and unused columns are gone by then. Rows without a report drop out.
     """
-    heads = reports.select("report_id", "feed", "arrived_at", "mail_sender", "mail_time")
-    return check_rows(sheet_rows, feeds).join(assign_feeds(heads, feeds), ["report_id", "feed"])
+    return check_rows(sheet_rows, feeds).join(assign_feeds(reports.select(*_HEAD), feeds), _HEAD[:2])
+
+
+def check_due(due: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """`check_reports` for reports that have their feeds assigned, and may be few in a large archive.
+
+    The range of their ids reaches the Parquet scan. If they measure small, other reports' rows are
+    dropped before they are converted; otherwise afterwards, so that raw cells need no shuffle.
+    """
+    heads = due.select(*_HEAD)
+    rows, size = _in_range(heads, sheet_rows, f"{4 * BYTES_PER_ID} + octet_length(nvl(mail_sender, ''))")
+    if size <= BROADCAST_BYTES.of(due.sparkSession):
+        rows = rows.join(F.broadcast(heads), "report_id", "left_semi")
+    return check_rows(rows, feeds).join(broadcast_if_small(heads, size), _HEAD[:2])
 
 
 def check_rows(sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -88,18 +101,14 @@ def assign_feeds(reports: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return for_each_feed(reports, {f: f"feed = {literal(f.reads or f.name)}" for f in feeds})
 
 
-def rows_of(reports: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Cut a large `sheet_rows` down to about those of a few `reports`, before any is converted.
+def rows_of(reports: DataFrame, sheet_rows: DataFrame, row_bytes: str = str(BYTES_PER_ID)) -> DataFrame:
+    """The sheet rows of `reports`, each with its report's other columns.
 
-    The range of the ids reaches the Parquet scan. The ids themselves are broadcast if a count shows
-    that they are few; otherwise other reports' rows remain until `check_reports` drops them.
+    The range of the ids reaches the Parquet scan. The reports are broadcast if they measure small by
+    the SQL expression `row_bytes`.
     """
-    ids = reports.select("report_id")
-    count, low, high = ids.agg(F.count("*"), F.min("report_id"), F.max("report_id")).first()
-    in_range = sheet_rows.where(F.col("report_id").between(low, high))
-    if count * BYTES_PER_ID > BROADCAST_BYTES.of(reports.sparkSession):
-        return in_range
-    return in_range.join(F.broadcast(ids), "report_id", "left_semi")
+    rows, size = _in_range(reports, sheet_rows, row_bytes)
+    return rows.join(broadcast_if_small(reports, size), "report_id")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -116,6 +125,12 @@ def with_load_time(rows: DataFrame, load_time: datetime) -> DataFrame:
     return rows.withColumns({"create_time": stamp, "update_time": stamp})
 
 
+def _in_range(reports: DataFrame, sheet_rows: DataFrame, row_bytes: str) -> tuple[DataFrame, int]:
+    """The sheet rows between the least and the greatest id of `reports`, and the bytes that these take."""
+    size, low, high = reports.selectExpr(f"sum({row_bytes})", "min(report_id)", "max(report_id)").first()
+    return sheet_rows.where(F.col("report_id").between(low, high)), size or 0
+
+
 def _conversions(feeds: Sequence[Feed]) -> dict[str, dict[str, str]]:
     """The SQL that fills each field, by its name and feed.
 
@@ -133,8 +148,11 @@ def _conversions(feeds: Sequence[Feed]) -> dict[str, dict[str, str]]:
             cell = cells.at(field.position)
             if field.type == TEXT:
                 sql = (cells.as_key if field.strip else cells.as_text)(cell, digits[field])
+            elif field.type == AMOUNT:
+                sql = cells.as_amount(cells.without_digit_commas(cell) if field.lenient else cell)
             else:
-                sql = cells.as_date(cell, "_dates") if field.type == DATE else cells.as_amount(cell)
+                sql = cells.as_date(cell, "_dates")
+                sql = f"coalesce({sql}, {cells.as_typed_date(cell, '_dates')})" if field.lenient else sql
             conversions[field.name][feed.name] = sql
     return conversions
 
@@ -177,7 +195,7 @@ def _check_list(feed: Feed) -> str:
 
 def _verdict(feeds: Sequence[Feed]) -> str:
     """The struct that says why a row is rejected, or null if it is accepted."""
-    width = _per_feed(feeds, lambda feed: str(feed.width))
+    width = _per_feed(feeds, lambda feed: str(0 if feed.pads_short_rows else feed.width))
     short = f"size(cells) < {width}"
     is_filled = f"({cells.is_filled('get(cells, check.position)')} IS TRUE)"
     broken = f"""filter(transform(_suspects, n -> ({_per_feed(feeds, _check_list)})[n]),

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.feeds import CLAIM_FEEDS, SENDER_AND_TIME_DIFFER, Feed, UpdateRule
-from claimdock.operators.accounting import load_counts
+from claimdock.operators.accounting import REPORT, load_counts
 from claimdock.operators.upsert import Upsert
-from claimdock.operators.validation import accepted, assign_feeds, check_reports, with_load_time
+from claimdock.operators.validation import accepted, assign_feeds, check_due, with_load_time
 from claimdock.runtime import concurrently
 from claimdock.sources.files import Folder
 from claimdock.sources.store import Draft, Store, Version, part_folders, read_folders
@@ -34,20 +34,22 @@ class Loader:
     def load(self, store: Store, reports: DataFrame, sheet_rows: DataFrame) -> Version:
         """Apply the `unloaded` reports in arrival order, and publish the outcome as one version."""
         draft = store.draft()
-        reports = self.unloaded(draft.base, reports)
-        self.apply(draft, reports, check_reports(reports, sheet_rows, self.feeds))
+        due = self.unloaded(draft.base, reports)
+        self.apply(draft, due, check_due(due, sheet_rows, self.feeds))
         return draft.commit()
 
     def unloaded(self, version: Version, reports: DataFrame) -> DataFrame:
-        """The reports that `version` has not had yet. Loading one twice would repeat its blank keys."""
-        loads = version.read(REPORT_LOADS).where(F.col("feed").isin([feed.name for feed in self.feeds]))
-        return reports.join(loads, "report_id", "left_anti")
+        """Each report with every `feed` that reads it and has not had it yet in `version`.
 
-    def apply(self, draft: Draft, reports: DataFrame, checked: DataFrame) -> Upsert:
-        """Write staging, quarantine, the feeds' tables and the counts per report into `draft`."""
+        So a feed that is added later catches up, and no feed gets the blank keys of a report twice.
+        """
+        return assign_feeds(reports, self.feeds).join(version.read(REPORT_LOADS), REPORT, "left_anti")
+
+    def apply(self, draft: Draft, due: DataFrame, checked: DataFrame) -> Upsert:
+        """Write staging, quarantine, the feeds' tables and the counts of `unloaded` reports into `draft`."""
         checked = self.stage(draft, checked)
         upsert = self.decide(draft.base, accepted(checked))
-        counts = load_counts(assign_feeds(reports, self.feeds), checked, upsert)
+        counts = load_counts(due, checked, upsert)
         writes = [partial(self.write_tables, draft, upsert), partial(draft.append, REPORT_LOADS, counts)]
         concurrently(draft.spark, writes)
         return upsert
@@ -68,27 +70,31 @@ class Loader:
 
     def decide(self, version: Version, staged: DataFrame) -> Upsert:
         """Work out what accepted rows do to the tables of `version`, without writing them."""
-        return Upsert(staged, {feed: version.read(feed.traced_table) for feed in self.feeds}, self.rule)
-
-    def write_tables(self, draft: Draft, upsert: Upsert, even_unreported: bool = False) -> None:
-        """Replace the feeds' tables with what `upsert` makes of them.
+        stored = {feed: version.read_to_amend(feed.traced_table) for feed in self.feeds}
+        return Upsert(staged, stored, self.rule)
 
-        An existing table for which no row was reported is carried over, unless `even_unreported`.
-        """
+    def write_tables(self, draft: Draft, upsert: Upsert) -> None:
+        """Write the rows that an upsert from `decide` inserts or overwrites, and leave all others alone."""
 
         def write(feed: Feed) -> None:
-            rows, part = upsert.table(feed, self.load_time), None
-            if feed.folder_by:
-                # Cell text makes a poor folder name: it may be too long or unfit for a file system.
-                part = F.concat(F.lit(f"{feed.folder_by}-"), F.sha2(feed.folder_by, 256))
-                rows = rows.hint("rebalance", feed.folder_by)
-            draft.link(feed.table, [draft.write(feed.traced_table, rows, part).path])
-
-        reported = upsert.winners.agg(F.collect_set("feed")).first()[0]
-        idle = [f for f in self.feeds if f.name not in reported and draft.base.has(f.table)]
-        due = (feed for feed in self.feeds if even_unreported or feed not in idle)
+            if draft.base.has(feed.table) and not feed.folder_by:
+                draft.amend(feed.traced_table, upsert.overwritten(feed), upsert.changes(feed, self.load_time))
+            else:
+                self.replace_table(draft, feed, upsert)
+
+        changed = upsert.writes.agg(F.collect_set("feed")).first()[0]
+        due = (feed for feed in self.feeds if feed.name in changed or not draft.base.has(feed.table))
         concurrently(draft.spark, [partial(write, feed) for feed in due])
 
+    def replace_table(self, draft: Draft, feed: Feed, upsert: Upsert) -> None:
+        """Write the feed's whole table as `upsert` leaves it, in a folder per value of its `folder_by`."""
+        rows, part = upsert.table(feed, self.load_time), None
+        if feed.folder_by:
+            # Cell text makes a poor folder name: it may be too long or unfit for a file system.
+            part = F.concat(F.lit(f"{feed.folder_by}-"), F.sha2(feed.folder_by, 256))
+            rows = rows.hint("rebalance", feed.folder_by)
+        draft.link(feed.table, [draft.write(feed.traced_table, rows, part).path])
+
 
 def read_own_folder(version: Version, feed: Feed, value: str) -> DataFrame:
     """The table of one value of the feed's `folder_by`, such as one branch, and nothing else."""

@@ -3,30 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.feeds import Feed
+from claimdock.functions.sql import switch
 from claimdock.operators.claims import ARRIVAL, CLAIM, COMPLETE_KEY
 from claimdock.operators.mail import with_reply_address
 from claimdock.operators.upsert import Upsert
-from claimdock.operators.validation import accepted, check_reports
+from claimdock.operators.validation import accepted, check_due, check_reports
 from claimdock.plans.load import Loader
 from claimdock.runtime import concurrently, materialize
-from claimdock.sources.store import Store, Version
+from claimdock.sources.store import Store
 
 
-def load_next_reports(
-    store: Store, loader: Loader, reports: DataFrame, sheet_rows: DataFrame
-) -> Version:
+def load_next_reports(store: Store, loader: Loader, reports: DataFrame, sheet_rows: DataFrame) -> Upsert:
     """Load, for each feed, only the first report that is still due and has an accepted row."""
-    reports = loader.unloaded(store.latest(), reports)
-    usable = accepted(check_reports(reports, sheet_rows, [feed.brief() for feed in loader.feeds]))
-    first = usable.groupBy("feed").agg(F.min(F.struct(*ARRIVAL))["report_id"].alias("report_id"))
-    is_next = F.col("report_id").isin([row.report_id for row in first.take(len(loader.feeds))])
-    return loader.load(store, reports.where(is_next), sheet_rows.where(is_next))
+    draft = store.draft()
+    due = _first_usable(loader.unloaded(draft.base, reports), sheet_rows, loader.feeds)
+    upsert = loader.apply(draft, due, check_due(due, sheet_rows, loader.feeds))
+    draft.commit()
+    return upsert
 
 
 def back_out_senders(
@@ -44,7 +44,7 @@ def back_out_senders(
         store.spark, [partial(Upsert, rows, empty, loader.rule) for rows in (staged, listed)]
     )
     draft = store.draft()
-    loader.write_tables(draft, new, even_unreported=True)
+    concurrently(store.spark, [partial(loader.replace_table, draft, feed, new) for feed in loader.feeds])
     draft.commit()
 
     def rows_of(upsert: Upsert, side: str) -> DataFrame:
@@ -87,6 +87,22 @@ def compact_unkeyed(
     return dict(zip(feeds, survivors))
 
 
+def _first_usable(due: DataFrame, sheet_rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Each feed's first report with an accepted row, searched in ever longer spans of arrival time."""
+    bounds = F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    arrivals = due.groupBy("feed").agg(*bounds).take(len(feeds))
+    found, span = dict.fromkeys((feed.name for feed in feeds), "NULL"), timedelta(days=1)
+    while arrivals:
+        ends = {feed: f"TIMESTAMP_NTZ '{first + min(span, last - first)}'" for feed, first, last in arrivals}
+        early = due.where(f"arrived_at <= {switch('feed', dict.fromkeys(found, 'NULL') | ends)}")
+        usable = accepted(check_due(early, sheet_rows, [feed.brief() for feed in feeds]))
+        firsts = dict(usable.groupBy("feed").agg(F.min(F.struct(*ARRIVAL))["report_id"]).take(len(feeds)))
+        found |= {feed: str(report_id) for feed, report_id in firsts.items()}
+        arrivals = [row for row in arrivals if row.feed not in firsts and row.last - row.first > span]
+        span *= 8
+    return due.where(f"report_id = {switch('feed', found)}")
+
+
 def _freshest_copies(rows: DataFrame, same: Sequence[str]) -> DataFrame:
     """Of rows equal in `same`, the one loaded last; further ties fall to fixed rules, nulls last."""
     rank = """struct(

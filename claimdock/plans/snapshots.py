@@ -11,7 +11,7 @@ from claimdock.feeds import Feed
 from claimdock.functions.money import total_or_zero
 from claimdock.functions.times import quarter_of
 from claimdock.operators.claims import view_columns
-from claimdock.operators.validation import assign_feeds, check_reports
+from claimdock.operators.validation import check_due
 from claimdock.plans.load import Loader
 from claimdock.runtime import spill, union_all
 from claimdock.sources.store import Store
@@ -20,21 +20,19 @@ from claimdock.sources.store import Store
 def publish_by_quarter(
     store: Store, loader: Loader, reports: DataFrame, sheet_rows: DataFrame
 ) -> None:
-    """Publish one version per calendar quarter in which a report arrived, oldest first.
+    """Publish one version per calendar quarter in which an unloaded report arrived, oldest first.
 
-    Quarters up to the store's last published one are left out, so a stopped run can be repeated.
-    The sheets are validated once, and each quarter then reads only its own partition.
+    A stopped run can be repeated, and reports that come later in a published quarter make a further
+    version of it. The sheets are validated once, and each quarter then reads only its own partition.
     """
     quarter = quarter_of("arrived_at").cast("string").alias("arrival_quarter")
-    checked = check_reports(reports, sheet_rows, loader.feeds).select("*", quarter)
-    checked = spill(checked, "arrival_quarter")
+    due = loader.unloaded(store.latest(), reports)
+    checked = spill(check_due(due, sheet_rows, loader.feeds).select("*", quarter), "arrival_quarter")
 
-    published = store.latest().notes.get("quarter", "")
-    due = assign_feeds(reports, loader.feeds).where(quarter > published)
     for current in sorted(due.agg(F.collect_set(quarter)).first()[0]):
         draft = store.draft()
         rows = checked.where(F.col("arrival_quarter") == current).drop("arrival_quarter")
-        loader.apply(draft, reports.where(quarter == current), rows)
+        loader.apply(draft, due.where(quarter == current), rows)
         draft.notes["quarter"] = current
         draft.commit()
 

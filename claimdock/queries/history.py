@@ -6,12 +6,24 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimdock.analytics import history
 from claimdock.feeds import BRIEF_FEEDS, CLAIM_FEEDS, Feed
+from claimdock.functions.times import wall_clock
 from claimdock.operators.claims import view_of_tables
 from claimdock.operators.upsert import Upsert
-from claimdock.queries.common import CLAIM_ROW, LOAD_TIME, MAIL_STAMP, accepted_rows, with_named_key
+from claimdock.operators.validation import accepted, check_reports
+from claimdock.plans.load import Loader
+from claimdock.queries.common import (
+    AUDIT,
+    CLAIM_ROW,
+    CLAIM_TABLES,
+    LOAD_TIME,
+    MAIL_STAMP,
+    accepted_rows,
+    with_named_key,
+)
 from claimdock.runtime import concurrently, materialize
 from claimdock.sources.dataset import Dataset
 
@@ -34,12 +46,19 @@ def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_named_key(view_of_tables(dict(zip(CLAIM_FEEDS, tables)), *more), *_SOURCE)
 
 
-def claims_as_of(
-    spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1)
-) -> DataFrame:
-    """The rows with a complete key as they stood at `time`, to restate a closed period."""
-    rows = history.as_of(_versions(spark, data_dir), time)
-    return rows.selectExpr(*_SOURCE, *CLAIM_ROW, "version_no", "valid_to IS NOT NULL revised_since")
+def claims_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Write both claim tables as they stood at `time`, and tell which rows were revised since.
+
+    They are the stored tables, loaded at `time` with the reports that had arrived by then.
+    """
+    data = Dataset(spark, data_dir)
+    (reports, sheet_rows), arrived = data.archive(), F.col("arrived_at") <= wall_clock(time)
+    version = Loader(time).load(data.new_store(*CLAIM_TABLES), reports.where(arrived), sheet_rows)
+    tables = {feed: version.read(feed.traced_table) for feed in BRIEF_FEEDS}
+    later = Upsert(accepted(check_reports(reports.where(~arrived), sheet_rows, BRIEF_FEEDS)), tables)
+    marked = {feed: later.with_last_writer(feed, rows, "reviser") for feed, rows in tables.items()}
+    rows = view_of_tables(marked, *AUDIT, *_SOURCE, "reviser IS NOT NULL AS revised_since")
+    return rows.selectExpr(*CLAIM_ROW, *AUDIT, *_SOURCE, "revised_since")
 
 
 def claim_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

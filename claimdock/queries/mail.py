@@ -12,7 +12,7 @@ from claimdock.codes import Status
 from claimdock.feeds import CLAIM_FEEDS, EX_GRATIA, TOTAL_LOSS
 from claimdock.operators import mail
 from claimdock.plans import ingest
-from claimdock.queries.common import LOAD_TIME
+from claimdock.queries.common import CLAIM_TABLES, LOAD_TIME
 from claimdock.runtime import spread
 from claimdock.sources.dataset import Dataset
 from claimdock.tables import ALLOWLIST, ATTACHMENTS, LEDGER, MAILBOX, OUTBOX
@@ -22,28 +22,28 @@ OUTCOME = ["message_id", "feed", "status", "imported", "failed", "merged"]
 
 def ingest_mailbox(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Load all pending mail, and tell what happened to each message."""
-    return _ingest(spark, data_dir, load_time, *CLAIM_FEEDS).outcomes.select(*OUTCOME)
+    return _ingest(spark, data_dir, load_time).outcomes.select(*OUTCOME)
 
 
 def mailbox_to_total_loss(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The total-loss table after all pending mail has been loaded."""
-    return _ingest(spark, data_dir, load_time, TOTAL_LOSS).version.read(TOTAL_LOSS.table)
+    return _ingest(spark, data_dir, load_time).version.read(TOTAL_LOSS.table)
 
 
 def mailbox_to_ex_gratia(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The ex-gratia table after all pending mail has been loaded."""
-    return _ingest(spark, data_dir, load_time, EX_GRATIA).version.read(EX_GRATIA.table)
+    return _ingest(spark, data_dir, load_time).version.read(EX_GRATIA.table)
 
 
 def mailbox_to_receipts(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The replies that loading all pending mail puts into the outbox."""
-    return _ingest(spark, data_dir, load_time, *CLAIM_FEEDS).version.read(OUTBOX).drop("run_at")
+    return _ingest(spark, data_dir, load_time).version.read(OUTBOX).drop("run_at")
 
 
 def parse_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def _mailbox(data: Dataset) -> DataFrame:
     return spread(data.read(MAILBOX))
 
 
-def _ingest(spark: SparkSession, data_dir: str, load_time: datetime, *feeds: Feed) -> ingest.MailRun:
+def _ingest(spark: SparkSession, data_dir: str, load_time: datetime) -> ingest.MailRun:
+    """Always with both feeds: a message is settled for all of them once any has loaded it."""
     data = Dataset(spark, data_dir)
-    store = data.new_store(LEDGER, *(feed.table for feed in feeds))
-    return ingest.ingest_mailbox(data.read(MAILBOX), data.read(ALLOWLIST), store, load_time, feeds)
+    store = data.new_store(LEDGER, *CLAIM_TABLES)
+    return ingest.ingest_mailbox(data.read(MAILBOX), data.read(ALLOWLIST), store, load_time)

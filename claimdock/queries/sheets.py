@@ -7,16 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdock.analytics import layouts, profiles, sheets
+from claimdock.analytics import copies, layouts, profiles, sheets
 from claimdock.feeds import BRIEF_FEEDS, CLAIM_FEEDS, EX_GRATIA, TOTAL_LOSS, Feed
 from claimdock.operators import claims
-from claimdock.operators.accounting import error_digests
+from claimdock.operators.accounting import REPORT, error_parts, joined_errors
 from claimdock.operators.validation import check_reports, rejected
 from claimdock.plans.load import Loader
 from claimdock.queries.common import CLAIM_ROW, LOAD_TIME, accepted_rows, with_named_key
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.store import Version
-from claimdock.tables import QUARANTINE
+from claimdock.tables import ERROR_PARTS, QUARANTINE, REPORTS
 
 
 def convert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +49,9 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's rejected rows as one text for the reply to its sender."""
-    return error_digests(rejected(_checked(Dataset(spark, data_dir))))
+    """Store each report's rejected rows as numbered texts, and join these for the reply to its sender."""
+    data = Dataset(spark, data_dir)
+    return joined_errors(data.new_store().save(ERROR_PARTS, error_parts(rejected(_checked(data)))))
 
 
 def reject_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +76,20 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.drift(*Dataset(spark, data_dir).archive(), CLAIM_FEEDS)
 
 
-def realign_drifted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims in sheets with rearranged columns, read by column title instead of position."""
-    reports, sheet_rows = Dataset(spark, data_dir).archive()
-    checked = check_reports(reports, layouts.realign(reports, sheet_rows, CLAIM_FEEDS), BRIEF_FEEDS)
-    rows = claims.view_of_rows(checked, BRIEF_FEEDS, "error_code")
-    return rows.selectExpr("report_id", "row_idx", *CLAIM_ROW, "error_code")
+def realign_drifted_reports(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Stage the claims of sheets with rearranged columns, read by column title instead of position.
+
+    Each such report has a verdict, and a row for each recovered sheet row, or one of nulls if it has none.
+    """
+    data = Dataset(spark, data_dir)
+    reports, sheet_rows = data.archive()
+    verdicts, realigned = layouts.realign(reports, sheet_rows, CLAIM_FEEDS)
+    draft = data.new_store().draft()
+    checked = Loader(load_time).stage(draft, check_reports(reports, realigned, CLAIM_FEEDS))
+    draft.commit()
+    rows = verdicts.join(claims.view_of_rows(checked, CLAIM_FEEDS, "error_code"), REPORT, "left")
+    verdict = "IF(verdict = 'realigned' AND row_idx IS NULL, 'no_data_rows', verdict) AS verdict"
+    return rows.selectExpr("report_id", verdict, "row_idx", *CLAIM_ROW, "error_code")
 
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +124,12 @@ def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.near_duplicate_reports(_claim_view(spark, data_dir))
 
 
+def first_report_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each report the first one with the very same claims, and how many of them it corrects."""
+    reports = Dataset(spark, data_dir).read(REPORTS)
+    return copies.first_copies(reports, accepted_rows(spark, data_dir, CLAIM_FEEDS), CLAIM_FEEDS)
+
+
 def _stage(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], load_time: datetime
 ) -> Version:

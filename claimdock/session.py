@@ -20,11 +20,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A batch for Python is held several times over outside the heap, and work on it takes more still.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-    # The ledger monitors never expire their state, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -5,6 +5,9 @@ folders of every table. Readers go through these lists only, so they never see a
 half way, and the claim tables, the ledger and the outbox cannot get out of step. Nothing is
 overwritten or removed, so earlier versions stay readable.
 
+A run that changes a few rows of a large table writes just those. It lists the rows that they replace
+in a small second table, which readers subtract.
+
 A store has one writer at a time. A second one fails at its commit where the file system's rename
 is atomic, as on HDFS.
 """
@@ -16,11 +19,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimdock.runtime import union_all
+from claimdock.runtime import concurrently, union_all
+from claimdock.session import BROADCAST_BYTES
 from claimdock.sources.files import Folder
 from claimdock.tables import Table
 
@@ -28,6 +34,11 @@ _PART = "_part"
 #: Stands for the root in the lists, so that a store can be copied or moved.
 _INSIDE = "./"
 
+#: A row's file and its place there. The store's root is no part of it, for the same reason.
+_ADDRESS, _ADDRESS_TYPE = "_address", "struct<file:bigint,place:bigint>"
+_ADDRESS_SQL = "(xxhash64(substring_index(_metadata.file_path, '/tables/', -1)), _metadata.row_index)"
+_BYTES_PER_ADDRESS = 64
+
 
 @dataclass(frozen=True)
 class Version:
@@ -44,8 +55,18 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema. One that was never written is empty."""
+        if self.has(_outdated(table)):
+            return self.read_to_amend(table).drop(_ADDRESS)
         return read_folders(self.spark, table, self.folders.get(table.name, ()))
 
+    def read_to_amend(self, table: Table) -> DataFrame:
+        """The table with one more column, by which `Draft.amend` knows each row."""
+        rows = read_folders(self.spark, table, self.folders.get(table.name, ()), addressed=True)
+        if not self.has(_outdated(table)):
+            return rows
+        # `Draft.amend` has counted these, and never lets them outgrow a broadcast.
+        return rows.join(F.broadcast(self.read(_outdated(table))), _ADDRESS, "left_anti")
+
 
 class Store:
     """The numbered versions of a set of tables under one root folder."""
@@ -91,7 +112,7 @@ class Store:
         self.save(table, self.latest().read(table).hint("rebalance"))
 
     def adopt(self, paths: Mapping[Table, str]) -> Version:
-        """Publish existing Parquet tables where they lie. They are neither copied nor changed."""
+        """Publish existing Parquet tables where they lie. Their files must then stay as they are."""
         draft = self.draft()
         for table, path in paths.items():
             draft.link(table, [Folder(self.spark, path).path])
@@ -99,7 +120,7 @@ class Store:
 
     def publish(self, version: Version) -> Version:
         """Make `version` visible; raises `FileExistsError` if another run took its number."""
-        folders = _rebased(version.folders, f"{self.root.path}/", _INSIDE)
+        folders = _rebased(version.folders, f"{self.root.path}/tables/", f"{_INSIDE}tables/")
         listing = json.dumps({"folders": folders, "notes": version.notes}, indent=1)
         self._versions.create_text(_file_name(version.number), listing)
         return version
@@ -123,6 +144,24 @@ class Draft:
         """Add `rows` to the table, and return them as written."""
         return self._put(table, rows, append=True)
 
+    def amend(self, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
+        """Take the `outdated` rows of the base's `read_to_amend` out of the table, and add `rows`.
+
+        The table's folders are kept. Only when its outdated rows, over all runs, have become too many
+        to broadcast, is it written afresh without them.
+        """
+        marks = _outdated(table)
+        writes = [partial(self.write, marks, outdated), partial(self.append, table, rows)]
+        folder, added = concurrently(self.spark, writes)
+        marked = read_folders(self.spark, marks, [folder.path])
+        if not (count := marked.count()):
+            return
+        self.link(marks, [folder.path], append=True)
+        self.notes[marks.name] = self.notes.get(marks.name, 0) + count
+        if self.notes[marks.name] * _BYTES_PER_ADDRESS > BROADCAST_BYTES.of(self.spark):
+            kept = self.base.read_to_amend(table).join(marked, _ADDRESS, "left_anti")
+            self.replace(table, union_all([kept, added]))
+
     def write(self, table: Table, rows: DataFrame, part: Column | None = None) -> Folder:
         """Write `rows` to a new folder, with a subfolder for each value of `part` if given.
 
@@ -141,6 +180,9 @@ class Draft:
         """Let written folders be the table's contents, or extend them."""
         earlier = self.folders.get(table.name, ()) if append else ()
         self.folders[table.name] = [*earlier, *folders]
+        if not append:
+            self.folders.pop(_outdated(table).name, None)
+            self.notes.pop(_outdated(table).name, None)
 
     def commit(self) -> Version:
         """Publish everything that was linked, in one step."""
@@ -159,12 +201,25 @@ def part_folders(written: Folder, part: str) -> list[str]:
     return [f"{written.path}/{name}"] if written.has(name) else []
 
 
-def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
+def read_folders(
+    spark: SparkSession, table: Table, folders: Sequence[str], addressed: bool = False
+) -> DataFrame:
     """The first folder may be partitioned, as adopted tables can be, so it is read by itself."""
+
+    def shaped(rows: DataFrame, address: str) -> DataFrame:
+        if addressed:
+            return rows.select(*table.names, F.expr(f"CAST({address} AS {_ADDRESS_TYPE}) AS {_ADDRESS}"))
+        return rows if rows.columns == table.names else rows.select(*table.names)
+
     if not folders:
-        return table.empty(spark)
+        return shaped(table.empty(spark), "NULL")
     scans = (spark.read.schema(table.schema).parquet(*part) for part in (folders[:1], folders[1:]) if part)
-    return union_all(scan if scan.columns == table.names else scan.select(*table.names) for scan in scans)
+    return union_all(shaped(scan, _ADDRESS_SQL) for scan in scans)
+
+
+def _outdated(table: Table) -> Table:
+    """The table of the rows that still lie in the folders of `table` but no longer belong to it."""
+    return Table(f"{table.name}_outdated", ((_ADDRESS, _ADDRESS_TYPE),))
 
 
 def _rebased(folders: Mapping[str, Sequence[str]], old: str, new: str) -> dict[str, list[str]]:

@@ -17,12 +17,13 @@ from claimdock.feeds import BRIEF_FEEDS, EX_GRATIA
 from claimdock.functions.replies import CHINESE, Wording
 from claimdock.operators.accounting import REPORT, add_up, report_feeds
 from claimdock.operators.claims import view_of_rows
+from claimdock.operators.ledger import IS_LOADED, unsettled
 from claimdock.operators.upsert import Upsert
-from claimdock.operators.validation import accepted, check_reports, rows_of
-from claimdock.plans.ingest import apply_mail
+from claimdock.operators.validation import accepted, assign_feeds, check_due, check_reports
+from claimdock.plans.ingest import apply_mail, read_inbox
 from claimdock.plans.load import Loader
-from claimdock.runtime import materialize, union_all
-from claimdock.sources.store import Draft, Store, Version, part_folders
+from claimdock.runtime import BYTES_PER_ID, broadcast_if_small, materialize, union_all
+from claimdock.sources.store import Draft, Store, Version
 from claimdock.streaming.runner import catch_up
 from claimdock.tables import LEDGER, MONEY_TOTAL, TIME, Table
 
@@ -43,7 +44,7 @@ ROW_TALLIES = Table.of(
     **dict.fromkeys(("filtered", "failed", "imported", *_COUNTED_FAULTS), "bigint"),
 )
 
-#: When, and in how many reports, each claim number was seen in each feed.
+#: When, and in how many reports, each batch saw a claim number in each feed.
 CLAIM_SIGHTINGS = Table.of(
     "claim_sightings",
     notificationno="string",
@@ -54,19 +55,24 @@ CROSS_FEED_CLAIMS = Table("cross_feed_claims", CLAIM_SIGHTINGS.columns)
 
 
 def ingest_mail_stream(
-    mail: DataFrame, allowlist: DataFrame, store: Store, loader: Loader, wording: Wording = CHINESE
+    inbox: DataFrame | str, allowlist: DataFrame, store: Store, loader: Loader, wording: Wording = CHINESE
 ) -> Version:
-    """Handle each batch of raw messages like `ingest_mailbox`.
+    """Handle what is new in `inbox`, a stream of raw messages or a folder of files, like `ingest_mailbox`.
 
-    A message is read once, even if it is delivered again. Run the batch job to retry failures.
+    A message is read once, even if it is delivered again, and however old it is. The new files of a folder
+    are one batch. Run the batch job to retry failures.
     """
 
-    def ingest(draft: Draft, batch: DataFrame) -> None:
-        unseen = batch.join(draft.base.read(STREAMED_MAIL), "message_id", "left_anti")
-        unseen = unseen.dropDuplicates(["message_id"])
+    def ingest(draft: Draft, batch: DataFrame | str) -> None:
+        handled = draft.base.read(LEDGER).where(IS_LOADED).unionByName(draft.base.read(STREAMED_MAIL))
+        unseen = unsettled(read_inbox(draft, batch), handled)
         draft.append(STREAMED_MAIL, apply_mail(draft, unseen, allowlist, loader, wording))
 
-    return catch_up(mail, store, "mail", ingest)
+    if not isinstance(inbox, str):
+        return catch_up(inbox, store, "mail", ingest)
+    draft = store.draft()
+    ingest(draft, inbox)
+    return draft.commit()
 
 
 def load_report_stream(
@@ -82,9 +88,8 @@ def load_report_stream(
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        fresh = materialize(loader.unloaded(draft.base, batch.distinct()))
-        checked = check_reports(fresh, rows_of(fresh, sheet_rows), loader.feeds)
-        upsert = loader.apply(draft, fresh, checked)
+        due = materialize(loader.unloaded(draft.base, batch.distinct()))
+        upsert = loader.apply(draft, due, check_due(due, sheet_rows, loader.feeds))
         if derive:
             derive(draft, upsert)
 
@@ -135,12 +140,19 @@ def row_counts(version: Version) -> DataFrame:
 
 
 def watch_cross_feed_claims(reports: DataFrame, sheet_rows: DataFrame, store: Store) -> Version:
-    """Keep `CROSS_FEED_CLAIMS`: the claim numbers seen in both feeds, in whichever order."""
+    """Keep `CROSS_FEED_CLAIMS`: the claim numbers seen in both feeds, in whichever order.
+
+    A batch appends its own sightings, and writes the flagged claims among just those numbers anew.
+    """
     firsts = [f"first_{feed.name}_at" for feed in BRIEF_FEEDS]
     counts = [f"{feed.name}_reports" for feed in BRIEF_FEEDS]
 
+    def per_claim(sightings: DataFrame) -> DataFrame:
+        totals = [*(F.min(n).alias(n) for n in firsts), *(F.sum(n).alias(n) for n in counts)]
+        return sightings.groupBy("notificationno").agg(*totals)
+
     def watch(draft: Draft, batch: DataFrame) -> None:
-        staged = accepted(check_reports(batch, rows_of(batch, sheet_rows), BRIEF_FEEDS))
+        staged = accepted(check_due(assign_feeds(batch, BRIEF_FEEDS), sheet_rows, BRIEF_FEEDS))
         mentions = (
             view_of_rows(staged, BRIEF_FEEDS)
             .selectExpr("key[0] AS notificationno", *REPORT, "arrived_at")
@@ -152,13 +164,11 @@ def watch_cross_feed_claims(reports: DataFrame, sheet_rows: DataFrame, store: St
                 *(f"int(feed = '{f.name}') AS {n}" for f, n in zip(BRIEF_FEEDS, counts)),
             )
         )
-        sightings = (
-            mentions.unionByName(draft.base.read(CLAIM_SIGHTINGS))
-            .groupBy("notificationno")
-            .agg(*(F.min(n).alias(n) for n in firsts), *(F.sum(n).alias(n) for n in counts))
-        )
-        written = draft.write(CLAIM_SIGHTINGS, sightings, part=F.least(*counts) > 0)
-        draft.link(CLAIM_SIGHTINGS, [written.path])
-        draft.link(CROSS_FEED_CLAIMS, part_folders(written, "true"))
+        earlier, added = draft.base.read(CLAIM_SIGHTINGS), draft.append(CLAIM_SIGHTINGS, per_claim(mentions))
+        size = added.agg(F.sum(F.octet_length("notificationno") + BYTES_PER_ID)).first()[0]
+        numbers = broadcast_if_small(added.select("notificationno"), size or 0)
+        totals = per_claim(earlier.join(numbers, "notificationno", "left_semi").unionByName(added))
+        outdated = draft.base.read_to_amend(CROSS_FEED_CLAIMS).join(numbers, "notificationno", "left_semi")
+        draft.amend(CROSS_FEED_CLAIMS, outdated, totals.where(F.least(*counts) > 0))
 
     return catch_up(reports, store, "cross-feed-claims", watch)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimdock.functions.times import day_of
+from claimdock.functions.times import day_of, wall_clock
+from claimdock.operators.accounting import add_up
 from claimdock.operators.ledger import ATTEMPT, IS_LOADED
+from claimdock.operators.skew import attach
+from claimdock.runtime import BYTES_PER_ID, broadcast_if_small
 from claimdock.sources.store import Draft, Store, Version
 from claimdock.streaming.runner import catch_up
 from claimdock.tables import TIME, Table
@@ -36,17 +37,14 @@ FAILURE_SLOTS = Table("failure_slots", (*FAILURE_EPISODES.columns, ("slot", "big
 def watch_daily_outcomes(ledger: DataFrame, store: Store) -> Version:
     """Keep `DAILY_OUTCOMES` current. It has a few rows per day, so each batch writes it whole."""
     counts = ("imported", "failed", "merged")
-    sums = (F.sum(F.zeroifnull(name)).alias(name) for name in counts)
-    days = (
-        _without_repeats(ledger, "status", *counts)
-        .groupBy(day_of("run_at").alias("run_date"), "feed", "status")
-        .agg(F.count("*").alias("attempts"), *sums)
-    )
 
-    def publish(draft: Draft, summary: DataFrame) -> None:
-        draft.replace(DAILY_OUTCOMES, summary)
+    def count(draft: Draft, batch: DataFrame) -> None:
+        fresh = _not_seen_before(draft, "counted_attempts", batch.select(*ATTEMPT, "status", *counts))
+        added = fresh.select(day_of("run_at").alias("run_date"), "feed", "status", *counts)
+        days = [draft.base.read(DAILY_OUTCOMES), added.withColumn("attempts", F.lit(1))]
+        draft.replace(DAILY_OUTCOMES, add_up(["run_date", "feed", "status"], *days))
 
-    return catch_up(days, store, "daily-outcomes", publish, output_mode="complete")
+    return catch_up(ledger, store, "daily-outcomes", count)
 
 
 def watch_failure_episodes(
@@ -59,27 +57,20 @@ def watch_failure_episodes(
     up from the slots. A late row only changes its slot, and may so unite two episodes.
     """
     seconds = int(gap.total_seconds())
-    slot = F.expr(f"bigint(run_at - TIMESTAMP_NTZ '0001-01-01') DIV {seconds} AS slot")
-    failed = ledger.where(f"mail_sender IS NOT NULL AND NOT {IS_LOADED}")
-    slots = (
-        _without_repeats(failed, "mail_sender")
-        .groupBy(F.lower("mail_sender").alias("sender"), slot)
-        .agg(
-            F.min("run_at").alias("started_at"),
-            F.max("run_at").alias("ended_at"),
-            F.count("*").alias("failures"),
-        )
-    )
+    slot = f"bigint(run_at - TIMESTAMP_NTZ '0001-01-01') DIV {seconds} AS slot"
     span = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
     in_order = Window.partitionBy("sender").orderBy("slot")
     after_pause = F.col("started_at") - F.lag("ended_at").over(in_order) > F.expr(
         f"INTERVAL {seconds} SECONDS"
     )
 
-    def publish(draft: Draft, changed: DataFrame) -> None:
-        # A slot only ever grows, so its newest state is also its largest.
-        merged = changed.unionByName(draft.base.read(FAILURE_SLOTS)).groupBy("sender", "slot")
-        known = draft.replace(FAILURE_SLOTS, merged.agg(*span, F.max("failures").alias("failures")))
+    def count(draft: Draft, batch: DataFrame) -> None:
+        failed = batch.where(f"mail_sender IS NOT NULL AND NOT {IS_LOADED}").select(*ATTEMPT, "mail_sender")
+        added = _not_seen_before(draft, "counted_failures", failed).selectExpr(
+            "lower(mail_sender) sender", "run_at started_at", "run_at ended_at", "1 AS failures", slot
+        )
+        slots = added.unionByName(draft.base.read(FAILURE_SLOTS)).groupBy("sender", "slot")
+        known = draft.replace(FAILURE_SLOTS, slots.agg(*span, F.sum("failures").alias("failures")))
         episodes = (
             known.withColumn("episode", F.count_if(after_pause).over(in_order))
             .groupBy("sender", "episode")
@@ -87,20 +78,20 @@ def watch_failure_episodes(
         )
         draft.replace(FAILURE_EPISODES, episodes.where(F.col("failures") >= min_failures))
 
-    return catch_up(slots, store, "failure-episodes", publish, output_mode="update")
+    return catch_up(ledger, store, "failure-episodes", count)
 
 
-def _without_repeats(ledger: DataFrame, *columns: str) -> DataFrame:
-    """Each attempt once, across all batches.
+def _not_seen_before(draft: Draft, name: str, attempts: DataFrame) -> DataFrame:
+    """Each attempt once, across all batches. The table `name` remembers them.
 
-    A stream's `dropDuplicates` sends every copy of a row to one task, so copies are thinned out
-    where they are read.
+    Only its files for the batch's span of time are read, and a batch that measures small is broadcast
+    to them, so the table is not shuffled.
     """
-    attempts = ledger.select(*ATTEMPT, *columns)
-    return attempts.mapInArrow(_distinct_within_batches, attempts.schema).dropDuplicates(ATTEMPT)
-
-
-def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
+    seen, fresh = Table(name, tuple(attempts.dtypes)), attempts.distinct()
+    if draft.base.has(seen):
+        count, first, last = attempts.agg(F.count("*"), F.min("run_at"), F.max("run_at")).first()
+        in_span = F.col("run_at").between(wall_clock(first), wall_clock(last)) if count else F.lit(False)
+        keys = broadcast_if_small(attempts.select(*ATTEMPT), count * 4 * BYTES_PER_ID)
+        repeats = attach(draft.base.read(seen).where(in_span), keys, ATTEMPT, "left_semi")
+        fresh = attach(fresh, repeats, ATTEMPT, "left_anti")
+    return draft.append(seen, fresh)

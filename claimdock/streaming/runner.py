@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from claimdock.sources.store import Draft, Store, Version
 from claimdock.tables import Table
 
+#: Spark ignores a file that is dated this long before the newest one, and by default that is a week.
+_NO_AGE_LIMIT = "36500000d"
+
 
 def stream_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """The Parquet files that appear under `folder`, as a stream with the table's schema."""
-    return spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+    """The Parquet files that appear under `folder`, however they are dated, as a stream of `table`."""
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _NO_AGE_LIMIT)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    handle: Callable[[Draft, DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, store: Store, name: str, handle: Callable[[Draft, DataFrame], None]
 ) -> Version:
     """Let `handle` write each new batch into a draft, until the stream has nothing left.
 
@@ -33,15 +33,11 @@ def catch_up(
         # Numbers start again with a new checkpoint, whose metadata then names another query.
         progress = {"query": checkpoint.read_text("metadata").strip(), "batch": number}
         draft = store.draft()
-        if draft.notes.get(f"stream {name}") == progress:
-            # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        handle(draft, batch)
-        draft.notes[f"stream {name}"] = progress
-        draft.commit()
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
-    query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path)
-    query.awaitTermination()
+        if draft.notes.get(f"stream {name}") != progress:
+            handle(draft, batch)
+            draft.notes[f"stream {name}"] = progress
+            draft.commit()
+
+    writer = stream.writeStream.foreachBatch(commit).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint.path).awaitTermination()
     return store.latest()

@@ -45,6 +45,11 @@ class Table:
 
 MAILBOX = Table.of("mailbox", message_id="bigint", arrived_at=TIME, content="binary")
 
+#: The `.eml` files that the last run over a folder could not take as messages.
+REFUSED_FILES = Table.of(
+    "refused_files", path="string", message_id="bigint", arrived_at=TIME, reason="string"
+)
+
 ALLOWLIST = Table.of("allowlist", sender_key="string", reply_to="string")
 
 REPORTS = Table.of(
@@ -101,6 +106,11 @@ QUARANTINE = Table.of(
     failing_columns="int",
 )
 
+#: The labels and errors of the last run's rejected rows, as numbered parts of each report's text.
+ERROR_PARTS = Table.of(
+    "error_parts", report_id="bigint", feed="string", part="bigint", failed="bigint", errors="string"
+)
+
 REPORT_LOADS = Table.of(
     "report_loads",
     report_id="bigint",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import base64
 import io
+import os
 import zipfile
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -166,3 +167,12 @@ def mailed(lines, **envelope) -> bytes:
 def mailbox(*contents: bytes, first_id: int = 1) -> list[dict]:
     numbered = enumerate(contents, first_id)
     return [{"message_id": n, "arrived_at": day(n), "content": content} for n, content in numbered]
+
+
+def write_files(folder: Path, messages) -> str:
+    for row in messages:
+        file = folder / f"part={row['message_id'] % 2} %" / f"{row['message_id']}.eml"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(row["content"])
+        os.utime(file, (0, row["arrived_at"].replace(tzinfo=UTC).timestamp() + 0.7))
+    return str(folder)

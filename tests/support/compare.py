@@ -24,6 +24,12 @@ TINY_LIMITS = {
 }
 HOSTILE = {**TINY_LIMITS, "spark.sql.session.timeZone": "America/New_York"}
 
+#: The names and types of every query's columns.
+RESULT_COLUMNS = dict(
+    " ".join(entry.split()).split(": ", 1)
+    for entry in Path(__file__).with_name("result_columns.txt").read_text().split("\n\n")
+)
+
 #: Columns of free wording, which are compared only by whether they say something.
 _WORDED = ("error", "error_message")
 
@@ -61,13 +67,15 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 
 @contextmanager
 def running_ahead(session: SparkSession, folder: str, queries: Mapping) -> Iterator[dict]:
-    """Futures of the queries' rows. On small tables one query leaves most cores idle."""
+    """Futures of the queries' rows, whose columns are checked. One small query leaves most cores idle."""
 
-    def run(query):
-        return rows_of(query(session, folder))
+    def run(name, query):
+        result = query(session, folder)
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+        return rows_of(result)
 
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, query) for name, query in queries.items()}
+        yield {name: pool.submit(run, name, query) for name, query in queries.items()}
         pool.shutdown(cancel_futures=True)
 
 
@@ -78,6 +86,6 @@ def selected(request, test) -> list[str]:
 
 
 def _comparable(value):
-    if isinstance(value, (list, tuple)):
-        return tuple(map(_comparable, value))
+    if isinstance(value, (list, tuple, dict)):
+        return tuple(map(_comparable, value.values() if isinstance(value, dict) else value))
     return float(f"{value:.12g}") if isinstance(value, float) else value

@@ -30,6 +30,11 @@ audit = itemgetter("mail_sender", "mail_time", "create_time", "update_time")
 outcome = itemgetter("message_id", "feed", "status", "imported", "failed", "merged")
 
 
+def traced(row):
+    """The sheet row that a table row holds; nulls if it came from elsewhere."""
+    return row.get("report_id"), row.get("row_idx")
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
@@ -360,14 +365,23 @@ class Sheets(Tables):
             yield report["report_id"], report["feed"], verdict, row_idx, titles and len(titles), first
 
     def realign_drifted_reports(self):
+        rearranged = {row[0] for row in self.layout_drift() if row[2] == "rearranged"}
         for report, _, titles, usual in self.headers():
-            if titles and titles[: len(usual)] != usual:
-                if all(titles.count(title) == usual.count(title) == 1 for title in usual):
-                    layout, places = self.layouts[report["feed"]], list(map(titles.index, usual))
-                    rows = [{**r, "cells": [cell_at(r, n) for n in places]} for r in report["rows"]]
-                    for row in layout.check_all({**report, "rows": rows}):
-                        fault = row["faults"][0][0] if row["faults"] else None
-                        yield *source(row), *layout.brief(row), fault
+            if report["report_id"] not in rearranged:
+                continue
+            layout, verdict, recovered = self.layouts[report["feed"]], "no_data_rows", []
+            if set(usual) - set(titles):
+                verdict = "missing_title"
+            elif any(titles.count(title) + usual.count(title) > 2 for title in usual):
+                verdict = "repeated_title"
+            else:
+                rows = [{**r, "cells": [cell_at(r, titles.index(t)) for t in usual]} for r in report["rows"]]
+                recovered = layout.check_all({**report, "rows": rows})
+            for row in recovered:
+                fault = row["faults"][0][0] if row["faults"] else None
+                yield row["report_id"], "realigned", row["row_idx"], *layout.brief(row), fault
+            if not recovered:
+                yield report["report_id"], verdict, None, layout.feed, *[None] * 5
 
     def sheet_column_profile(self):
         columns = defaultdict(list)
@@ -415,6 +429,20 @@ class Sheets(Tables):
             if a[1] == b[1] and 5 * shared >= 4 * either:
                 yield a[0], b[0], a[1], shared, shared / either
 
+    def first_report_copies(self):
+        groups = defaultdict(list)
+        for report in self.reports:
+            report_id, layout = report["report_id"], self.layouts[report["feed"]]
+            contents = {
+                layout.key(row): [row[name] for name in layout.columns if name != "serial_no"]
+                for row in layout.winners(self.checked[report_id])
+                if None not in layout.key(row)
+            }
+            group = groups[layout.feed, frozenset(contents) or report_id]
+            group.append((report_id, contents))
+            changed = sum(contents[key] != group[0][1][key] for key in contents)
+            yield report_id, layout.feed, len(contents), group[0][0], len(group) - 1, changed
+
     def frequent_key_values(self):
         rows = self.judged(failed=False)
         sizes = Counter(layout.feed for layout, _ in rows)
@@ -488,6 +516,24 @@ class Loads(Sheets):
             table.load([report], cut if report["arrived_at"] < cut else LOAD_TIME)
         return self.whole(table)
 
+    def retry_quarantine(self):
+        quarantined = {source(row) for _, row in self.judged(failed=True)}
+        for feed, layout in self.layouts.items():
+            table = PlainTable(replace(layout, relaxed=True), self.stored(feed)).load(self.reports_of(feed))
+            for row in table.rows:
+                times = row["create_time"], row["update_time"]
+                yield *layout.brief(row), *times, *stamp(row), *traced(row), traced(row) in quarantined
+
+    def compare_update_rules(self):
+        for feed, table in self.loaded(self.stored_tables(plain.is_newer)).items():
+            layout, standard = table.layout, self.final[feed].by_key
+            for key, rows in table.by_key.items():
+                for pair in zip(standard[key], rows, strict=True):
+                    differing = sum(pair[0][name] != pair[1][name] for name in layout.columns)
+                    old, new = ((row.get("report_id"), *stamp(row), row[layout.amount]) for row in pair)
+                    if differing or old[1:] != new[1:]:
+                        yield feed, *key, *old, *new, differing, (new[-1] or 0) - (old[-1] or 0)
+
     def publish_claim_snapshots(self):
         def quarter(report):
             return date(report["arrived_at"].year, (report["arrived_at"].month - 1) // 3 * 3 + 1, 1)
@@ -559,9 +605,13 @@ class Loads(Sheets):
                 yield *source(row), *layout.brief(row), *stamp(row), n + 1, times[n], times[n + 1]
 
     def claims_as_of(self):
-        for layout, versions in self.histories():
-            if known := [row for row in versions if row["arrived_at"] <= datetime(2024, 7, 1)]:
-                yield *source(known[-1]), *layout.brief(known[-1]), len(known), known != versions
+        time = datetime(2024, 7, 1)
+        for feed, table in self.stored_tables().items():
+            periods = grouped(self.reports_of(feed), lambda report: report["arrived_at"] <= time)
+            states = [(dict(row), row) for row in table.load(periods[True], time).rows]
+            table.load(periods[False])
+            for then, now in states:
+                yield *table.layout.brief(then), *audit(then), *traced(then), traced(then) != traced(now)
 
     def claim_field_changes(self):
         for layout, versions in self.histories():

@@ -6,6 +6,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -78,6 +79,17 @@ def convert(cell, column_type, datemode):
     return value, None
 
 
+def retyped(cell, column_type, datemode):
+    """The cell as it would have had to be typed, for what a relaxed declaration reads leniently."""
+    if kind(cell) == "text" and column_type == "amount":
+        return {**cell, "text": re.sub("(?<=[0-9]),(?=[0-9])", "", cell["text"])}
+    if kind(cell) == "text" and column_type == "date" and re.fullmatch(r"(?a)\d{4}-\d\d-\d\d", cell["text"]):
+        zero = datetime(1904, 1, 1) if datemode == 1 else datetime(1899, 12, 30)
+        with suppress(ValueError):
+            return {"kind": "number", "num": (datetime.fromisoformat(cell["text"]) - zero).days}
+    return cell
+
+
 @dataclass
 class Layout:
     feed: str
@@ -89,6 +101,7 @@ class Layout:
     amount: str
     required: tuple[str, ...] = ()
     max_length: float = math.inf
+    relaxed: bool = False
 
     def key(self, row):
         return tuple(row[name] for name in self.keys)
@@ -102,7 +115,8 @@ class Layout:
             return None
         row = {**report, "row_idx": sheet_row["row_idx"], "faults": []}
         for name, (position, column_type) in self.columns.items():
-            value, fault = convert(cell_at(sheet_row, position), column_type, sheet_row["datemode"])
+            cell, reading = cell_at(sheet_row, position), (column_type, sheet_row["datemode"])
+            value, fault = convert(retyped(cell, *reading) if self.relaxed else cell, *reading)
             if value is None and not fault and name in self.required:
                 fault = "bad_date" if column_type == "date" else "missing_required"
             if isinstance(value, str) and len(value) > self.max_length:
@@ -110,7 +124,7 @@ class Layout:
             row[name] = value
             if fault:
                 row["faults"].append((fault, name))
-        if len(sheet_row["cells"]) <= max(position for position, _ in self.columns.values()):
+        if not self.relaxed and len(sheet_row["cells"]) <= max(at for at, _ in self.columns.values()):
             row["faults"] = [("short_row", None)]
         row["label"] = strip(to_text(cell_at(sheet_row, 4)))
         return row

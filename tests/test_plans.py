@@ -11,12 +11,15 @@ from claimdock.feeds import EX_GRATIA
 from claimdock.operators.ledger import pending
 from claimdock.operators.skew import with_group_size
 from claimdock.operators.upsert import Upsert
-from claimdock.operators.validation import accepted, check_reports, rows_of
+from claimdock.operators.validation import accepted, assign_feeds, check_due, check_reports, rows_of
 from claimdock.queries.catalog import QUERIES
 from claimdock.session import BROADCAST_BYTES
 from claimdock.sources.dataset import Dataset
-from tests.support.builders import archive, payment, report
-from tests.support.compare import session_with
+from claimdock.sources.store import read_folders
+from claimdock.tables import LEDGER, MAILBOX
+from tests.support import compare
+from tests.support.builders import archive, frame, mailbox, payment, report, write_table
+from tests.support.compare import assert_same_rows, session_with
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EAGER_SPLITS = {
@@ -81,6 +84,29 @@ def test_a_batch_of_reports_narrows_the_scan_of_their_rows(spark, sample_dir, pl
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_id", text)
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_a_load_prunes_the_archive_and_its_size_chooses_only_the_join(spark, sample_dir, plan, limit):
+    spark = session_with(spark, {**NO_AUTOMATIC_BROADCAST, BROADCAST_BYTES.key: limit})
+    reports, sheet_rows = Dataset(spark, sample_dir).archive()
+    reports, feeds = reports.where("month(arrived_at) = 1"), [EX_GRATIA]
+    checked = check_due(assign_feeds(reports, feeds), sheet_rows, feeds)
+    text = plan(checked)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_id", text)
+    assert "cells" not in shuffled_columns(text)
+    assert_same_rows(checked, compare.rows_of(check_reports(reports, sheet_rows, feeds)))
+    assert rows_of(reports, sheet_rows).count() == sheet_rows.join(reports, "report_id").count()
+
+
+def test_files_that_hold_only_settled_mail_are_not_scanned(spark, tmp_path):
+    folder = tmp_path / "in box%"
+    for row in mailbox(b"one", b"two", b"three"):
+        write_table(folder, MAILBOX, [row], str(row["message_id"]))
+    ledger = frame(spark, LEDGER, ({"message_id": n, "status": "loaded"} for n in (1, 2)))
+    result = pending(read_folders(spark, MAILBOX, [str(folder)]), ledger)
+    (folder / "2.parquet").write_bytes(b"deliberately no longer a table")
+    assert_same_rows(result.select("content"), [(b"three",)])
+
+
 @pytest.mark.parametrize(("share_loaded", "dealt_out"), [(0.1, False), (0.7, False), (0.99, True)])
 def test_mail_is_shuffled_only_if_little_of_it_is_pending(spark, plan, share_loaded, dealt_out):
     spark = session_with(spark, NO_AUTOMATIC_BROADCAST)

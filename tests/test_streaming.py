@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
@@ -27,7 +28,10 @@ LOADER = Loader(LOAD_TIME, [EX_GRATIA])
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Runs a job after each batch. The first run dies just after it has published its version."""
+    """Runs a job after each batch. The first run dies just after it has published its version.
+
+    Each batch's file is dated a year before the previous one.
+    """
     publish = Store.publish
 
     def publish_and_die(store, version):
@@ -37,6 +41,7 @@ def deliver(spark, tmp_path, monkeypatch):
     def deliver(table, batches, job):
         for number, rows in enumerate(batches):
             build.write_table(tmp_path / "landing", table, rows, str(number))
+            os.utime(tmp_path / "landing" / f"{number}.parquet", (0, day(-365 * number).timestamp()))
             stream = stream_table(spark, table, str(tmp_path / "landing"))
             if number == 0:
                 with monkeypatch.context() as patch:
@@ -69,6 +74,16 @@ def test_mail_is_read_once_even_if_it_is_delivered_again(spark, store, deliver):
     assert (version.read(OUTBOX).count(), version.read(QUARANTINE).count()) == (3, 1)
 
 
+def test_old_and_empty_files_of_a_folder_are_read_once(spark, store, tmp_path):
+    recent, old, empty = build.mailbox(build.mailed([payment()]), build.mailed([payment("C2")]), b"")
+    listed = build.frame(spark, ALLOWLIST, [{"sender_key": "a", "reply_to": "x@example.com"}])
+    for arrivals in ([recent], [{**old, "arrived_at": day(-365)}, empty], []):
+        inbox = build.write_files(tmp_path / "inbox", arrivals)
+        version = loads.ingest_mail_stream(inbox, listed, store, LOADER)
+    outcomes = version.read(LEDGER).select("message_id", "status")
+    assert_same_rows(outcomes, [(1, "loaded"), (2, "loaded"), (3, "bad_header")])
+
+
 def test_streamed_reports_give_the_batch_table_and_its_totals(spark, awkward_dir, deliver):
     data, model = Dataset(spark, awkward_dir), expected_for(awkward_dir)
     store, reports, rows = data.new_store(EX_GRATIA.table), model.reports, data.read(SHEET_ROWS)
@@ -117,9 +132,10 @@ def test_a_claim_is_flagged_whichever_feed_comes_first(spark, store, deliver):
     ]
     _, rows = build.archive(spark, *reports)
     version = deliver(
-        REPORTS, [reports[:1], reports[1:]], lambda new: loads.watch_cross_feed_claims(new, rows, store)
+        REPORTS, [[one] for one in reports], lambda new: loads.watch_cross_feed_claims(new, rows, store)
     )
     assert_same_rows(version.read(loads.CROSS_FEED_CLAIMS), [("both", day(5), day(2), 1, 2)])
+    assert [spark.read.parquet(path).count() for path in version.folders["claim_sightings"]] == [2, 1, 1]
 
 
 def attempt(message_id, hour, sender="A", status="open_failed", **counts):
