@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdock.session import BROADCAST_BYTES
+from claimdock.sources.files import Folder
 
 #: What one id takes in a broadcast hash table.
 BYTES_PER_ID = 32
 
 T = TypeVar("T")
 
+_spill_roots: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named by `spark.checkpoint.dir`.
@@ -50,9 +53,9 @@ def spill(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as a Parquet table, which can be pruned and has a measured size.
 
     Loops need this: a checkpoint keeps the optimizer's size estimate, which squares with every
-    self-join until the planner stalls on the arithmetic.
+    self-join until the planner stalls on the arithmetic. The table lasts as long as the application.
     """
-    folder = new_folder(rows.sparkSession, "spill")
+    folder = f"{_spill_root(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -83,3 +86,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+def _spill_root(spark: SparkSession) -> str:
+    """A folder that this application makes for its spills, and that goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _spill_roots:
+        root = Folder(spark, new_folder(spark, "spills"))
+        root.create_until_exit()
+        _spill_roots[application] = root.path
+    return _spill_roots[application]

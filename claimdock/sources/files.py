@@ -49,5 +49,12 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def create_until_exit(self) -> None:
+        """Make this folder, which must be a new one, and have it removed when the JVM ends."""
+        if self._fs.exists(self._hadoop_path(self.path)):
+            raise FileExistsError(self.path)
+        self.create()
+        self._fs.deleteOnExit(self._hadoop_path(self.path))
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
