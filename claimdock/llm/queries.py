@@ -54,6 +54,13 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences themselves, padded with the end id, as a trainer reads them."""
+    vocabulary = load_vocabulary(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    pieces = packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT)
+    return packing.sequences(packing.pack(pieces), END_OF_DOCUMENT)
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as segmented web archives, read them back, and describe each page's record."""
     folder = new_folder(spark, "archives")
@@ -128,3 +135,17 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = docs.select("doc_id", size.alias("size"), checksum.alias("text_crc32"), F.lit("key").alias("law"))
     placed = sharding.assign_shards(sized, "doc_id", SHARDS)
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
+
+
+QUERIES = (
+    archive_round_trip,
+    identify_languages,
+    encode_and_decode,
+    nearest_embeddings,
+    deduplicate_lines,
+    near_duplicate_documents,
+    pack_documents,
+    assess_quality,
+    count_sentence_tokens,
+    shard_documents,
+)
