@@ -6,6 +6,8 @@ they were given. Nulls, repeated rows and empty tables have the results that eac
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdock.llm import language, line_dedup, quality, queries, simhash
@@ -54,8 +56,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`. Each is written to the shared folder and read again."""
+    """Apply all stages to a folder's `documents`, and tell where each piece of each one that stays lies."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same documents as `run` packs, as sequences that hold the token ids themselves."""
+    return queries.packed_sequences(_through(STAGES[:-1], spark, sf_dir))
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is written to the shared folder as Parquet, and read again by the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
