@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from zlib import crc32
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from claimdock.llm import queries
+from claimdock.llm.__main__ import main
 from claimdock.runtime import spill
 from tests.llm.corpus import ODD_DOCS, cluttered, doc, frame, library_ids, prose, uncluttered
 
@@ -84,6 +88,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
 
 
 def test_the_sample_keeps_most_documents_and_no_copies(spark, sample_dir, sample_docs):
-    packed = {piece.doc_id for piece in corpus_pipeline.run(spark, sample_dir).collect()}
+    pieces = corpus_pipeline.run(spark, sample_dir).collect()
+    packed = {piece.doc_id for piece in pieces}
     texts = [row["text"] for row in sample_docs if row["doc_id"] in packed]
     assert len(texts) == len(set(texts)) > 0.65 * len(sample_docs)
+
+    checksums = []
+    for sequence in corpus_pipeline.training_sequences(spark, sample_dir).collect():
+        *parts, padding = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.piece_lengths))
+        assert len(sequence.ids) == 4 * 4096 and set(padding) <= {queries.END_OF_DOCUMENT}
+        checksums += map(crc32, parts)
+    assert sorted(checksums) == sorted(piece.ids_crc32 for piece in pieces)
+
+
+def test_the_command_line_writes_a_query_s_result(spark, sample_dir, sample_docs, tmp_path):
+    assert {*queries.QUERIES, corpus_pipeline.run} == set(SCHEMAS)
+    main(["shard_documents", "--data", sample_dir, "--output", f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == len(sample_docs)
