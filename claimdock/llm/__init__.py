@@ -1,4 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
 They stand on the library's general helpers, and nothing else in the library depends on them.
+
+All of them take texts whole, however long, so a task needs memory in proportion to its longest document.
+An empty table gives an empty result with the usual columns. What becomes of nulls, ties, repeated rows
+and further columns is stated with each operator.
 """

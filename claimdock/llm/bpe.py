@@ -41,7 +41,8 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 def encode(text: str | Column, vocabulary: Vocabulary, block: int = ENCODE_BLOCK) -> Column:
     """The ids of a whole text as `array<int>`, equal to those of the tokenizers library.
 
-    Null and empty texts have no ids. An added token's string within a text is that token.
+    Null and empty texts have no ids, and one longer than a `block` is streamed to the same result. An
+    added token's string within a text is that token. No other row or column has any effect.
     """
     return map_blocks(well_formed(text), Encoder(vocabulary, block).encode, "array<int>", block)
 

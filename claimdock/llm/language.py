@@ -104,7 +104,11 @@ def train(
 
 
 def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """`doc_id`, `lang_pred` and `score` for each row, repeated ones too. Only `text` decides."""
+    """`doc_id`, and the `lang_pred` and `score` of `LanguageFilter.predict`, for each row.
+
+    Only the whole `text` decides, and other columns are ignored. Rows with a null or repeated `doc_id`
+    are each returned, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.predict("text").alias("found")).select("doc_id", "found.*")
 
 

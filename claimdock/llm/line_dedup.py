@@ -27,8 +27,8 @@ def deduplicate_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     a span is a longest run of such lines, from `start` up to `stop`, counted from 0.
 
     A null text stays null and has no lines. Rows with the same `doc_id` and text are one document and
-    get the same result; those with the same `doc_id` only are ordered by a hash of their text. Other
-    columns are ignored.
+    get the same result; those with the same `doc_id` only are ordered by a hash of their text. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _cleaned(docs, window).select(
         "doc_id",

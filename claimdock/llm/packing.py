@@ -57,7 +57,8 @@ def cut_pieces(
 
     A piece has `doc_id`, `start` (the ids of its document before it), `length`, `doc_tokens` and the
     binary `ids`. A null or empty text is the end id alone. Every row is a document, also with a null or
-    repeated `doc_id`, and other columns are ignored.
+    repeated `doc_id`, and a long one just has more pieces. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.select("doc_id", well_formed("text").alias("text"))
     key = texts.schema["doc_id"].dataType.simpleString()
@@ -69,8 +70,8 @@ def pack(pieces: DataFrame, plan: Harmonic = Harmonic()) -> DataFrame:
     """Add `sequence_id`, and the `offset` there, to rows whose `length` is from 1 to the capacity.
 
     Offsets are gapless from 0, while sequence ids have gaps. All columns are shuffled along, so drop
-    those that are not needed. The result does not depend on how the input is partitioned, unless so
-    many rows are equal in every column that they would overfill a lane.
+    those that are not needed; any with one of these two names is replaced. The result does not depend on
+    how the input is partitioned, unless so many rows are equal in every column that they overfill a lane.
     """
     fits = F.col("length").between(1, plan.capacity)
     length = F.when(fits, F.col("length")).otherwise(F.raise_error("a piece does not fit a sequence"))

@@ -21,6 +21,7 @@ from claimdock.llm import (
     warc,
 )
 from claimdock.llm.batches import utf8
+from claimdock.llm.rows import on_all_cores
 from claimdock.llm.vocabulary import load_vocabulary, tokenizer_file
 from claimdock.runtime import new_folder
 from claimdock.session import tune
@@ -33,7 +34,7 @@ SHARDS = 8
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. Opening it applies the library's session settings."""
-    return tune(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return on_all_cores(tune(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
 def is_held_out() -> Column:

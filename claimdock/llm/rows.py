@@ -13,6 +13,8 @@ from claimdock.runtime import broadcast_if_small, spill
 IDENTITY = ("doc_id", "text_hash")
 #: What a narrow row takes in a broadcast hash table.
 ROW_BYTES = 96
+#: The usual size of a Parquet row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def boxed(rows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -45,6 +47,13 @@ def join_side(rows: DataFrame, row_bytes: int | Column = ROW_BYTES) -> DataFrame
     return broadcast_if_small(stored, size or 0)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a small table of few files, which one task would otherwise read and work on alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if size <= _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores else scan
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` reads it for each array element."""
     return F.transform(F.array(value), body)[0]

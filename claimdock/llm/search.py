@@ -51,7 +51,8 @@ def top_k(
     query's own id are no candidates. Ties go to the smaller `vec_id`, null last. Vectors that are null or
     hold a null or non-finite component take no part, and shorter ones are filled with zeros. A repeated
     row is asked once and found as often as it occurs, and different queries with one id are each ranked.
-    Scores are exact, and those beyond the range of a bigint count as its ends.
+    Scores are exact, and those beyond the range of a bigint count as its ends. If either table is empty,
+    there are no rows.
     """
     queries, query_blocks = _in_blocks(queries, "query_block", query_block)
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", candidate_block)

@@ -41,8 +41,9 @@ def shard_of(key: str | Column, shards: Shards) -> Column:
 def assign_shards(rows: DataFrame, key: str, shards: Shards) -> DataFrame:
     """Add `shard`, and `slot`: the row's place in it, gapless from 0, in the order of a hash of `key`.
 
-    Rows with the same key share their shard, and each has a slot of its own. Input columns with these two
-    names are replaced. A large shard is numbered range by range, never by one task.
+    Rows with the same key, null included, share their shard, and each has a slot of its own. Input columns
+    with these two names are replaced, all others stay as they are, and an empty table gives no rows. A
+    large shard is numbered range by range, never by one task.
     """
     draw, serial = F.xxhash64(F.col(key).cast("string")), F.monotonically_increasing_id()
     placed = boxed(rows, shard_of(key, shards).alias("shard"), draw.alias("draw"), serial.alias("serial"))

@@ -48,8 +48,9 @@ def near_duplicates(
     """Per row: `doc_id`, `fingerprint`, and as `component_id` the smallest `doc_id` that it can reach.
 
     Fingerprints within `max_distance` bits are linked. Rows with a null `doc_id` link like the others,
-    and a component of nothing else has a null id. Repeated rows are each returned, and other columns
-    are ignored.
+    and a component of nothing else has a null id. Null and empty texts share the fingerprint 0, and long
+    ones count whole. Repeated rows are each returned, other columns are ignored, and an empty table gives
+    no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, bucket_limit)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

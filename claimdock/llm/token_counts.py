@@ -57,7 +57,8 @@ def count_tokens(
 
     Text after the last section is one more, without a name, and a document without sections is that one
     alone. Sections beyond the text, or of a null or negative length, are empty. A null text is empty.
-    Every row is a document, also with a null or repeated `doc_id`, and other columns are ignored.
+    Every row is a document, encoded whole, also with a null or repeated `doc_id`. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}")

@@ -47,7 +47,8 @@ def write_archives(
     `segment_bytes` goes on in continuation records, so the blocks of a file never exceed `file_bytes`. Of
     equal payloads of at least `least_revisit_bytes`, that with the smallest `page_id` (null last) is a
     response and the others are revisits of it; a repeated row revisits its twin. A null `url` is
-    "about:blank", and line breaks in one are percent-encoded. Other columns are ignored.
+    "about:blank", and line breaks in one are percent-encoded. Other columns are ignored, and an empty
+    table gives an archive without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.when(F.isnull("original"), _chunked(F.col("payload"), chunk_bytes)).otherwise(F.lit(b""))
