@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes (spark, docs, sf_dir) and works on all of `docs`. All but the last return the columns that
-they were given. Nulls, repeated rows and empty tables have the results that each operator states.
+they were given, extra ones included, whatever their names. Every stage takes texts whole, however long,
+and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -16,32 +17,47 @@ from claimdock.session import tune
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or far from the usual in their language and source."""
+    """Drop documents that are short, repetitive, or far from the usual in their language and source.
+
+    Null and empty texts are short. A null `lang` or `source` is a group, and repeated rows share a verdict.
+    """
     tune(spark)
     return quality.keep_good(docs)
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the labelled languages. Without any label, none is dropped."""
+    """Drop documents in none of the labelled languages, such as null texts and those without letters.
+
+    A null `lang` teaches nothing, and repeated rows share a verdict. Without any label, none is dropped.
+    """
     tune(spark)
     model = language.train(docs)
     return language.keep_identified(docs, model) if model.languages else docs
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove three-line passages that occur earlier in the corpus, and documents that had nothing else."""
+    """Remove three-line passages that occur earlier in the corpus, and documents that had nothing else.
+
+    Earlier means a smaller `doc_id`, null last. Null and empty texts stay, and repeated rows count as one.
+    """
     tune(spark)
     return line_dedup.drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose three-word SimHashes are linked within two bits."""
+    """Keep the first document of each group whose three-word SimHashes are linked within two bits.
+
+    That is the smallest `doc_id`, null last, and one of repeated rows. Null and empty texts are one group.
+    """
     tune(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every document in sequences of 4096 tokens."""
+    """Place the pieces of every document in sequences of 4096 tokens.
+
+    A null or empty text is the end id alone, and every row is placed, also with a null or repeated `doc_id`.
+    """
     tune(spark)
     return queries.packed_pieces(docs)
 
