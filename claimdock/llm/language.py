@@ -31,6 +31,8 @@ _CELLS = 1 << _CELL_BITS
 _SHIFTS = tuple(64 - _CELL_BITS * probe for probe in range(1, _PROBES + 1))
 #: Characters of a text that are hashed at a time.
 _STRIDE = 1 << 16
+#: Bytes of training text whose n-grams are counted together. That takes a hundred times as much memory.
+_COUNTED_BYTES = 1 << 17
 #: 2^64 divided by the golden ratio, the usual multiplier of Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(int)
@@ -148,7 +150,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Count n-grams within each block of (language, text), before anything is shuffled."""
     for batch in batches:
         for language in batch["language"].unique():
-            for texts in blocks([batch["text"].filter(pc.equal(batch["language"], language))]):
+            for texts in blocks([batch["text"].filter(pc.equal(batch["language"], language))], _COUNTED_BYTES):
                 if hashes := [part for text in texts.to_pylist() for part in _ngram_hashes(text)]:
                     ngrams, n = np.unique(np.concatenate(hashes), return_counts=True)
                     yield pa.record_batch({"language": pa.repeat(language, len(n)), "ngram": ngrams, "n": n})
