@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimdock.llm.batches import map_blocks, utf8
-from claimdock.llm.rows import ROW_BYTES, boxed, join_side
+from claimdock.llm.rows import IDENTITY, ROW_BYTES, identified, join_side
 from claimdock.operators.skew import attach
 from claimdock.runtime import spill
 
@@ -69,8 +69,14 @@ def assess(docs: DataFrame, **options) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs` that `assess` keeps, with all their columns as they were."""
-    return judge(measure(boxed(docs, "text", *GROUP)), **options).where("kept").select("row.*")
+    """The rows of `docs` that `assess` keeps, with all their columns as they were.
+
+    Only counts are stored while the thresholds are found. The texts are then read a second time.
+    """
+    alike = [*IDENTITY, *GROUP]
+    judged = judge(measure(docs.select("doc_id", "text", *GROUP)), **options)
+    rejected = join_side(judged.where("NOT kept").select(*alike).distinct(), _group_bytes() + ROW_BYTES)
+    return attach(identified(docs, *GROUP), rejected, alike, "left_anti").select("row.*")
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def thresholds(
 def apply_thresholds(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Join documents to their group's thresholds. A group without any is held to the base rule alone."""
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    row_bytes = F.octet_length(F.concat_ws("", *GROUP)) + ROW_BYTES * (1 + len(rules))
+    row_bytes = _group_bytes() + ROW_BYTES * (1 + len(rules))
     per_group = join_side(limits.groupBy(*GROUP).agg(by_rule.alias("limits")), row_bytes)
 
     def outside(signal: Column) -> Column:
@@ -138,6 +144,10 @@ def apply_thresholds(measured: DataFrame, limits: DataFrame, rules: Sequence[Rul
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
 
+def _group_bytes() -> Column:
+    return F.octet_length(F.concat_ws("", *GROUP))
+
+
 def _signals(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.struct(F.lit(r.name).alias("rule"), F.expr(r.signal).alias("value")) for r in rules))
 

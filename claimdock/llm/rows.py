@@ -30,9 +30,9 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """The boxed documents with their `IDENTITY`."""
-    return boxed(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
+def identified(docs: DataFrame, *columns: str) -> DataFrame:
+    """The boxed documents with their `IDENTITY` and further `columns`."""
+    return boxed(docs, "doc_id", F.xxhash64("text").alias("text_hash"), *columns)
 
 
 def seniority(key: str, *tie_breakers: str) -> Column:
