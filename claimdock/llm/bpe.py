@@ -31,6 +31,8 @@ _WORD_LOOKAHEAD = 2
 # Text outside the Latin blocks, or with a dotted capital I, depends on the version of Unicode or
 # changes its length when folded, so it is folded and split with the tokenizer's own tables.
 _BEYOND_LATIN = r"[^\x00-\x1b\x20-\x{12f}\x{131}-\x{24f}]"
+# A stretch that is one lower-case word needs neither folding nor splitting.
+_ONE_WORD = r"^ ?[a-zß-öø-ÿ]+$"
 # A character that never composes with the one before it: no mark and no Hangul vowel or final.
 _STARTER = r"(?r)[^\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]"
 # The first bytes of white space in UTF-8.
@@ -159,11 +161,16 @@ class Encoder:
         if not marked.any():
             return ids
         streamed = [list(chain(*self.stream([text]))) for text in stretches.filter(marked).to_pylist()]
-        choice = np.where(marked, len(ids) + np.cumsum(marked) - 1, np.arange(len(ids)))
-        return pa.concat_arrays([ids, pa.array(streamed, ids.type)]).take(choice)
+        return _interleaved(marked, pa.array(streamed, ids.type), ids.filter(~marked))
 
     def _split(self, stretches: pa.Array) -> pa.ListArray:
         """The folded words of each stretch."""
+        is_word = pc.match_substring_regex(stretches, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words = pc.ascii_ltrim(stretches.filter(is_word), " " if self._folds else "")
+        singles = pa.ListArray.from_arrays(np.arange(len(words) + 1), words)
+        return _interleaved(is_word, singles, self._split_by_pattern(stretches.filter(~is_word)))
+
+    def _split_by_pattern(self, stretches: pa.Array) -> pa.ListArray:
         texts = stretches.to_numpy(zero_copy_only=False)
         words = list(map(self._latin_words.findall, map(str.lower, texts) if self._folds else texts))
         for at in pc.indices_nonzero(pc.match_substring_regex(stretches, _BEYOND_LATIN)).to_pylist():
@@ -206,6 +213,12 @@ def _joined(lists: pa.ListArray, groups: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(groups), lists.values)
 
 
+def _interleaved(choice: np.ndarray, if_true: pa.Array, if_false: pa.Array) -> pa.Array:
+    """For each `choice`, the next value of one array or the other."""
+    places = np.where(choice, np.cumsum(choice), len(if_true) + np.cumsum(~choice)) - 1
+    return pa.concat_arrays([if_true, if_false]).take(places)
+
+
 def _parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (values[at : at + size] for at in range(0, len(values), size))
 
