@@ -150,7 +150,8 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Count n-grams within each block of (language, text), before anything is shuffled."""
     for batch in batches:
         for language in batch["language"].unique():
-            for texts in blocks([batch["text"].filter(pc.equal(batch["language"], language))], _COUNTED_BYTES):
+            in_language = batch["text"].filter(pc.equal(batch["language"], language))
+            for texts in blocks([in_language], _COUNTED_BYTES):
                 if hashes := [part for text in texts.to_pylist() for part in _ngram_hashes(text)]:
                     ngrams, n = np.unique(np.concatenate(hashes), return_counts=True)
                     yield pa.record_batch({"language": pa.repeat(language, len(n)), "ngram": ngrams, "n": n})

@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,13 @@ def frame(spark: SparkSession, docs: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(docs), DOCUMENTS)).repartition(3)
 
 
+def write_documents(spark: SparkSession, docs: Iterable[dict], folder: Path) -> str:
+    """Write the table in a file per core, as a large one would be, and name its folder."""
+    files = spark.sparkContext.defaultParallelism
+    frame(spark, docs).repartition(files).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
 def cluttered(rows: DataFrame) -> DataFrame:
     """`rows` with an extra column for each of the `CLASHING` names."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns))

@@ -16,7 +16,16 @@ from claimdock.llm import bpe, queries
 from claimdock.llm.merges import MergeTransducer
 from claimdock.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from claimdock.llm.vocabulary import UnsupportedTokenizer, load_vocabulary, tokenizer_file
-from tests.llm.corpus import ODD_DOCS, cluttered, frame, library_ids, plan_of, prose, tokenizers
+from tests.llm.corpus import (
+    ODD_DOCS,
+    cluttered,
+    frame,
+    library_ids,
+    plan_of,
+    prose,
+    tokenizers,
+    write_documents,
+)
 from tests.support.compare import assert_same_rows
 
 both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -137,12 +146,11 @@ def test_a_file_that_would_give_other_ids_is_refused(tmp_path, change):
 
 def test_the_query_digests_what_the_library_gives(spark, sample_docs, tmp_path):
     docs = [*sample_docs, *ODD_DOCS, {"doc_id": 0, "text": prose(1, 300, "aé中 \n'")}]
-    frame(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
     for row in docs:
         ids = library_ids(WORD_TOKENIZER, row["text"])
         texts = " ".join(map(str, ids)), tokenizers(WORD_TOKENIZER)[1].decode(ids, skip_special_tokens=False)
         expected.append((row["doc_id"], len(ids), *(sha256(text.encode()).hexdigest() for text in texts)))
-    result = queries.encode_and_decode(spark, str(tmp_path))
+    result = queries.encode_and_decode(spark, write_documents(spark, docs, tmp_path))
     assert "Exchange" not in plan_of(result) and plan_of(result).count("ArrowEvalPython") == 1
     assert_same_rows(result, expected)

@@ -9,7 +9,7 @@ import pytest
 from claimdock.llm import queries, token_counts
 from claimdock.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from claimdock.llm.vocabulary import tokenizer_file
-from tests.llm.corpus import ODD_DOCS, cluttered, frame, plan_of, prose, tokenizers
+from tests.llm.corpus import ODD_DOCS, cluttered, frame, plan_of, prose, tokenizers, write_documents
 from tests.support.compare import assert_same_rows
 
 CHOICES = {
@@ -61,14 +61,13 @@ def test_fields_share_the_tokens_of_their_joined_text(spark):
 
 
 def test_the_query_counts_every_sentence_without_a_shuffle(spark, sample_docs, tmp_path):
-    frame(spark, docs := sample_docs + ODD_DOCS).write.parquet(f"{tmp_path}/documents.parquet")
-    expected = []
+    docs, expected = sample_docs + ODD_DOCS, []
     for row in docs:
         found = re.findall(token_counts.SENTENCES, row["text"] or "")
         sentences = [("sentence", len(sentence)) for sentence in found]
         assert sum(length for _, length in sentences) == len(row["text"] or "")
         expected += character_by_character(row["doc_id"], row["text"], sentences, BYTE_TOKENIZER, "majority")
-    result = queries.count_sentence_tokens(spark, str(tmp_path))
+    result = queries.count_sentence_tokens(spark, write_documents(spark, docs, tmp_path))
     assert "Exchange" not in plan_of(result)
     assert_same_rows(result, expected)
 
