@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdock.functions.times import wall_clock
-from claimdock.operators.ledger import IS_LOADED, unsettled
+from claimdock.operators.ledger import IS_LOADED
 from claimdock.plans.ingest import read_inbox
 from claimdock.runtime import BYTES_PER_ID, broadcast_if_small, materialize
 from claimdock.sources.store import Store, Version, part_folders
@@ -26,7 +26,7 @@ MAIL_ARCHIVE = Table("mail_archive", (*MAILBOX.columns, ("archived_at", TIME)))
 def receive(store: Store, mail: DataFrame | str) -> Version:
     """Add to `INBOX` those messages of a mailbox table or a folder that the store does not hold yet."""
     draft = store.draft()
-    draft.append(INBOX, unsettled(read_inbox(draft, mail), whereabouts(draft.base)))
+    draft.append(INBOX, read_inbox(draft, mail, settled=whereabouts(draft.base)))
     return draft.commit()
 
 

@@ -17,7 +17,7 @@ from claimdock.feeds import BRIEF_FEEDS, EX_GRATIA
 from claimdock.functions.replies import CHINESE, Wording
 from claimdock.operators.accounting import REPORT, add_up, report_feeds
 from claimdock.operators.claims import view_of_rows
-from claimdock.operators.ledger import IS_LOADED, unsettled
+from claimdock.operators.ledger import IS_LOADED
 from claimdock.operators.upsert import Upsert
 from claimdock.operators.validation import accepted, assign_feeds, check_due, check_reports
 from claimdock.plans.ingest import apply_mail, read_inbox
@@ -65,7 +65,7 @@ def ingest_mail_stream(
 
     def ingest(draft: Draft, batch: DataFrame | str) -> None:
         handled = draft.base.read(LEDGER).where(IS_LOADED).unionByName(draft.base.read(STREAMED_MAIL))
-        unseen = unsettled(read_inbox(draft, batch), handled)
+        unseen = read_inbox(draft, batch, settled=handled)
         draft.append(STREAMED_MAIL, apply_mail(draft, unseen, allowlist, loader, wording))
 
     if not isinstance(inbox, str):
