@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdock.llm.batches import BLOCK_SIZE, map_blocks
+from claimdock.llm.rows import ROW_BYTES, join_side
 from claimdock.llm.warc.framing import http_payload, split_records
 from claimdock.llm.warc.writing import payload_digest
-from claimdock.operators.skew import attach
+from claimdock.operators.skew import attach, sum_before, with_running
 from claimdock.runtime import spill
 
 _RECORDS = pa.schema({"file": pa.string(), "header": pa.map_(pa.string(), pa.string()), "block": pa.binary()})
+_ORIGIN = "coalesce(header['warc-segment-origin-id'], header['warc-record-id'])"
+_IS_SEGMENT = (
+    f"{_ORIGIN} IS NOT NULL"
+    " AND (header['warc-segment-number'] IS NOT NULL OR header['warc-type'] <=> 'continuation')"
+)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -29,21 +35,33 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def reassemble(records: DataFrame) -> DataFrame:
     """Put segmented records together: `record_id`, `header`, `block`, `segments` and `status`.
 
-    Only segments are shuffled, by the id of their origin, so a group is one record. A segment that occurs
-    twice counts once. The status is "ok", "malformed", "conflicting_segments", "missing_segment" or
-    "length_mismatch", and only "ok" has a block. Without its first segment, a record has no header.
+    Only segments are shuffled, by the id of their origin, and only after their numbers and lengths have
+    been verified. So a task gathers no more than the length that a record declares, however many segments
+    name it. A segment that occurs twice counts once. The status is "ok", "malformed",
+    "conflicting_segments", "missing_segment" or "length_mismatch", and only "ok" has a block. Without its
+    first segment, a record has no header. For records too large for one value, see `place_segments`.
     """
-    records = records.selectExpr(
-        "coalesce(header['warc-segment-origin-id'], header['warc-record-id']) AS record_id", "header", "block"
-    )
-    is_segment = F.expr(
-        "record_id IS NOT NULL"
-        " AND (header['warc-segment-number'] IS NOT NULL OR header['warc-type'] <=> 'continuation')"
+    whole = records.where(~F.expr(_IS_SEGMENT)).selectExpr(
+        f"{_ORIGIN} AS record_id",
+        "header",
+        "IF(header['warc-type'] = 'malformed', NULL, block) AS block",
+        "1 AS segments",
+        "IF(header['warc-type'] = 'malformed', 'malformed', 'ok') AS status",
     )
-    status = "IF(header['warc-type'] = 'malformed', 'malformed', 'ok') AS status"
-    whole = records.where(~is_segment).selectExpr("*", "1 AS segments", status)
-    together = whole.unionByName(_stitched(records.where(is_segment)))
-    return together.withColumn("block", F.expr("IF(status = 'ok', block, NULL)"))
+    sound, faulty = _verified_segments(records)
+    return whole.unionByName(_stitched(sound)).unionByName(faulty, allowMissingColumns=True)
+
+
+def place_segments(records: DataFrame) -> DataFrame:
+    """Each segment of a sound segmented record, once: `record_id`, `number`, `offset` and `block`.
+
+    This is `reassemble` without joining the bytes. The `offset` tells where they belong in the record's
+    block, and is summed range by range, so a record may be larger than any task.
+    """
+    sound, _ = _verified_segments(records)
+    once = sound.select("record_id", "number", "block").distinct()
+    placed = with_running(once, ["record_id"], ["number"], offset=sum_before(F.length("block")))
+    return placed.select("record_id", "number", "offset", "block")
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
@@ -94,26 +112,50 @@ def resolve_revisits(
     return captures.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _stitched(segments: DataFrame) -> DataFrame:
-    """Group segments by their origin, order them by number, and verify their total length."""
-    number = F.expr("try_cast(header['warc-segment-number'] AS int) AS number")
-    opening = F.when(F.col("number") == 1, F.sort_array(F.map_entries("header")))
-    by_origin = segments.select("*", number).groupBy("record_id")
-    grouped = by_origin.agg(
-        F.expr("sort_array(collect_set(struct(number, string(block) AS bytes))) AS parts"),
-        F.map_from_entries(F.min(opening)).alias("header"),
-        F.expr("max(try_cast(header['warc-segment-total-length'] AS bigint)) AS total"),
-    )
-    return grouped.selectExpr("*", "binary(array_join(parts.bytes, '')) AS block").selectExpr(
-        "record_id",
+def _verified_segments(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments of all sound records, and one row for each faulty record."""
+    numbered = records.where(_IS_SEGMENT).selectExpr(
+        f"{_ORIGIN} AS record_id",
+        "try_cast(header['warc-segment-number'] AS int) AS number",
+        "try_cast(header['warc-segment-total-length'] AS bigint) AS total",
+        "xxhash64(block) AS checksum",
+        "length(block) AS bytes",
         "header",
         "block",
-        "size(parts) AS segments",
-        """CASE WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting_segments'
-                WHEN total IS NULL OR parts.number != sequence(1, size(parts)) THEN 'missing_segment'
-                WHEN length(block) != total THEN 'length_mismatch'
-                ELSE 'ok' END AS status""",
     )
+    fields = F.expr("IF(number = 1, sort_array(map_entries(header)), NULL)")
+    segments = spill(numbered.withColumn("fields", fields).drop("header"))
+    faulty = spill(_verdicts(segments).where("status != 'ok'"))
+    faulty_ids = join_side(faulty.select("record_id"), ROW_BYTES + F.octet_length("record_id"))
+    return segments.join(faulty_ids, "record_id", "left_anti"), faulty
+
+
+def _verdicts(segments: DataFrame) -> DataFrame:
+    """Per origin, its `header`, `segments` and `status`, from sums and extremes that combine in any order."""
+    by_number = segments.groupBy("record_id", "number").agg(
+        F.expr("min(checksum) != max(checksum) AS conflicts"),
+        F.expr("max(bytes) AS bytes"),
+        F.expr("max(total) AS total"),
+        F.expr("min(fields) AS fields"),
+    )
+    status = """CASE WHEN any(conflicts) THEN 'conflicting_segments'
+                     WHEN max(total) IS NULL OR count_if(number >= 1) < count(*) OR max(number) > count(*)
+                          THEN 'missing_segment'
+                     WHEN sum(bytes) != max(total) THEN 'length_mismatch'
+                     ELSE 'ok' END AS status"""
+    return by_number.groupBy("record_id").agg(
+        F.expr("map_from_entries(min(fields)) AS header"), F.expr("int(count(*)) AS segments"), F.expr(status)
+    )
+
+
+def _stitched(sound: DataFrame) -> DataFrame:
+    """Group verified segments by their origin, and join them in the order of their numbers."""
+    grouped = sound.groupBy("record_id").agg(
+        F.expr("sort_array(collect_set(struct(number, string(block) AS bytes))) AS parts"),
+        F.expr("map_from_entries(min(fields)) AS header"),
+    )
+    block = "binary(array_join(parts.bytes, '')) AS block"
+    return grouped.selectExpr("record_id", "header", block, "size(parts) AS segments", "'ok' AS status")
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

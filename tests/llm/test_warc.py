@@ -95,6 +95,33 @@ def test_segments_from_many_files_are_ordered_and_verified(spark, tmp_path):
     assert_same_rows(captures.select("record_id", "status", "payload", "refers_to"), expected)
 
 
+def one_origin(spark, rows: int, number: str, block: str, total: int):
+    header = f"""map('warc-type', 'continuation', 'warc-segment-origin-id', 'hot',
+                     'warc-segment-number', string({number}), 'warc-segment-total-length', '{total}')"""
+    return spark.range(rows).selectExpr(f"{header} AS header", f"binary({block}) AS block")
+
+
+def test_a_faulty_origin_with_more_bytes_than_a_value_holds_is_never_gathered(spark):
+    records = one_origin(spark, 34_000, "id + 1", "repeat('x', 65536)", total=100)
+    verdict = warc.reassemble(records).select("record_id", "block", "segments", "status")
+    assert_same_rows(verdict, [("hot", None, 34_000, "length_mismatch")])
+
+
+@pytest.mark.parametrize("number", ["id", "id + 2", "2 * id - 1", "nullif(id, 0)", "nullif(id, id)"])
+def test_segment_numbers_must_run_from_one_without_a_gap(spark, number):
+    verdict = warc.reassemble(one_origin(spark, 3, number, "'x'", total=3))
+    assert_same_rows(verdict.select("block", "status"), [(None, "missing_segment")])
+
+
+def test_the_segments_of_a_large_record_are_placed_where_reassembly_puts_them(strained):
+    parts = [str(n).encode() for n in range(300)]
+    whole = b"".join(parts)
+    records = one_origin(strained, 600, "id % 300 + 1", "string(id % 300)", total=len(whole))
+    expected = [("hot", n + 1, sum(map(len, parts[:n])), part) for n, part in enumerate(parts)]
+    assert_same_rows(warc.place_segments(records), expected)
+    assert_same_rows(warc.reassemble(records).select("block", "status"), [(whole, "ok")])
+
+
 def test_odd_pages_survive_tiny_segments_and_chunks(strained, tmp_path):
     htmls = ["é中🙂" * 50, "\r\n\r\nWARC/1.1\r\n0\r\n\r\n\x00", prose(0, 20_000), "ab", "ab", None, ""]
     pages = [(n, f"http://example.test/{n}", html) for n, html in enumerate(htmls)]
