@@ -49,9 +49,11 @@ def join_side(rows: DataFrame, row_bytes: int | Column = ROW_BYTES) -> DataFrame
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a small table of few files, which one task would otherwise read and work on alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return scan.repartition(cores) if size <= _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores else scan
+    cores, files = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
+    if not 0 < len(files) < cores:
+        return scan
+    in_large_files = scan.where(scan.metadataColumn("_metadata").file_size > _ROW_GROUP_BYTES // len(files))
+    return scan.repartition(cores) if in_large_files.isEmpty() else scan
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
