@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_file_system(path: str) -> tuple[FileSystem, str]:
+    """The file system and path that pyarrow has for one of Hadoop's, so that a task can open it."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
