@@ -2,40 +2,40 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
+Record = tuple[dict[str, str], bytes]
+
 #: The header of what stands in for bytes that are no record.
 MALFORMED = {"warc-type": "malformed"}
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _LENGTH = re.compile(r"[0-9]{1,15}")
 _READ_BYTES = 1 << 20
+_PACKED_BYTES = 1 << 14
 
 
-def split_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def split_records(file: BinaryIO) -> Iterator[Record]:
     """The header and block of each record of a file, which may be gzipped whole or record by record.
 
-    A damaged stretch gives one `MALFORMED` record, and reading goes on at the next record.
+    One record is held at a time. A damaged stretch gives one `MALFORMED` record, and reading goes on at the
+    next record or, where the compression is broken, at the next gzip member.
     """
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    is_gzipped = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(0)
     damaged = False
-    try:
-        for line in filter(bytes.strip, stream):
-            record = _record(stream) if line.startswith(b"WARC/") else None
-            if record or not damaged:
-                yield record or (MALFORMED, b"")
-            damaged = not record
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield MALFORMED, b""
+    for record in _gzipped_records(file) if is_gzipped else _records(file):
+        if record or not damaged:
+            yield record or (MALFORMED, b"")
+        damaged = not record
 
 
 def http_payload(block: bytes) -> bytes | None:
@@ -46,7 +46,68 @@ def http_payload(block: bytes) -> bytes | None:
     return _dechunked(block, stream.tell()) if chunked else stream.read()
 
 
-def _record(stream: BinaryIO) -> tuple[dict[str, str], bytes] | None:
+class _Members(io.RawIOBase):
+    """The bytes of consecutive gzip members. Unlike `gzip.GzipFile`, it knows the current one's `start`."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._packed = file, b""
+        self._begin_member()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while packed := self._packed or self._file.read(_PACKED_BYTES):
+            if self._member.eof:
+                self._packed = packed.lstrip(b"\0")
+                if self._packed:
+                    self._begin_member()
+                continue
+            data = self._member.decompress(packed, len(buffer))
+            self._packed = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        if not self._member.eof:
+            raise EOFError("the file ends within a gzip member")
+        return 0
+
+    def _begin_member(self) -> None:
+        self._member, self.start = zlib.decompressobj(_GZIP_FORMAT), self._file.tell() - len(self._packed)
+
+
+def _gzipped_records(file: BinaryIO) -> Iterator[Record | None]:
+    at = 0
+    while _seek_member(file, at):
+        members = _Members(file)
+        try:
+            yield from _records(io.BufferedReader(members, 4 * _PACKED_BYTES))
+            return
+        except (EOFError, zlib.error):
+            at = members.start + 1
+            yield None
+
+
+def _seek_member(file: BinaryIO, at: int) -> bool:
+    """Move to the first place from `at` on where a gzip member may start, if there is one."""
+    while True:
+        file.seek(at)
+        window = file.read(_PACKED_BYTES + len(_GZIP_MAGIC) - 1)
+        if (found := window.find(_GZIP_MAGIC)) >= 0:
+            file.seek(at + found)
+            return True
+        if len(window) <= _PACKED_BYTES:
+            return False
+        at += _PACKED_BYTES
+
+
+def _records(stream: BinaryIO) -> Iterator[Record | None]:
+    """Each record, and None for each line or record that cannot be read."""
+    for line in filter(bytes.strip, iter(partial(stream.readline, _READ_BYTES), b"")):
+        yield _record(stream) if line.startswith(b"WARC/") else None
+
+
+def _record(stream: BinaryIO) -> Record | None:
     header = _fields(stream)
     if not _LENGTH.fullmatch(header.get("content-length", "")):
         return None

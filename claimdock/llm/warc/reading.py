@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,11 @@ from claimdock.llm.warc.framing import http_payload, split_records
 from claimdock.llm.warc.writing import payload_digest
 from claimdock.operators.skew import attach, sum_before, with_running
 from claimdock.runtime import spill
+from claimdock.session import Limit
+from claimdock.sources.files import arrow_file_system
+
+#: Size up to which Spark hands a file to a task in one piece. Larger files are streamed.
+WHOLE_FILE_BYTES = Limit("spark.claimdock.wholeArchiveBytes", 64 << 20)
 
 _RECORDS = pa.schema({"file": pa.string(), "header": pa.map_(pa.string(), pa.string()), "block": pa.binary()})
 _ORIGIN = "coalesce(header['warc-segment-origin-id'], header['warc-record-id'])"
@@ -26,9 +33,14 @@ _IS_SEGMENT = (
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the files under `path`: its `file`, its `header` by lower-case names, and its `block`.
 
-    Files are read in parallel, and each must fit in a task. Damaged bytes are a record of type "malformed".
+    Files are read in parallel and may have any size: those over `WHOLE_FILE_BYTES` are streamed through
+    pyarrow, record by record. Damaged bytes are a record of type "malformed".
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path)
+    limit = WHOLE_FILE_BYTES.of(spark)
+    small = files.where(F.col("length") <= limit).select("path", "content")
+    large = files.where(F.col("length") > limit).select("path")
+    files = small.unionByName(large, allowMissingColumns=True)
     return files.mapInArrow(_split_files, "file string, header map<string, string>, block binary")
 
 
@@ -160,17 +172,27 @@ def _stitched(sound: DataFrame) -> DataFrame:
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for header, block in split_records(content.as_py()):
-                records.append((path, header, block))
-                size += len(block) + len(path) + sum(map(len, header.values()))
-                if size >= BLOCK_SIZE:
-                    yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
-                    records, size = [], 0
+    for path, header, block in _records_of(batches):
+        records.append((path, header, block))
+        size += len(block) + len(path) + sum(map(len, header.values()))
+        if size >= BLOCK_SIZE:
+            yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
+            records, size = [], 0
     if records:
         yield pa.record_batch(list(zip(*records)), schema=_RECORDS)
 
 
+def _records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, dict[str, str], bytes]]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            with io.BytesIO(content.as_py()) if content.is_valid else _opened(path) as file:
+                yield from ((path, *record) for record in split_records(file))
+
+
+def _opened(path: str) -> BinaryIO:
+    files, name = arrow_file_system(path)
+    return io.BufferedReader(files.open_input_file(name), 8 * BLOCK_SIZE)
+
+
 def _payloads(blocks: pa.Array) -> pa.Array:
     return pa.array([block and http_payload(block) for block in blocks.to_pylist()], pa.binary())

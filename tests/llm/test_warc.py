@@ -5,14 +5,16 @@ import random
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
+from io import BytesIO
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimdock.llm import queries, warc
 from claimdock.llm.warc.framing import MALFORMED, http_payload, split_records
+from claimdock.llm.warc.reading import WHOLE_FILE_BYTES
 from tests.llm.corpus import cluttered, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, session_with
 
 # All archives, pages and addresses here are made up, and some are damaged on purpose.
 PAGES = "page_id bigint, url string, html string"
@@ -59,8 +61,46 @@ def test_chunked_framing_is_decoded_or_refused(block, payload):
 def test_reading_goes_on_after_damage():
     sound = record(b"WARC/1.0\r\n\r\n", Type="resource")
     content = sound.join([b"", b"junk\r\nmore\r\n", b"WARC/1.0\r\nContent-Length: x\r\n\r\n", sound[:-9]])
-    assert [header is MALFORMED for header, _ in split_records(content)] == [False, True] * 3
-    assert list(split_records(gzip.compress(sound)[:-5]))[-1][0] is MALFORMED
+    assert [header is MALFORMED for header, _ in split_records(BytesIO(content))] == [False, True] * 3
+    assert list(split_records(BytesIO(gzip.compress(sound)[:-5])))[-1][0] is MALFORMED
+
+
+DAMAGE = {
+    "header": lambda member: b"??" + member[2:],
+    "data": lambda member: member[:10] + b"\xff" * 8 + member[18:],
+    "checksum": lambda member: member[:-8] + bytes(8),
+    "cut_off": lambda member: member[:20],
+    "overwritten": lambda member: random.Random(0).randbytes(50_000),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_a_broken_gzip_member_costs_only_its_own_record(damage):
+    blocks = [prose(n, 100).encode() for n in range(5)]
+    members = [gzip.compress(record(block, Type="resource"), mtime=0) for block in blocks]
+    members[2] = DAMAGE[damage](members[2])
+    found = split_records(BytesIO(b"".join(members) + bytes(40_000)))
+    blocks[2] = None
+    assert [None if header is MALFORMED else block for header, block in found] == blocks
+
+
+@pytest.mark.parametrize("member_bytes", [1_000, 70_000, 10_000_000])
+def test_records_need_not_end_with_their_gzip_members(member_bytes):
+    blocks = [b"", random.Random(0).randbytes(100_000), b"x" * 3_000_000, b"end"]
+    content = b"".join(record(block, Type="resource") for block in blocks)
+    members = (gzip.compress(content[at : at + member_bytes]) for at in range(0, len(content), member_bytes))
+    assert [block for _, block in split_records(BytesIO(b"".join(members)))] == blocks
+
+
+def test_files_too_large_to_load_are_streamed_to_the_same_records(spark, tmp_path):
+    first, *rest = segments("spread")
+    (tmp_path / "small.warc").write_bytes(first)
+    (tmp_path / "large 100%.warc").write_bytes(b"".join(rest[::2]) + b"junk")
+    (tmp_path / "large.warc.gz").write_bytes(b"junk".join(map(gzip.compress, rest[1::2])) + b"junk")
+    limits = dict.fromkeys([WHOLE_FILE_BYTES.key, "spark.sql.sources.binaryFile.maxLength"], len(first))
+    streamed, loaded = (warc.read_captures(s, str(tmp_path)) for s in (session_with(spark, limits), spark))
+    assert_same_rows(streamed, map(tuple, loaded.collect()))
+    assert_same_rows(streamed.where("status = 'ok'").select("payload"), [(b"hello\r\nworld",)])
 
 
 def test_segments_from_many_files_are_ordered_and_verified(spark, tmp_path):
