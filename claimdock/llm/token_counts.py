@@ -37,13 +37,35 @@ Spans = tuple[np.ndarray, np.ndarray]
 def sections_matching(text: str | Column, pattern: str, name: str) -> Column:
     """A section called `name` for each match of a `pattern` whose matches cover the whole text."""
     matches = F.regexp_extract_all(well_formed(text), F.lit(pattern), 0)
-    return F.transform(matches, lambda match: _section(F.lit(name), match))
+    return F.transform(matches, lambda match: _section(name, F.length(match)))
+
+
+def sections_at(intervals: str | Column) -> Column:
+    """Sections for an array of (name, start, end) in any order, such as the annotations of a text.
+
+    Text between two intervals is a section without a name, and an interval that reaches into the next one
+    ends where that starts. Intervals that are null, empty or begin before the text are left out.
+    """
+
+    def keyed(interval: Column) -> Column:
+        return F.struct(*(interval[field].alias(field) for field in ("start", "end", "name")))
+
+    def with_gap(interval: Column, following: Column) -> Column:
+        start, end = interval.start, F.least(interval.end, following.start)
+        return F.array(_section(interval["name"], end - start), _section(None, following.start - end))
+
+    typed = F.coalesce(intervals, F.array()).cast("array<struct<name: string, start: bigint, end: bigint>>")
+    sound = F.filter(typed, lambda interval: (interval.start >= 0) & (interval.start < interval.end))
+    ordered = F.sort_array(F.transform(sound, keyed))
+    opening = F.expr("named_struct('start', 0L, 'end', 0L, 'name', string(NULL))")
+    sections = F.flatten(F.zip_with(F.array_prepend(ordered, opening), ordered, with_gap))
+    return F.filter(sections, lambda section: section.length > 0)
 
 
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
     """The text of several columns, each ended by `separator`, and a section for each. Null ones are empty."""
     ended = [well_formed(F.concat(field, F.lit(separator))) for field in fields]
-    return F.concat(*ended), F.array(*(_section(F.lit(name), part) for name, part in zip(fields, ended)))
+    return F.concat(*ended), F.array(*(_section(name, F.length(part)) for name, part in zip(fields, ended)))
 
 
 def count_tokens(
@@ -101,8 +123,8 @@ def allocate(spans: Spans, bounds: np.ndarray, rule: str) -> tuple[np.ndarray, n
     return first, crossing
 
 
-def _section(name: Column, text: Column) -> Column:
-    return F.struct(name.alias("name"), F.length(text).alias("length"))
+def _section(name: str | Column | None, length: Column) -> Column:
+    return F.struct(F.lit(name).cast("string").alias("name"), length.alias("length"))
 
 
 def _spans_by_size(encoder: Encoder, sizes: np.ndarray, texts: pa.Array) -> Iterator[Spans]:

@@ -75,3 +75,23 @@ def test_the_query_counts_every_sentence_without_a_shuffle(spark, sample_docs, t
 def test_an_unknown_rule_is_refused(spark):
     with pytest.raises(ValueError, match="rule"):
         token_counts.count_tokens(frame(spark, []), "text", "parts", tokenizer_file(BYTE_TOKENIZER), "half")
+
+
+def test_intervals_in_any_order_are_counted_with_the_gaps_between_them(spark):
+    text = "one two three four five six"
+    marks = [("late", 18, 23), ("early", 3, 15), None, ("over", 7, 13), ("open", 2, None), ("before", -4, 2)]
+    rows = [(1, text, marks), (2, text, None), (3, None, [("beyond", 0, 9), ("empty", 4, 4)])]
+    schema = "doc_id bigint, text string, marks array<struct<name: string, start: int, end: int>>"
+    sections, tokenizer = token_counts.sections_at("marks"), tokenizer_file(BYTE_TOKENIZER)
+    counted = token_counts.count_tokens(spark.createDataFrame(rows, schema), "text", sections, tokenizer)
+    expected = [
+        (1, None, 0, 3, 1),
+        (1, "early", 3, 7, 1),
+        (1, "over", 7, 13, 1),
+        (1, None, 13, 18, 1),
+        (1, "late", 18, 23, 1),
+        (1, None, 23, 27, 1),
+        (2, None, 0, 27, 6),
+        (3, "beyond", 0, 0, 0),
+    ]
+    assert_same_rows(counted.select("doc_id", "name", "start", "end", "n_tokens"), expected)
