@@ -16,7 +16,7 @@ from claimdock.functions.replies import (
     reply_subject,
 )
 from claimdock.functions.times import format_mail_date
-from claimdock.runtime import BYTES_PER_ID, broadcast_if_small, materialize
+from claimdock.runtime import BYTES_PER_ID, broadcast_if_small, materialize, shuffled
 
 #: Ledger rows that agree in these columns are copies of each other.
 ATTEMPT = ["message_id", "feed", "run_at"]
@@ -45,7 +45,7 @@ def unsettled(mail: DataFrame, settled: DataFrame) -> DataFrame:
     """
     file, known = _source_file(mail), settled.selectExpr("message_id", "true AS done").distinct()
     ids = mail.groupBy("message_id").agg(F.count("*").alias("copies"), F.min(F.expr(file)).alias("file"))
-    ids = materialize(ids.join(known, "message_id", "left"))
+    ids = materialize(ids.join(shuffled(known), "message_id", "left"))
     done, due, repeated, files = ids.selectExpr(
         "count(done)",
         "count_if(done IS NULL)",

@@ -16,8 +16,17 @@ from claimdock.feeds import Feed, GreatestWins, UpdateRule
 from claimdock.operators.claims import ARRIVAL, CLAIM, SHEET_ROW, of_feed, view_columns
 from claimdock.operators.skew import attach, count_before, max_before, sum_after, sum_before, with_running
 from claimdock.operators.steps import ONE_MOVE, condensed_run, entry, outcome, trail
-from claimdock.runtime import broadcast_if_small, materialize, new_folder, spill, union_all
-from claimdock.session import REPLAY_BLOCK
+from claimdock.runtime import (
+    BYTES_PER_ID,
+    broadcast_if_few,
+    broadcast_if_small,
+    materialize,
+    new_folder,
+    shuffled,
+    spill,
+    union_all,
+)
+from claimdock.session import BROADCAST_BYTES, REPLAY_BLOCK
 
 _PLACE = [*ARRIVAL, "row_idx"]
 #: Playing a run of fewer steps is cheaper than condensing it first.
@@ -42,10 +51,13 @@ class Replay(ABC):
         self._rule, self._spark = rule, versions.sparkSession
         stamped = versions.selectExpr(*CLAIM, f"struct({', '.join([*_PLACE, *rule.reads])}) stamp")
         self._stamp_type = stamped.schema["stamp"].dataType.simpleString()
-        self._longest, self._size = _measure(versions)
+        self._longest, self._size, keys = _measure(versions)
+        summary, limit = self._summarize(stamped), BROADCAST_BYTES.of(self._spark)
         #: Each key, with its `history` in a few steps where the rule allows that. It is broadcast if
         #: the versions measure small, so a small load never shuffles a large table.
-        self.summary = broadcast_if_small(self._summarize(stamped), self._size)
+        self.summary = F.broadcast(summary) if self._size <= limit else shuffled(summary)
+        only_hashes_fit = keys * BYTES_PER_ID <= limit < self._size
+        self._hashes = summary.selectExpr("feed", "xxhash64(key) AS _hash") if only_hashes_fit else None
 
     @abstractmethod
     def _summarize(self, stamped: DataFrame) -> DataFrame:
@@ -59,6 +71,17 @@ class Replay(ABC):
         the version that a new key ends with.
         """
 
+    def candidates(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """At least those stored `rows` whose key has a version, found without a shuffle.
+
+        A load that is too large to broadcast may still have few enough keys to broadcast their hashes.
+        Then only the rows that these match go on to the exact join with the `summary`.
+        """
+        if self._hashes is None:
+            return rows
+        hashes = F.broadcast(of_feed(self._hashes, feed).select("_hash"))
+        return rows.join(hashes, F.expr(f"xxhash64({view_columns(feed)['key']}) = _hash"), "left_semi")
+
     def judge(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """Stored rows that `writes` has seen, with their `_outcome` and whether they were `_reported`."""
         view = view_columns(feed)
@@ -136,7 +159,7 @@ class GuardedReplay(Replay):
             inside = changes.where("condensed")
             for blocks in reversed(self._levels):
                 runs = blocks.selectExpr(*CLAIM, "step[0].report_id AS step_id", "run")
-                inside = self._walk(inside.join(runs, [*CLAIM, "step_id"]), "ends_at")
+                inside = self._walk(inside.join(shuffled(runs), [*CLAIM, "step_id"]), "ends_at")
             changes = changes.where("NOT condensed").unionByName(inside)
         return (
             changes.selectExpr("*", "result.report_id", "result.row_idx")
@@ -155,6 +178,7 @@ class GuardedReplay(Replay):
         if self._longest <= block:
             return steps.withColumn("condensed", F.lit(False)), levels
         long_keys = materialize(steps.groupBy(*CLAIM).count().where(F.col("count") > block))
+        long_keys = broadcast_if_few(long_keys)
         short = steps.join(long_keys, CLAIM, "left_anti")
         long = steps.join(long_keys, CLAIM, "left_semi")
         long = with_running(long, CLAIM, ["stamp"], place=count_before())
@@ -261,10 +285,10 @@ def _gather(steps: DataFrame, part: str) -> DataFrame:
     return steps.groupBy(*CLAIM, part).agg(F.expr("sort_array(collect_list(step)) AS run"))
 
 
-def _measure(versions: DataFrame) -> tuple[int, int]:
-    """The length of the longest history, and the bytes that all versions take as moves."""
+def _measure(versions: DataFrame) -> tuple[int, int, int]:
+    """The length of the longest history, the bytes that all versions take as moves, and the key count."""
     size = "octet_length(array_join(key, '')) + 2 * octet_length(nvl(mail_sender, ''))"
     histories = versions.groupBy(*CLAIM).agg(
         F.expr("count(*) AS length"), F.expr(f"sum({size} + {_BYTES_PER_MOVE}) AS size")
     )
-    return histories.selectExpr("nvl(max(length), 0)", "nvl(sum(size), 0)").first()
+    return histories.selectExpr("nvl(max(length), 0)", "nvl(sum(size), 0)", "count(*)").first()

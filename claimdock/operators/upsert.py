@@ -13,7 +13,7 @@ from claimdock.feeds import SENDER_AND_TIME_DIFFER, Feed, UpdateRule
 from claimdock.functions.times import wall_clock
 from claimdock.operators.claims import COMPLETE_KEY, SHEET_ROW, latest_per_key, of_feed, view_of_tables
 from claimdock.operators.replay import start_replay
-from claimdock.runtime import materialize, union_all
+from claimdock.runtime import materialize, shuffled, union_all
 
 _OVERWRITTEN = "(_outcome.report_id IS NOT NULL)"
 
@@ -35,11 +35,13 @@ class Upsert:
         rule: UpdateRule = SENDER_AND_TIME_DIFFER,
     ):
         self._staged, self._stored, self._rule = staged, stored, rule
-        self._judgements: dict[Feed, DataFrame] = {}
+        self._overwrites: dict[Feed, DataFrame] = {}
         #: Each report's winning row per key, as `latest_per_key` gives it.
         self.winners = materialize(latest_per_key(staged, list(stored)))
         self._replay = start_replay(self.winners.where(COMPLETE_KEY), rule)
-        keyed = self._replay.writes(view_of_tables(stored, "mail_sender", "mail_time"))
+        #: Of each stored table, at least the rows whose key is reported. No other row can change.
+        self.candidates = {feed: self._replay.candidates(rows, feed) for feed, rows in stored.items()}
+        keyed = self._replay.writes(view_of_tables(self.candidates, "mail_sender", "mail_time"))
         unkeyed = self.winners.where(f"NOT ({COMPLETE_KEY})").selectExpr(
             *SHEET_ROW, "1L AS rows_written", "true AS inserted", "true AS new_row"
         )
@@ -67,7 +69,7 @@ class Upsert:
 
     def overwritten(self, feed: Feed) -> DataFrame:
         """The stored rows that are overwritten, as they were before."""
-        return self._judged(feed).where(_OVERWRITTEN).drop("_reported", "_outcome")
+        return self._with_outcome(feed).drop("_reported", "_outcome")
 
     def with_last_writer(self, feed: Feed, stored: DataFrame, name: str) -> DataFrame:
         """Add to stored rows the (report_id, row_idx) that they hold in the end, or null if they stay."""
@@ -82,14 +84,14 @@ class Upsert:
         """
         source = ["report_id", "row_idx"]
         was = F.struct(*feed.deciding_columns).alias("was")
-        updated = self._judged(feed).where(_OVERWRITTEN).select("_outcome.*", "create_time", was)
+        updated = self._with_outcome(feed).select("_outcome.*", "create_time", was)
         inserted = of_feed(self.writes, feed).where("new_row")
         pointers = [
             updated.selectExpr(*source, "create_time", "was", f"'{Action.UPDATED}' AS merge_action"),
             inserted.selectExpr(*source, f"'{Action.INSERTED}' AS merge_action"),
         ]
         values = of_feed(self._staged, feed).select(*source, *feed.types, "mail_sender", "mail_time")
-        return union_all(pointers).join(values, source)
+        return union_all(pointers).join(shuffled(values), source)
 
     def changes(self, feed: Feed, load_time: datetime) -> DataFrame:
         """The `written` rows as the table holds them after a load at `load_time`."""
@@ -100,10 +102,12 @@ class Upsert:
     def table(self, feed: Feed, load_time: datetime) -> DataFrame:
         """The feed's whole table after a load at `load_time`, with the trace columns."""
         action = f"IF(_reported, '{Action.SKIPPED}', '{Action.UNTOUCHED}')"
-        kept = self._judged(feed).where(f"NOT {_OVERWRITTEN}").withColumn("merge_action", F.expr(action))
+        judged = self._replay.judge(self._stored[feed], feed)
+        kept = judged.where(f"NOT {_OVERWRITTEN}").withColumn("merge_action", F.expr(action))
         return feed.traced_table.conform(union_all([kept, self.changes(feed, load_time)]))
 
-    def _judged(self, feed: Feed) -> DataFrame:
-        if feed not in self._judgements:
-            self._judgements[feed] = self._replay.judge(self._stored[feed], feed)
-        return self._judgements[feed]
+    def _with_outcome(self, feed: Feed) -> DataFrame:
+        """The stored rows that are overwritten, each with its `_outcome`."""
+        if feed not in self._overwrites:
+            self._overwrites[feed] = self._replay.judge(self.candidates[feed], feed).where(_OVERWRITTEN)
+        return self._overwrites[feed]

@@ -76,6 +76,15 @@ def broadcast_if_few(rows: DataFrame, bytes_per_row: int = 4 * BYTES_PER_ID) ->
     return broadcast_if_small(rows, rows.count() * bytes_per_row)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the join that takes `rows` shuffle both its sides, however small Spark estimates them.
+
+    An estimate that stems from compressed files can be many times too low, and a broadcast made on the
+    strength of it collects all those rows in one process.
+    """
+    return rows.hint("merge")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -13,12 +13,13 @@ from claimdock.operators.skew import with_group_size
 from claimdock.operators.upsert import Upsert
 from claimdock.operators.validation import accepted, assign_feeds, check_due, check_reports, rows_of
 from claimdock.queries.catalog import QUERIES
+from claimdock.runtime import spill
 from claimdock.session import BROADCAST_BYTES
 from claimdock.sources.dataset import Dataset
 from claimdock.sources.store import read_folders
 from claimdock.tables import LEDGER, MAILBOX
 from tests.support import compare
-from tests.support.builders import archive, frame, mailbox, payment, report, write_table
+from tests.support.builders import archive, day, frame, mailbox, payment, report, write_table
 from tests.support.compare import assert_same_rows, session_with
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -78,6 +79,24 @@ def test_a_load_is_broadcast_only_if_it_measures_small(
     assert ("discuss_reson" in shuffled_columns(text)) == table_is_shuffled
 
 
+@pytest.mark.parametrize(("limit", "broadcast", "candidates"), [(0, set(), 40), (1000, {"_hash"}, 10)])
+def test_a_large_load_is_not_broadcast_on_a_low_estimate(spark, plan, limit, broadcast, candidates):
+    spark = session_with(spark, {BROADCAST_BYTES.key: limit})
+    incoming = report(1, [payment(f"C{n}") for n in range(20)])
+    staged = spill(accepted(check_reports(*archive(spark, incoming), [EX_GRATIA])))
+    held = {"insured": "甲", "mail_sender": "B", "mail_time": day(0)}
+    stored = frame(spark, EX_GRATIA.table, ({"notificationno": f"C{n}", **held} for n in range(10, 50)))
+    upsert = Upsert(staged, {EX_GRATIA: stored})
+    written = upsert.written(EX_GRATIA)
+    sent = " ".join(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan(written)))
+    assert set(re.findall(r"(\w+)#", sent)) == broadcast
+    assert upsert.candidates[EX_GRATIA].count() == candidates
+    assert_same_rows(
+        written.select("notificationno", "merge_action"),
+        ((f"C{n}", "inserted" if n < 10 else "updated") for n in range(20)),
+    )
+
+
 def test_a_batch_of_reports_narrows_the_scan_of_their_rows(spark, sample_dir, plan):
     reports, sheet_rows = Dataset(spark, sample_dir).archive()
     text = plan(rows_of(reports.where("month(arrived_at) = 1"), sheet_rows))
