@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from claimdock.feeds import Feed, UpdateRule
 from claimdock.functions.sql import literal
-from claimdock.operators.claims import COMPLETE_KEY, of_feed, view_columns
+from claimdock.operators.claims import COMPLETE_KEY, latest_per_key, of_feed, rows_at, view_columns
 from claimdock.operators.upsert import Upsert
-from claimdock.runtime import concurrently, spill, union_all
+from claimdock.runtime import concurrently, shuffled, spill, union_all
 from claimdock.tables import MONEY_TOTAL
 
 _SHOWN = ("report_id", "mail_sender", "mail_time", "amount")
@@ -25,29 +25,34 @@ def compare_rules(staged: DataFrame, stored: Mapping[Feed, DataFrame], **rules:
     and its mail time. A result has `feed`, `key`, the `report_id`, `mail_sender`, `mail_time` and `amount`
     under each rule's name, the number of `differing_columns`, and the `amount_change` from first to second.
     """
-    staged = spill(staged)
-    loads = [partial(Upsert, staged, stored, rule) for rule in rules.values()]
-    upserts = dict(zip(rules, concurrently(staged.sparkSession, loads)))
+    spark, staged = staged.sparkSession, spill(staged)
+    winners = spill(latest_per_key(staged, list(stored)))
+    loads = [partial(Upsert, staged, stored, rule, winners) for rule in rules.values()]
+    upserts = dict(zip(rules, concurrently(spark, loads)))
+    new_rows = concurrently(spark, [upsert.new_rows for upsert in upserts.values()])
+    pairings = [partial(_final_states, feed, of_feed(staged, feed), upserts, new_rows) for feed in stored]
     return union_all(
-        _differences(_final_states(feed, table, of_feed(staged, feed), upserts), feed, *rules)
-        for feed, table in stored.items()
+        _differences(states, feed, *rules) for feed, states in zip(stored, concurrently(spark, pairings))
     )
 
 
 def _final_states(
-    feed: Feed, stored: DataFrame, staged: DataFrame, upserts: Mapping[str, Upsert]
+    feed: Feed, staged: DataFrame, upserts: Mapping[str, Upsert], new_rows: Sequence[DataFrame]
 ) -> DataFrame:
     """Each row's state under each name. Only rows whose last writers differ have their values fetched."""
     first, second = writers = [f"_{name}_writer" for name in upserts]
-    new = []
-    for writer, upsert in zip(writers, upserts.values()):
+    stored, new = next(iter(upserts.values())).candidates[feed], []
+    for writer, upsert, added in zip(writers, upserts.values(), new_rows):
         stored = upsert.with_last_writer(feed, stored, writer)
-        added = of_feed(upsert.new_rows(), feed).where(COMPLETE_KEY)
+        added = of_feed(added, feed).where(COMPLETE_KEY)
         new.append(added.selectExpr("key", f"struct(report_id, row_idx) AS {writer}"))
     old = stored.selectExpr(f"{_state(feed, 'bigint(NULL)')} AS kept", *writers)
-    rows = union_all([old, new[0].join(new[1], "key")]).where(f"{first} IS DISTINCT FROM {second}")
+    pairs = union_all([old, new[0].join(shuffled(new[1]), "key").drop("key")])
+    rows = spill(pairs.where(f"{first} IS DISTINCT FROM {second}"))
+    wanted = rows_at(staged, rows.selectExpr(f"inline(array_compact(array({first}, {second})))"))
+    states = spill(wanted.selectExpr("struct(report_id, row_idx) AS writer", f"{_state(feed)} AS state"))
     for name, writer in zip(upserts, writers):
-        written = staged.selectExpr(f"struct(report_id, row_idx) AS {writer}", f"{_state(feed)} AS {name}")
+        written = shuffled(states.toDF(writer, name))
         rows = rows.join(written, writer, "left").withColumn(name, F.coalesce(name, "kept"))
     return rows
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from claimdock.feeds import Feed
 from claimdock.functions.sql import literal, switch
-from claimdock.runtime import union_all
+from claimdock.runtime import materialize, union_all
+from claimdock.session import BROADCAST_BYTES
 from claimdock.tables import MONEY
 
 #: The columns that identify a claim, a sheet row and a report's place in the arrival order.
@@ -27,11 +28,28 @@ COMPLETE_KEY = "sort_array(key)[0] IS NOT NULL"
 #: The two-part key under the names that results spanning both claim feeds use.
 NAMED_KEY = ["key[0] AS notificationno", "key[1] AS plate_or_insured"]
 
+#: What the marks for one stretch of 64 sheet rows take in a hash table.
+_BYTES_PER_STRETCH = 64
+
 
 def of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(f"feed = {literal(feed.name)}")
 
 
+def rows_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The `rows` of one feed whose `report_id` and `row_idx` occur in `places`.
+
+    Places are kept as one bit each in stretches of a sheet, so that many fit into a broadcast and the rows
+    stay where they are. If they do not fit, the rows are shuffled once, and need no sorting.
+    """
+    stretch, bit = "shiftright(row_idx, 6)", "shiftleft(1L, int(row_idx & 63))"
+    stretches = places.groupBy(F.expr("report_id AS _report"), F.expr(f"{stretch} AS _stretch"))
+    marks = materialize(stretches.agg(F.expr(f"bit_or({bit}) AS _marks")))
+    fit = marks.count() * _BYTES_PER_STRETCH <= BROADCAST_BYTES.of(rows.sparkSession)
+    is_marked = F.expr(f"report_id = _report AND {stretch} = _stretch AND ({bit} & _marks) != 0")
+    return rows.join(marks.hint("broadcast" if fit else "shuffle_hash"), is_marked, "left_semi")
+
+
 def view_columns(feed: Feed) -> dict[str, str]:
     """The SQL expressions that make the view from a feed's own columns."""
     return {

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from claimdock.codes import Action
 from claimdock.feeds import SENDER_AND_TIME_DIFFER, Feed, UpdateRule
 from claimdock.functions.times import wall_clock
-from claimdock.operators.claims import COMPLETE_KEY, SHEET_ROW, latest_per_key, of_feed, view_of_tables
+from claimdock.operators.claims import (
+    COMPLETE_KEY,
+    SHEET_ROW,
+    latest_per_key,
+    of_feed,
+    rows_at,
+    view_of_tables,
+)
 from claimdock.operators.replay import start_replay
 from claimdock.runtime import materialize, shuffled, union_all
 
@@ -26,6 +33,7 @@ class Upsert:
     key for which `rule` allows it; stored repeats stay and are judged separately.
 
     Creating an upsert makes its decisions, on narrow rows, and keeps them in the shared folder.
+    Upserts of the same rows under different rules can share their `winners`, which no rule affects.
     """
 
     def __init__(
@@ -33,11 +41,12 @@ class Upsert:
         staged: DataFrame,
         stored: Mapping[Feed, DataFrame],
         rule: UpdateRule = SENDER_AND_TIME_DIFFER,
+        winners: DataFrame | None = None,
     ):
         self._staged, self._stored, self._rule = staged, stored, rule
         self._overwrites: dict[Feed, DataFrame] = {}
         #: Each report's winning row per key, as `latest_per_key` gives it.
-        self.winners = materialize(latest_per_key(staged, list(stored)))
+        self.winners = materialize(latest_per_key(staged, list(stored))) if winners is None else winners
         self._replay = start_replay(self.winners.where(COMPLETE_KEY), rule)
         #: Of each stored table, at least the rows whose key is reported. No other row can change.
         self.candidates = {feed: self._replay.candidates(rows, feed) for feed, rows in stored.items()}
@@ -65,7 +74,8 @@ class Upsert:
 
     def new_rows(self) -> DataFrame:
         """The winners that the rows added by this upsert hold in the end."""
-        return self.winners.join(self.writes.where("new_row"), SHEET_ROW, "left_semi")
+        added = self.writes.where("new_row")
+        return union_all(rows_at(of_feed(self.winners, f), of_feed(added, f)) for f in self._stored)
 
     def overwritten(self, feed: Feed) -> DataFrame:
         """The stored rows that are overwritten, as they were before."""
