@@ -13,6 +13,8 @@ from claimdock.formats import mime, xlsx
 Reader = Callable[[bytes], Iterable[tuple[tuple, int]]]
 
 _CELLS_PER_BATCH = 200_000
+#: So much text takes about as much memory as a cell does.
+_TEXT_PER_CELL = 16
 _EMPTY_CELL = ("empty", None, None)
 
 HEADERS = pa.struct(
@@ -72,7 +74,8 @@ def sheet_rows(content: bytes, reach: int | None = None) -> Iterator[tuple[tuple
             for blank_idx in range(expected, min(row_idx, 1) if reach else row_idx):
                 yield (name, Status.OPENED, blank_idx, sheet.datemode, [_EMPTY_CELL] * width), width
             cells = [filled.get(position, _EMPTY_CELL) for position in range(width)]
-            yield (name, Status.OPENED, row_idx, sheet.datemode, cells), width
+            text = len(name) + sum([len(text) for _, _, text in cells if text])
+            yield (name, Status.OPENED, row_idx, sheet.datemode, cells), width + text // _TEXT_PER_CELL
             expected = row_idx + 1
 
 
@@ -97,7 +100,8 @@ def expand_content(
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A `mapInArrow` function that replaces `content` with the rows that `reader` finds in it.
 
-    Null content gives one row of nulls. Output batches are bounded, however large a sheet is.
+    Null content gives one row of nulls. Output batches are bounded, however large a sheet is and
+    however long the texts that its rows repeat.
     """
 
     def assemble(carried: pa.RecordBatch, sources: list[int], rows: list[tuple]) -> pa.RecordBatch:
@@ -110,10 +114,11 @@ def expand_content(
         for batch in batches:
             carried, sources, rows, size = batch.drop_columns("content"), [], [], 0
             for source, content in enumerate(batch["content"]):
+                repeated = carried.slice(source, 1).nbytes // _TEXT_PER_CELL
                 for row, cells in reader(content.as_py()) if content.is_valid else nothing:
                     sources.append(source)
                     rows.append(row)
-                    size += cells
+                    size += cells + repeated
                     if size >= _CELLS_PER_BATCH:
                         yield assemble(carried, sources, rows)
                         sources, rows, size = [], [], 0
